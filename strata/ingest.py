@@ -57,12 +57,19 @@ def read_ledger(spark: SparkSession, store: DropStore) -> DataFrame | None:
 
 
 def ingest_batch(spark: SparkSession, files: DataFrame, lines: DataFrame, store: DropStore, batch_id: int,
-                 run_ts: datetime, file_bound: int | None = None) -> DataFrame:
-    """Ingest the files of one batch; returns the batch's ledger rows (already written)."""
+                 run_ts: datetime, file_bound: int | None = None,
+                 partitions: tuple[str, ...] = ("ingest_date", "batch_id")) -> DataFrame:
+    """Ingest the files of one batch; returns the batch's ledger rows (already written).
+
+    Ledger rows of this batch or later ones are ignored, so replaying a batch
+    takes the same files again and overwrites its own partitions.
+    """
     ledger = read_ledger(spark, store)
+    if ledger is not None:
+        ledger = ledger.where(F.col("batch_id") < batch_id)
     # The batch's file list is staged as its own table, so the ledger write at
     # the end never reads the ledger it replaces a partition of.
-    staged = f"{store.root}/_staging/batch_id={batch_id}/taken"
+    staged = f"{store.root}/_staging/taken/batch_id={batch_id}"
     csv_drop.taken_drops(files, ledger).write.mode("overwrite").parquet(staged)
     taken = spark.read.parquet(staged)
     checked = csv_drop.check_headers(taken, lines, file_bound)
@@ -71,9 +78,9 @@ def ingest_batch(spark: SparkSession, files: DataFrame, lines: DataFrame, store:
         loaded = csv_drop.loaded_rows(parsed).select(*csv_drop.SALES_NAMES).withColumn(
             "batch_id", F.lit(batch_id).cast("bigint"))
         (loaded.withColumn("ingest_date", F.to_date(F.lit(run_ts.strftime("%Y-%m-%d"))))
-         .transform(lambda df: spread(df, ["ingest_date", "batch_id"])).write.mode("overwrite")
+         .transform(lambda df: spread(df, list(partitions))).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").option("compression", "snappy")
-         .partitionBy("ingest_date", "batch_id").parquet(store.snapshot))
+         .partitionBy(*partitions).parquet(store.snapshot))
         (csv_drop.quarantined_lines(parsed).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(store.quarantine))

@@ -14,8 +14,8 @@ from strata.sources.weather import triage_weather
 from strata.workload import Workload
 
 
-def indicator_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Long indicator rows decoded from every successful run."""
+def indicator_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Long indicator rows decoded from every successful run (no writes)."""
     return Workload(spark, source_dir).indicator_rows.select(*INDICATOR_ROW_COLUMNS)
 
 

@@ -157,12 +157,15 @@ def bronze_stops_load(spark: SparkSession, source_dir: str, start: date = date(2
     return audit_frame(spark, res)
 
 
-def indicator_ingest_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Decoded indicator rows written as dated snapshots (a run without rows writes nothing)."""
+def indicator_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Decoded indicator rows of successful runs, written as dated snapshots and read back.
+
+    A run without rows writes no snapshot; all pages of a run land together.
+    """
     w = Workload(spark, source_dir)
     path = f"{new_work_dir(spark, 'worldbank')}/raw"
     write_snapshot(w.indicator_rows.select(*INDICATOR_ROW_COLUMNS, "run_id"), path, "fetched_at")
-    return spark.read.parquet(path)
+    return spark.read.parquet(path).select(*INDICATOR_ROW_COLUMNS)
 
 
 def stats_ingest(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -26,8 +26,8 @@ def _member(w: Workload, records: DataFrame, member: str, columns) -> DataFrame:
     return transit_src.member_table(records, member, columns, w.feed_bound)
 
 
-def transit_archive_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Data records per successful archive and listed member."""
+def archive_member_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Data records per successful archive and listed member (no writes)."""
     return transit_src.member_counts(Workload(spark, source_dir).transit_records)
 
 

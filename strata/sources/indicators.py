@@ -92,7 +92,8 @@ def request_grid_gaps(pages: DataFrame, countries: Sequence[str] = COUNTRIES,
     runs = pages.groupBy("run_id").agg(F.min("fetched_at").alias("run_started_at"))
     expected = runs.select("run_id", "run_started_at", F.inline(grid))
     delivered = pages.where(F.col("status") == 200).select("run_id", "country_code", "indicator")
-    return expected.join(delivered, ["run_id", "country_code", "indicator"], "left_anti")
+    missing = expected.join(delivered, ["run_id", "country_code", "indicator"], "left_anti")
+    return missing.select("run_id", "run_started_at", "country_code", "indicator")
 
 
 def value_revisions(rows: DataFrame) -> DataFrame:
