@@ -14,6 +14,18 @@ _CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
 _WHITE = r"^\s+|\s+$"
 
 
+def with_computed_once(df, name: str, expr: Column):
+    """Add ``expr`` as column ``name``, evaluated exactly once per row.
+
+    Filters on columns derived from an aliased expression are normally pushed
+    below the projection by substituting the expression into every predicate,
+    which would re-run an expensive parse (regex tokenising, JSON) once per
+    reference. Producing the value from a one-element generator keeps it a
+    plain attribute that predicates can only reference.
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(name))
+
+
 def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.constants import SALES_NOT_NULL, SALES_UNIQUE
 from strata.operators.aggregates import repeated_keys
+from strata.operators.graph import materialize
 from strata.operators.quality import null_violations
 from strata.plans import forecast, sales
 from strata.plans.classify import fill_categories
@@ -41,7 +42,8 @@ def top_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def gold_sales_analytics(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sales.gold_sales_analytics(Workload(spark, source_dir).sales_cube)
+    """City totals × category shares × top products; the shared pre-aggregate is written once."""
+    return sales.gold_sales_analytics(materialize(Workload(spark, source_dir).sales_cube))
 
 
 def sales_monthly_growth(spark: SparkSession, source_dir: str) -> DataFrame:

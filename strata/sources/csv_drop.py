@@ -29,6 +29,7 @@ from strata.functions.columns import (
     is_iso_date_text,
     strip_bom,
     strip_white,
+    with_computed_once,
 )
 from strata.operators.joins import bounded_broadcast
 
@@ -101,7 +102,7 @@ def parse_drop_lines(checked: DataFrame, drop_lines: DataFrame, run_ts: datetime
     accepted = checked.where("ok").select("drop_id", "file_name", F.size("header").alias("n_fields"), *positions)
     data = drop_lines.where(F.col("line_no") > 1).select("drop_id", "line_no", "line")
     joined = data.join(bounded_broadcast(accepted, file_bound), "drop_id")
-    tokens = joined.withColumn("values", csv_values("line"))
+    tokens = with_computed_once(joined, "values", csv_values("line"))
     staged = tokens.select("drop_id", "line_no", "line", "file_name",
                            (F.size("values") != F.col("n_fields")).alias("bad_count"),
                            *[field("values", f"pos_{c}").alias(f"raw_{c}") for c in required])

@@ -52,14 +52,16 @@ def indicator_name(code: Column, indicators: Sequence[tuple[str, str]] = INDICAT
     return F.try_element_at(mapping, code)
 
 
-def decode_indicator_pages(pages: DataFrame, indicators: Sequence[tuple[str, str]] = INDICATORS) -> DataFrame:
+def decode_indicator_pages(pages: DataFrame, indicators: Sequence[tuple[str, str]] = INDICATORS,
+                           page_bound: int | None = None) -> DataFrame:
     """Long indicator rows from the responses of successful runs.
 
     Columns: the contract columns plus ``run_id`` and ``page``. Items with a
     null value are dropped, zero is kept, repeated items stay repeated.
     """
     verdicts = run_verdicts(pages).where("run_ok").select("run_id")
-    ok_pages = pages.join(bounded_broadcast(verdicts), "run_id", "left_semi")
+    # There are at most as many runs as landed responses.
+    ok_pages = pages.join(bounded_broadcast(verdicts, page_bound), "run_id", "left_semi")
     items = ok_pages.select(
         "run_id", "response_id", "country_code", "indicator", "page", "fetched_at",
         F.explode(F.try_variant_get(_json(F.col("body")), "$[1]", "array<variant>")).alias("item"))
@@ -73,11 +75,15 @@ def decode_indicator_pages(pages: DataFrame, indicators: Sequence[tuple[str, str
     return rows.where(F.col("value").isNotNull())
 
 
-def latest_snapshot(rows: DataFrame, scope: Sequence[str] = ("country_code", "indicator", "page")) -> DataFrame:
-    """Rows of the newest contributing response per request scope (fetched_at, then response_id)."""
+def latest_snapshot(rows: DataFrame, scope: Sequence[str] = ("country_code", "indicator", "page"),
+                    page_bound: int | None = None) -> DataFrame:
+    """Rows of the newest contributing response per request scope (fetched_at, then response_id).
+
+    One winner per scope, so the landed response count bounds the broadcast side.
+    """
     newest = rows.groupBy(*scope).agg(F.max(F.struct("fetched_at", "response_id")).alias("n"))
     winners = newest.select(F.col("n.response_id").alias("response_id"))
-    return rows.join(bounded_broadcast(winners), "response_id", "left_semi")
+    return rows.join(bounded_broadcast(winners, page_bound), "response_id", "left_semi")
 
 
 def request_grid_gaps(pages: DataFrame, countries: Sequence[str] = COUNTRIES,

@@ -18,6 +18,16 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
+def rebalanced(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster when its files yield fewer splits than there are cores.
+
+    A large table arrives in many files and row groups and is left as it is;
+    a table stored as one row group would otherwise be parsed by one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 class LandedTables:
     def __init__(self, spark: SparkSession, source_dir: str):
         self.spark = spark
@@ -32,24 +42,29 @@ class LandedTables:
 
     @cached_property
     def drop_lines(self) -> DataFrame:
-        return self.table("drop_lines")
+        return rebalanced(self.table("drop_lines"))
 
     @cached_property
     def indicator_pages(self) -> DataFrame:
-        return self.table("indicator_pages")
+        return rebalanced(self.table("indicator_pages"))
 
     @cached_property
     def weather_calls(self) -> DataFrame:
-        return self.table("weather_calls")
+        return rebalanced(self.table("weather_calls"))
 
     @cached_property
     def stat_lines(self) -> DataFrame:
-        return self.table("stat_lines")
+        return rebalanced(self.table("stat_lines"))
 
     @cached_property
     def transit_feeds(self) -> DataFrame:
         return self.table("transit_feeds")
 
+    @cached_property
+    def page_count(self) -> int:
+        """Number of landed indicator responses; bounds per-run and per-request tables."""
+        return self.table("indicator_pages").count()
+
     @cached_property
     def file_count(self) -> int:
         """Number of landed files; bounds every per-file table (read from Parquet metadata)."""

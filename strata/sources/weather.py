@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.constants import WEATHER_CITIES
-from strata.functions.columns import utc_wall_clock
+from strata.functions.columns import utc_wall_clock, with_computed_once
 
 # Measures of the ``current`` object and the reading columns they fill.
 WEATHER_MEASURES = (
@@ -57,9 +57,9 @@ def triage_weather(calls: DataFrame) -> DataFrame:
 def decode_weather_calls(calls: DataFrame, cities: Sequence[tuple[str, str]] = WEATHER_CITIES,
                          ingested_at: Column | None = None) -> DataFrame:
     """One reading per usable call (columns ``READING_COLUMNS``)."""
-    parsed = calls.select("*", F.try_parse_json("body").alias("_v"))
-    usable = parsed.where((F.col("status") == 200) & F.col("_v").isNotNull()).select(
-        "*", F.variant_get("_v", "$.current", "variant").alias("_cur"))
+    ok = calls.where(F.col("status") == 200)
+    parsed = with_computed_once(ok, "_v", F.try_parse_json("body"))
+    usable = with_computed_once(parsed, "_cur", F.variant_get("_v", "$.current", "variant"))
     usable = usable.where(F.col("_cur").isNotNull())
     measures = [F.try_variant_get("_cur", f"$.{src}", "double").alias(dst) for src, dst in WEATHER_MEASURES]
     stamp = ingested_at if ingested_at is not None else F.col("requested_at")

@@ -65,11 +65,12 @@ class Workload:
     # Indicators ------------------------------------------------------------------
     @cached_property
     def indicator_rows(self) -> DataFrame:
-        return indicators.decode_indicator_pages(self.tables.indicator_pages)
+        return indicators.decode_indicator_pages(self.tables.indicator_pages,
+                                                 page_bound=self.tables.page_count)
 
     @cached_property
     def latest_indicators(self) -> DataFrame:
-        return indicators.latest_snapshot(self.indicator_rows)
+        return indicators.latest_snapshot(self.indicator_rows, page_bound=self.tables.page_count)
 
     @cached_property
     def silver_economic_indicators(self) -> DataFrame:
