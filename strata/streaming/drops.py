@@ -74,7 +74,9 @@ def fold_daily_revenue(spark: SparkSession, store: StreamStore, batch_id: int) -
     (state.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(store.state))
     written = spark.read.parquet(store.state).where(F.col("batch_id") == batch_id)
-    changed = written.join(partial.select(*keys), [F.col(k).eqNullSafe(partial[k]) for k in keys], "left_semi")
+    touched = partial.select(*[F.col(k).alias(f"_t_{k}") for k in keys])
+    cond = [written[k].eqNullSafe(touched[f"_t_{k}"]) for k in keys]
+    changed = written.join(touched, cond, "left_semi")
     (changed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(store.changes))
 
