@@ -52,25 +52,30 @@ def gold_population_growth(econ: DataFrame) -> DataFrame:
     return out.orderBy("country_code", "year")
 
 
-def population_trend_forecast(econ: DataFrame, min_years: int = 3) -> DataFrame:
+def population_trend_forecast(econ: DataFrame, min_years: int = 3, origin: int = 2000) -> DataFrame:
     """Least-squares line of population on year per country, projected one year past the last.
 
-    ``regr_slope`` and ``regr_intercept`` are ordinary partial aggregates, so
-    the fit is a single aggregation per country.
+    The fit needs five sums per country, taken exactly as decimals (so the
+    result does not depend on partitioning) in one partial aggregate; years are
+    measured from ``origin`` to keep the closed form well conditioned.
     """
-    pts = econ.where(F.col("population").isNotNull()).select(
-        "country_code", F.col("year").cast("double").alias("x"), F.col("population").alias("y"), "year")
-    fit = pts.groupBy("country_code").agg(
-        F.count(F.lit(1)).alias("years"),
-        F.regr_slope("y", "x").alias("slope"),
-        F.regr_intercept("y", "x").alias("intercept"),
+    x = (F.col("year") - F.lit(origin)).cast("decimal(10,0)")
+    y = F.col("population").cast("decimal(28,6)")
+    pts = econ.where(F.col("population").isNotNull())
+    s = pts.groupBy("country_code").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(x).cast("double").alias("sx"), F.sum(y).cast("double").alias("sy"),
+        F.sum(x * y).cast("double").alias("sxy"), F.sum(x * x).cast("double").alias("sxx"),
         F.max("year").alias("last_year"))
-    fit = fit.where(F.col("years") >= min_years)
+    s = s.where(F.col("n") >= min_years)
+    n = F.col("n").cast("double")
+    slope = F.try_divide(n * F.col("sxy") - F.col("sx") * F.col("sy"), n * F.col("sxx") - F.col("sx") * F.col("sx"))
+    fit = s.select("*", slope.alias("slope"))
+    intercept = (F.col("sy") - F.col("slope") * F.col("sx")) / n
     forecast_year = (F.col("last_year") + 1).cast("int")
     return fit.select(
-        "country_code", F.col("years").cast("bigint"), "slope",
+        "country_code", F.col("n").cast("bigint").alias("years"), "slope",
         forecast_year.alias("forecast_year"),
-        (F.col("intercept") + F.col("slope") * forecast_year.cast("double")).alias("forecast_population"))
+        (intercept + F.col("slope") * (forecast_year - F.lit(origin)).cast("double")).alias("forecast_population"))
 
 
 def gold_city_economic_index(econ: DataFrame, weather_daily: DataFrame,

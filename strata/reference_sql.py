@@ -16,6 +16,7 @@ _PRELUDES = {
     "sales_rows": ("taken", "checked", "parsed", "sales", "silver"),
     "indicator_rows": ("ind", "latest", "econ", "cost"),
     "weather_rows": ("readings", "weather_daily"),
+    "stat_rows": ("stat_rows",),
 }
 
 

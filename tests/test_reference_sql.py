@@ -3,12 +3,10 @@ import math
 import duckdb
 import pytest
 
-from strata.jobs import economy, sales, weather
+from strata.jobs import economy, loads, sales, stats, weather
 from strata.reference_sql import reference_sql
 
-JOBS = {**{n: getattr(sales, n) for n in dir(sales)}, **{n: getattr(economy, n) for n in dir(economy)},
-        **{n: getattr(weather, n) for n in dir(weather)}}
-JOBS["indicator_ingest"] = economy.indicator_rows
+JOBS = {n: getattr(m, n) for m in (sales, economy, weather, stats, loads) for n in dir(m)}
 LANDED = ("drop_files", "drop_lines", "indicator_pages", "weather_calls", "stat_lines", "transit_feeds")
 
 
