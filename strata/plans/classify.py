@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.aggregates import pick_per_group
+from strata.operators.graph import materialize
 
 UNKNOWN = "Unknown"
 
@@ -29,9 +30,11 @@ def name_tokens(name: Column) -> Column:
 def fill_categories(silver: DataFrame, alpha: float = 1.0, unknown: str = UNKNOWN) -> DataFrame:
     """``product_name, predicted_category`` for every named product that has lines with an unknown category."""
     named = silver.where(F.col("product_name").isNotNull())
-    labelled = named.where(F.col("product_category") != unknown)
-    pairs = labelled.groupBy("product_name", "product_category").agg(F.count(F.lit(1)).alias("n"))
-    targets = named.where(F.col("product_category") == unknown).select("product_name").distinct()
+    # Lines per (product, category), the unknown category included: far smaller than the lines,
+    # and computed once so the scalar statistics below never re-read the lines.
+    all_pairs = materialize(named.groupBy("product_name", "product_category").agg(F.count(F.lit(1)).alias("n")))
+    pairs = all_pairs.where(F.col("product_category") != unknown)
+    targets = all_pairs.where(F.col("product_category") == unknown).select("product_name")
 
     majority = pick_per_group(pairs.withColumn("neg_n", -F.col("n")), ["product_name"],
                               ["neg_n", "product_category"], ["product_category"], newest=False)

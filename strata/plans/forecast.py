@@ -12,13 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.graph import materialize
+
 
 def daily_revenue_forecast(daily: DataFrame, horizon_days: int = 28, history_weeks: int = 8) -> DataFrame:
     """``city, country_code, forecast_date, weekday, forecast_revenue_eur, basis_days`` for each city.
 
     ``daily`` has one row per (city, country_code, sale_date) with ``revenue_eur``.
     """
-    keyed = daily.where(F.col("city").isNotNull() & F.col("country_code").isNotNull() & F.col("sale_date").isNotNull())
+    # One row per city and day: small, and read three times below, so it is computed once.
+    keyed = materialize(daily.where(F.col("city").isNotNull() & F.col("country_code").isNotNull()
+                                    & F.col("sale_date").isNotNull()))
     last = keyed.select(F.max("sale_date")).scalar()
     first = F.date_sub(last, 7 * history_weeks - 1)
     recent = keyed.where(F.col("sale_date").between(first, last))

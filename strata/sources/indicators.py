@@ -56,7 +56,7 @@ def decode_indicator_pages(pages: DataFrame, indicators: Sequence[tuple[str, str
                            page_bound: int | None = None) -> DataFrame:
     """Long indicator rows from the responses of successful runs.
 
-    Columns: the contract columns plus ``run_id`` and ``page``. Items with a
+    Columns: ``INDICATOR_ROW_COLUMNS`` plus ``run_id`` and ``page``. Items with a
     null value are dropped, zero is kept, repeated items stay repeated.
     """
     verdicts = run_verdicts(pages).where("run_ok").select("run_id")

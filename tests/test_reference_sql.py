@@ -27,6 +27,8 @@ def rows(result):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_plans_match_reference_sql(spark, data_dir, folder):
     src = data_dir / folder
+    if not src.exists():
+        pytest.skip(f"no {folder} tables")
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for t in LANDED:
