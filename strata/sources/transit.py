@@ -72,7 +72,10 @@ def unpack_archives(feeds: DataFrame, members: Sequence[str] = TRANSIT_MEMBERS,
     nothing and unlisted members are never opened.
     """
     ok = feeds.where(F.col("status") == 200)
-    records = ok.select("feed_id", "archive").mapInPandas(_unpacker(tuple(members), batch_rows), RECORD_SCHEMA)
+    # Archives are large binary values: hashing them out by feed_id keeps few archives per task,
+    # so a batch handed to Python never holds more than a handful of them.
+    spread = ok.select("feed_id", "archive").repartition(max(1, min(feed_bound or 64, 4096)), "feed_id")
+    records = spread.mapInPandas(_unpacker(tuple(members), batch_rows), RECORD_SCHEMA)
     stamps = ok.select("feed_id", "fetched_at")
     return records.join(bounded_broadcast(stamps, feed_bound), "feed_id")
 
