@@ -92,12 +92,20 @@ def bronze_sales_load(spark: SparkSession, source_dir: str, start: date = date(2
     return audit_frame(spark, load_sales_range(spark, target, w.sales_rows, start, end, staging))
 
 
+def _utc_bound(moment: datetime | date):
+    """A UTC wall-clock bound as ``timestamp_ntz``, independent of the session time zone."""
+    return F.lit(moment.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+
+
 def sales_range_backfill(spark: SparkSession, source_dir: str, cutoff: datetime = datetime(2024, 3, 1),
                          start: date = date(2024, 1, 1), end: date = date(2024, 3, 31)) -> DataFrame:
-    """Reload one sale-date range of a table built from earlier drops; other dates stay as they were."""
+    """Reload one sale-date range of a table built from earlier drops; other dates stay as they were.
+
+    The earlier table holds the rows of files taken before ``cutoff`` (UTC).
+    """
     w = Workload(spark, source_dir)
     target, staging = _target(spark, "sales_backfill", csv_drop.SALES_SCHEMA, "sale_month")
-    early = w.taken_drops.where(F.col("dropped_at") < F.lit(cutoff)).select("drop_id")
+    early = w.taken_drops.where(utc_wall_clock("dropped_at") < _utc_bound(cutoff)).select("drop_id")
     prior = w.sales_rows_with_lineage.join(bounded_broadcast(early, w.file_bound), "drop_id", "left_semi")
     load_all(spark, target, prior.select(*csv_drop.SALES_NAMES), month_start("sale_date"))
     load_sales_range(spark, target, w.sales_rows, start, end, staging, gate=False)
@@ -130,8 +138,7 @@ def bronze_weather_load(spark: SparkSession, source_dir: str, start: date = date
     w = Workload(spark, source_dir)
     target, staging = _target(spark, "bronze_weather", WEATHER_BRONZE_SCHEMA, "reading_month")
     ts = F.col("timestamp")
-    lo = F.lit(datetime(start.year, start.month, start.day)).cast("timestamp_ntz")
-    hi = F.date_add(F.lit(end), 1).cast("timestamp_ntz")
+    lo, hi = _utc_bound(start), F.date_add(F.lit(end), 1).cast("timestamp_ntz")
     in_range = (ts >= lo) & (ts < hi)
     rules = [RowRule("not_null", any_null(WEATHER_NOT_NULL))]
     res = replace_range(spark, target, w.weather_readings, in_range, month_start(F.to_date(ts)),
@@ -149,8 +156,7 @@ def bronze_stops_load(spark: SparkSession, source_dir: str, start: date = date(2
     w = Workload(spark, source_dir)
     target, staging = _target(spark, "bronze_stops", STOPS_BRONZE_SCHEMA, "fetch_month")
     fetched = utc_wall_clock("fetched_at")
-    lo = F.lit(datetime(start.year, start.month, start.day)).cast("timestamp_ntz")
-    hi = F.date_add(F.lit(end), 1).cast("timestamp_ntz")
+    lo, hi = _utc_bound(start), F.date_add(F.lit(end), 1).cast("timestamp_ntz")
     rows = w.transit_stops.withColumn("_ingested_at", F.lit(w.run_ts).cast("timestamp"))
     res = replace_range(spark, target, rows, (fetched >= lo) & (fetched < hi), month_start(utc_date("fetched_at")),
                         month_partitions(start, end), [RowRule("not_null", any_null(STOP_NOT_NULL))], staging)
