@@ -42,14 +42,14 @@ def read_optional(spark: SparkSession, path: str, schema: str | None = None) ->
         raise
 
 
-def spread(df: DataFrame, parts: Sequence[str], fanout: int = 16) -> DataFrame:
-    """Cluster rows by partition value for writing, split ``fanout`` ways by a row hash.
+def spread(df: DataFrame, parts: Sequence[str]) -> DataFrame:
+    """Cluster rows by their output partition before a partitioned write.
 
-    Plain ``repartition(part)`` would send a hot partition (a busy month) to a
-    single task; the hash split keeps up to ``fanout`` writers per partition.
+    The ``rebalance`` hint lets adaptive execution split a hot partition (a
+    busy month) over several writers and merge small ones, so each partition
+    gets a few well-sized files instead of one file per task or one giant task.
     """
-    salt = F.pmod(F.xxhash64(*df.columns), F.lit(fanout))
-    return df.repartition(*[F.col(p) for p in parts], salt)
+    return df.hint("rebalance", *parts)
 
 
 def write_snapshot(df: DataFrame, path: str, stamp: str | Column, extra_partitions: Sequence[str] = ()) -> None:
