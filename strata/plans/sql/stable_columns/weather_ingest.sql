@@ -1,0 +1 @@
+SELECT call_id, city, country, timestamp, temperature_c, humidity_pct, precipitation_mm, wind_speed_kmh FROM readings

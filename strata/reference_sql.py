@@ -38,3 +38,13 @@ def reference_sql() -> dict[str, str]:
             continue
         out[path.stem] = compose(path.read_text())
     return out
+
+
+def stable_column_sql() -> dict[str, str]:
+    """Dataset name → DuckDB query for the columns that do not carry the run's own time.
+
+    Datasets stamped with the time of the run (``_ingested_at``) cannot be
+    stated whole; these queries state every other column.
+    """
+    folder = SQL_DIR / "stable_columns"
+    return {path.stem: compose(path.read_text()) for path in sorted(folder.glob("*.sql"))}

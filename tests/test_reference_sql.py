@@ -4,7 +4,7 @@ import duckdb
 import pytest
 
 from strata.jobs import economy, loads, sales, stats, weather
-from strata.reference_sql import reference_sql
+from strata.reference_sql import reference_sql, stable_column_sql
 
 JOBS = {n: getattr(m, n) for m in (sales, economy, weather, stats, loads) for n in dir(m)}
 LANDED = ("drop_files", "drop_lines", "indicator_pages", "weather_calls", "stat_lines", "transit_feeds")
@@ -39,4 +39,10 @@ def test_plans_match_reference_sql(spark, data_dir, folder):
         got = rows(JOBS[name](spark, str(src)).collect())
         if expected != got:
             failures.append(name)
+    for name, sql in stable_column_sql().items():
+        expected = rows(con.execute(sql).fetchall())
+        df = JOBS[name](spark, str(src))
+        got = rows(df.select(*con.sql(sql).columns).collect())
+        if expected != got:
+            failures.append(name)
     assert failures == []
