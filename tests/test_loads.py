@@ -68,7 +68,8 @@ def test_ingest_rerun_takes_nothing_twice(spark, tmp_path, data_dir):
     w = Workload(spark, str(data_dir / "sf0.001"))
     store = DropStore(str(tmp_path / "drops"))
     files = w.tables.drop_files
-    first = files.where(F.col("drop_id") % 2 == 0)
+    middle = files.select(F.percentile_approx("dropped_at", 0.5)).collect()[0][0]
+    first = files.where(F.col("dropped_at") <= F.lit(middle))
     run_drop_ingest(spark, first, w.tables.drop_lines, store)
     run_drop_ingest(spark, files, w.tables.drop_lines, store)
     run_drop_ingest(spark, files, w.tables.drop_lines, store)
