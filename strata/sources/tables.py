@@ -11,11 +11,24 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-LANDED = ("drop_files", "drop_lines", "indicator_pages", "weather_calls", "stat_lines", "transit_feeds")
+# Declared schema of each landed table; reading with it skips schema inference and pins the types.
+LANDED_SCHEMAS = {
+    "drop_files": "drop_id bigint, file_name string, dropped_at timestamp, size_bytes bigint",
+    "drop_lines": "drop_id bigint, line_no int, line string",
+    "indicator_pages": ("response_id bigint, run_id bigint, country_code string, indicator string, page int, "
+                        "status int, fetched_at timestamp, body string"),
+    "weather_calls": ("call_id bigint, city string, latitude double, longitude double, requested_at timestamp, "
+                      "status int, body string"),
+    "stat_lines": "line_id bigint, fetch_id bigint, dataset string, fetched_at timestamp, line_no int, line string",
+    "transit_feeds": "feed_id bigint, fetched_at timestamp, status int, archive binary",
+}
+LANDED = tuple(LANDED_SCHEMAS)
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
+    path = f"{source_dir.rstrip('/')}/{name}.parquet"
+    schema = LANDED_SCHEMAS.get(name)
+    return spark.read.schema(schema).parquet(path) if schema else spark.read.parquet(path)
 
 
 def rebalanced(df: DataFrame) -> DataFrame:
