@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.constants import SALES_NOT_NULL, SALES_UNIQUE
 from strata.operators.aggregates import repeated_keys
-from strata.operators.graph import materialize
+from strata.session import materialize
 from strata.operators.quality import null_violations
 from strata.plans import forecast, sales
 from strata.plans.classify import fill_categories

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from strata.constants import SERVICE_AREA
 from strata.operators.aggregates import repeated_keys
-from strata.operators.graph import connected_components, fewest_rides, materialize
+from strata.operators.graph import connected_components, fewest_rides
+from strata.session import materialize
 from strata.operators.quality import box_violations
 from strata.plans import transit
 from strata.sources import transit as transit_src

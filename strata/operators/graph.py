@@ -11,17 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.session import checkpoint_dir
+from strata.session import checkpoint_dir, materialize
 
 _CHECKPOINT_EVERY = 4
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and read it back, cutting its lineage."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def _cut(df: DataFrame, round_no: int) -> DataFrame:
     if round_no % _CHECKPOINT_EVERY == 0:
         checkpoint_dir(df.sparkSession)

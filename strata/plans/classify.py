@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.aggregates import pick_per_group
-from strata.operators.graph import materialize
+from strata.session import materialize
 
 UNKNOWN = "Unknown"
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.operators.graph import materialize
+from strata.session import materialize
 
 
 def daily_revenue_forecast(daily: DataFrame, horizon_days: int = 28, history_weeks: int = 8) -> DataFrame:

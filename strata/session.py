@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a job of this library relies on; callers may override any of them.
 DEFAULT_CONF = {
@@ -55,3 +55,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     target = configured or f"{work_root(spark)}/_checkpoints"
     sc.setCheckpointDir(target)
     return sc.getCheckpointDir() or target
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder and read it back, cutting its lineage.
+
+    Used for small intermediate tables that several branches of a plan read,
+    and between rounds of iterative jobs.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
