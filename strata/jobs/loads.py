@@ -7,6 +7,7 @@ read back from storage.
 
 from __future__ import annotations
 
+import re
 import uuid
 from datetime import date, datetime
 
@@ -22,6 +23,7 @@ from strata.constants import (
     SERVICE_AREA,
     STOP_NOT_NULL,
     TEMPERATURE_RANGE,
+    TRANSIT_MEMBERS,
     WEATHER_NOT_NULL,
 )
 from strata.functions.columns import month_start, utc_date, utc_wall_clock
@@ -30,7 +32,7 @@ from strata.merges import merge_indicator_runs, merge_stop_snapshots
 from strata.operators.joins import bounded_broadcast
 from strata.operators.quality import RowRule, UniqueRule, any_null, audit, outside
 from strata.plans import economy, sales, transit
-from strata.session import new_work_dir
+from strata.session import materialize, new_work_dir
 from strata.sources import csv_drop
 from strata.sources import transit as transit_src
 from strata.sources.indicators import INDICATOR_ROW_COLUMNS
@@ -182,15 +184,46 @@ def stats_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(*STAT_COLUMNS)
 
 
+def _column_name(name: str, position: int, taken: set[str]) -> str:
+    clean = re.sub(r"[ ,;{}()\n\t=]", "_", name.strip()) or f"column_{position}"
+    while clean in taken:
+        clean = f"{clean}_{position}"
+    taken.add(clean)
+    return clean
+
+
 def transit_archive_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Unpack each successful archive into one text table per listed member; rows per member and archive."""
+    """Unpack each successful archive into one text table per listed member; rows per member and archive.
+
+    Archives are unpacked once; the header names of each member (one header
+    per archive, collected as metadata) become the columns of its table, and
+    each member is written as dated snapshots of its own.
+    """
     w = Workload(spark, source_dir)
     root = new_work_dir(spark, "gtfs")
-    records = transit_src.unpack_archives(w.tables.transit_feeds, feed_bound=w.feed_bound)
-    write_snapshot(records.select("feed_id", "fetched_at", "member", "record_no", "fields"),
-                   f"{root}/records", "fetched_at", extra_partitions=("member",))
-    stored = spark.read.parquet(f"{root}/records")
-    return transit_src.member_counts(stored)
+    records = materialize(transit_src.unpack_archives(w.tables.transit_feeds, feed_bound=w.feed_bound))
+    headers: dict[str, list[str]] = {}
+    for row in records.where(F.col("record_no") == 0).select("member", "fields").distinct().collect():
+        names = headers.setdefault(row.member, [])
+        names.extend(n for n in row.fields if n not in names)
+    counts = []
+    for member in (m for m in TRANSIT_MEMBERS if m in headers):
+        taken: set[str] = {"feed_id", "fetched_at", "record_no", "ingest_date"}
+        table = transit_src.member_table(records, member, headers[member], w.feed_bound)
+        renamed = table.select("feed_id", "fetched_at", "record_no",
+                               *[F.col(f"`{n}`").alias(_column_name(n, i, taken))
+                                 for i, n in enumerate(headers[member])])
+        path = f"{root}/{member}"
+        write_snapshot(renamed, path, "fetched_at")
+        counts.append(spark.read.parquet(path).groupBy("feed_id", "fetched_at")
+                      .agg(F.count(F.lit(1)).alias("row_count")).select("feed_id", "fetched_at",
+                                                                       F.lit(member).alias("member"), "row_count"))
+    if not counts:
+        return spark.createDataFrame([], "feed_id bigint, fetched_at timestamp, member string, row_count bigint")
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
 
 
 def raw_snapshot_publish(spark: SparkSession, source_dir: str) -> DataFrame:
