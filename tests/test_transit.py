@@ -121,3 +121,18 @@ def test_stop_extract_and_hubs(spark, src):
     assert transit.silver_transport_stops(spark, src).count() == len(inside)
     hubs = {r.region: r.total_stops for r in transit.gold_transport_hubs(spark, src).collect()}
     assert sum(hubs.values()) == len({s["stop_id"] for s in inside})
+
+
+def test_archive_ingest_counts_records(spark, src):
+    from strata.jobs import loads
+
+    expected = {}
+    for feed in pq.read_table(f"{src}/transit_feeds.parquet").to_pylist():
+        if feed["status"] != 200:
+            continue
+        with zipfile.ZipFile(io.BytesIO(feed["archive"])) as zf:
+            for name in ("agency", "routes", "stops", "trips", "stop_times", "calendar", "transfers"):
+                if f"{name}.txt" in zf.namelist():
+                    expected[(feed["feed_id"], name)] = len(member(zf, name))
+    got = {(r.feed_id, r.member): r.row_count for r in loads.transit_archive_ingest(spark, src).collect()}
+    assert got == expected
