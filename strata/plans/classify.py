@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.aggregates import pick_per_group
+from strata.operators.joins import bounded_broadcast
 from strata.session import materialize
 
 UNKNOWN = "Unknown"
@@ -51,7 +52,9 @@ def fill_categories(silver: DataFrame, alpha: float = 1.0, unknown: str = UNKNOW
     unseen = targets.join(majority.select("product_name"), "product_name", "left_anti")
     toks = unseen.select("product_name", name_tokens(F.col("product_name")).alias("tokens"))
     toks = toks.select("product_name", F.size("tokens").alias("n_tokens"), F.explode("tokens").alias("t"))
-    matched = toks.join(token_counts, "t")
+    # Token counts are per word and category: broadcast after a size check, so a common word
+    # is never a hot shuffle key.
+    matched = toks.join(bounded_broadcast(token_counts), "t")
     per_class = matched.groupBy("product_name", "n_tokens", "product_category").agg(
         F.sum(F.log(F.col("tc") + F.lit(alpha)) - F.log(F.lit(alpha))).alias("evidence"))
     stats = class_totals.join(priors, "product_category")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from strata.constants import WEATHER_CITIES
 from strata.functions.columns import exact_avg, exact_sum, utc_date
 from strata.operators.aggregates import pick_per_group
+from strata.operators.joins import bounded_broadcast
 
 DAILY_COLUMNS = ("city", "country", "date", "avg_temperature_c", "avg_humidity_pct",
                  "total_precipitation_mm", "avg_wind_speed_kmh")
@@ -46,7 +47,8 @@ def weather_anomaly_scores(readings: DataFrame, threshold: float = 3.0, min_read
     norms = valued.groupBy("city", "month").agg(
         F.count(F.lit(1)).alias("n"), F.avg("temperature_c").alias("mean_c"),
         F.stddev_samp("temperature_c").alias("std_c"))
-    scored = valued.join(norms.where(F.col("n") >= min_readings), ["city", "month"])
+    # One row per city and month: broadcast (after a size check), so a busy city is never a hot join key.
+    scored = valued.join(bounded_broadcast(norms.where(F.col("n") >= min_readings)), ["city", "month"])
     z = F.try_divide(F.col("temperature_c") - F.col("mean_c"), F.col("std_c"))
     out = scored.select("call_id", "city", "timestamp", "month", "temperature_c", "mean_c", "std_c",
                         z.alias("z_score"))
