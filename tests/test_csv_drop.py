@@ -1,6 +1,6 @@
 from datetime import datetime, timezone
 
-from conftest import landing
+from landed import landing
 
 from strata.jobs import sales as sales_jobs
 from strata.jobs import loads

@@ -1,7 +1,7 @@
 import json
 from datetime import datetime, timezone
 
-from conftest import landing
+from landed import landing
 
 from strata.jobs import economy, weather
 
