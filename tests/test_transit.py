@@ -136,3 +136,61 @@ def test_archive_ingest_counts_records(spark, src):
                     expected[(feed["feed_id"], name)] = len(member(zf, name))
     got = {(r.feed_id, r.member): r.row_count for r in loads.transit_archive_ingest(spark, src).collect()}
     assert got == expected
+
+
+def seconds(text):
+    h, m, s = (int(x) for x in text.strip().split(":"))
+    return h * 3600 + m * 60 + s
+
+
+def test_hourly_departures(spark, src):
+    zf = newest_archive(src)
+    expected = defaultdict(int)
+    for r in member(zf, "stop_times"):
+        if r["departure_time"]:
+            expected[(r["stop_id"] or None, int(r["departure_time"].strip().split(":")[0]))] += 1
+    got = {(r.stop_id, r.hour): r.departures for r in transit.stop_hourly_departures(spark, src).collect()}
+    assert got == dict(expected)
+
+
+def test_route_trip_summary(spark, src):
+    zf = newest_archive(src)
+    trips = defaultdict(set)
+    for t in member(zf, "trips"):
+        trips[t["route_id"]].add(t["trip_id"])
+    times = defaultdict(list)
+    for r in member(zf, "stop_times"):
+        times[r["trip_id"]].append(r)
+    expected = {}
+    for route in member(zf, "routes"):
+        rid = route["route_id"]
+        rows = [r for t in trips.get(rid, ()) for r in times.get(t, [])]
+        first = min((r["departure_time"] for r in rows if r["departure_time"]), key=seconds, default=None)
+        last = max((r["arrival_time"] for r in rows if r["arrival_time"]), key=seconds, default=None)
+        expected[rid] = (int(route["route_type"]), len(trips.get(rid, ())), len({r["stop_id"] for r in rows}),
+                         first, last)
+    got = {r.route_id: (r.route_type, r.trips, r.stops, r.first_departure, r.last_arrival)
+           for r in transit.route_trip_summary(spark, src).collect()}
+    assert got == expected
+
+
+def test_snapshot_changes(spark, src):
+    feeds = sorted((r for r in pq.read_table(f"{src}/transit_feeds.parquet").to_pylist() if r["status"] == 200),
+                   key=lambda r: (r["fetched_at"], r["feed_id"]))
+    old, new = ({s["stop_id"]: s for s in reversed(member(zipfile.ZipFile(io.BytesIO(f["archive"])), "stops"))
+                 if s["stop_id"]} for f in feeds[-2:])
+
+    def attrs(s):
+        return (s["stop_name"] or None, float(s["stop_lat"]) if s["stop_lat"] else None,
+                float(s["stop_lon"]) if s["stop_lon"] else None, s["zone_id"] or None)
+
+    expected = {}
+    for sid in set(old) | set(new):
+        if sid not in old:
+            expected[sid] = "added"
+        elif sid not in new:
+            expected[sid] = "removed"
+        elif attrs(old[sid]) != attrs(new[sid]):
+            expected[sid] = "changed"
+    got = {r.stop_id: r.change for r in transit.stop_snapshot_changes(spark, src).collect()}
+    assert got == expected
