@@ -69,6 +69,7 @@ def test_classifier_generalises_to_held_out_names(spark, silver):
 
 
 def test_forecast_matches_weekday_means(spark):
+    # Daily revenue made up for the test: ten weeks with a weekday pattern and no Sunday sales.
     days = [(date(2024, 1, 1) + timedelta(d),) for d in range(70)]
     daily = spark.createDataFrame(
         [("Prague", "CZ", d, float(d.weekday() + 1) * 10, 1) for (d,) in days if d.weekday() != 6],
@@ -83,6 +84,7 @@ def test_forecast_matches_weekday_means(spark):
 
 
 def test_population_trend_is_least_squares(spark):
+    # Populations made up for the test.
     rows = spark.createDataFrame([("CZ", 2020, 10.0), ("CZ", 2021, 12.0), ("CZ", 2022, 15.0), ("AT", 2022, 5.0)],
                                  "country_code string, year int, population double")
     got = economy.population_trend_forecast(rows).collect()

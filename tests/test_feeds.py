@@ -49,7 +49,7 @@ def test_indicator_runs_and_snapshots(spark, tmp_path):
 
 
 def econ_rows():
-    # The hand-worked indicator case: one row per filled cell.
+    # A hand-worked indicator case made up for the test: one row per filled cell.
     cells = [
         ("CZ", 2019, "population", 1000.0), ("CZ", 2020, "gdp_usd", 20000000.0), ("CZ", 2020, "population", 2000.0),
         ("CZ", 2020, "inflation_pct", 4.0), ("CZ", 2020, "unemployment_pct", 2.0),

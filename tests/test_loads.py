@@ -81,6 +81,7 @@ def test_ingest_rerun_takes_nothing_twice(spark, tmp_path, data_dir):
 
 
 def test_silver_keeps_unknown_currency_rows(spark):
+    # Sales rows made up for the test.
     rows = spark.createDataFrame(
         [(date(2024, 3, 1), "SE", "Stockholm", "Food", "bread", 2, 30.0, "SEK", "f.csv", None),
          (date(2024, 3, 1), "CZ", "Prague", None, "lamp", 1, 750.0, "CZK", "f.csv", None)], SALES_SCHEMA)
