@@ -12,8 +12,8 @@ from strata.workload import Workload
 
 
 def weather_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One reading per usable weather call."""
-    return Workload(spark, source_dir).weather_readings
+    """One reading per weather call with status 200 and a JSON body."""
+    return Workload(spark, source_dir).weather_readings.select(*weather_src.READING_COLUMNS)
 
 
 def weather_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -34,8 +34,7 @@ def weather_anomaly_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def weather_reading_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = Workload(spark, source_dir)
-    return weather.weather_reading_gaps(w.weather_readings, w.tables.weather_calls)
+    return weather.weather_reading_gaps(Workload(spark, source_dir).weather_readings)
 
 
 def dq_weather_range(spark: SparkSession, source_dir: str) -> DataFrame:

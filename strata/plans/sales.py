@@ -122,15 +122,12 @@ def city_name_conflicts(silver: DataFrame) -> DataFrame:
 
 
 def unknown_currency_report(silver: DataFrame, rates: Sequence[tuple[str, float]] = EUR_RATES) -> DataFrame:
-    """Currencies of positive lines without a euro rate: lines, local revenue and the dates seen."""
+    """Currencies of positive lines without a euro rate (exact match; NULL its own group): lines and local revenue."""
     known = [c for c, _ in rates]
     unrated = silver.where(F.col("currency").isNull() | ~F.col("currency").isin(*known))
     return unrated.groupBy("currency").agg(
-        F.count(F.lit(1)).alias("lines"),
-        exact_sum("revenue_local").alias("revenue_local"),
-        F.count_distinct("city").alias("cities"),
-        F.min("sale_date").alias("first_sale_date"),
-        F.max("sale_date").alias("last_sale_date"))
+        F.count(F.lit(1)).alias("rows"),
+        exact_sum("revenue_local").alias("revenue_local"))
 
 
 def sales_country_rollup(cube: DataFrame) -> DataFrame:

@@ -1,4 +1,3 @@
-SELECT currency, count(*) AS lines, sum(revenue_local::DECIMAL(28,6))::DOUBLE AS revenue_local,
-       count(DISTINCT city) AS cities, min(sale_date) AS first_sale_date, max(sale_date) AS last_sale_date
+SELECT currency, count(*) AS rows, sum(revenue_local::DECIMAL(28,6))::DOUBLE AS revenue_local
 FROM silver WHERE currency IS NULL OR currency NOT IN ('EUR', 'CZK', 'PLN', 'HUF')
 GROUP BY currency

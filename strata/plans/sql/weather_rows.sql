@@ -1,17 +1,17 @@
--- Weather readings of usable calls (status 200, JSON body with a current object), and their daily rollup.
+-- Weather readings of calls with status 200 and a JSON body, and their daily rollup.
 usable AS (
     SELECT *, json_extract(body, '$.current') AS cur
     FROM weather_calls
-    WHERE status = 200 AND coalesce(json_valid(body), false) AND json_extract(body, '$.current') IS NOT NULL
+    WHERE status = 200 AND coalesce(json_valid(body), false)
 ),
 readings AS (
-    SELECT call_id, city,
+    SELECT call_id, city, latitude, longitude, requested_at,
            CASE city WHEN 'Prague' THEN 'CZ' WHEN 'Vienna' THEN 'AT' WHEN 'Berlin' THEN 'DE' WHEN 'Warsaw' THEN 'PL'
                 WHEN 'Bratislava' THEN 'SK' WHEN 'Budapest' THEN 'HU' WHEN 'Paris' THEN 'FR' WHEN 'Madrid' THEN 'ES'
                 WHEN 'Rome' THEN 'IT' WHEN 'Amsterdam' THEN 'NL' WHEN 'Brussels' THEN 'BE' WHEN 'Copenhagen' THEN 'DK'
                 WHEN 'Stockholm' THEN 'SE' WHEN 'Helsinki' THEN 'FI' WHEN 'Lisbon' THEN 'PT' WHEN 'Dublin' THEN 'IE'
            END AS country,
-           CASE WHEN json_extract(cur, '$.time') IS NULL THEN timezone('UTC', requested_at)
+           CASE WHEN cur IS NULL OR json_extract(cur, '$.time') IS NULL THEN timezone('UTC', requested_at)
                 ELSE TRY_CAST(json_extract_string(cur, '$.time') AS TIMESTAMP) END AS timestamp,
            TRY_CAST(json_extract_string(cur, '$.temperature_2m') AS DOUBLE) AS temperature_c,
            TRY_CAST(json_extract_string(cur, '$.relative_humidity_2m') AS DOUBLE) AS humidity_pct,
@@ -25,5 +25,5 @@ weather_daily AS (
            (sum(humidity_pct::DECIMAL(28,6))::DOUBLE / count(humidity_pct)) AS avg_humidity_pct,
            sum(precipitation_mm::DECIMAL(28,6))::DOUBLE AS total_precipitation_mm,
            (sum(wind_speed_kmh::DECIMAL(28,6))::DOUBLE / count(wind_speed_kmh)) AS avg_wind_speed_kmh
-    FROM readings GROUP BY ALL
+    FROM readings GROUP BY city, country, CAST(timestamp AS DATE)
 )

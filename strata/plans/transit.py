@@ -76,7 +76,6 @@ def zone_summary(silver: DataFrame) -> DataFrame:
     """Per fare zone of service-area stops: distinct stops and their mean position."""
     return silver.groupBy("zone_id").agg(
         F.count_distinct("stop_id").alias("stops"),
-        F.count(F.lit(1)).alias("stop_rows"),
         round_half_away(exact_avg("stop_lat"), 4).alias("avg_latitude"),
         round_half_away(exact_avg("stop_lon"), 4).alias("avg_longitude"))
 

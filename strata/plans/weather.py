@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.constants import WEATHER_CITIES
-from strata.functions.columns import exact_avg, exact_sum, utc_date
+from strata.functions.columns import exact_avg, exact_sum
 from strata.operators.aggregates import pick_per_group
 from strata.operators.joins import bounded_broadcast
 
@@ -27,52 +28,51 @@ def silver_weather_daily(readings: DataFrame) -> DataFrame:
 
 
 def weather_latest_reading(readings: DataFrame) -> DataFrame:
-    """Most recent usable reading per city (by reading time, then request time and call id)."""
-    cols = ["call_id", "country", "timestamp", "temperature_c", "humidity_pct", "precipitation_mm",
-            "wind_speed_kmh", "requested_at"]
-    timed = readings.where(F.col("timestamp").isNotNull() & F.col("city").isNotNull())
-    return pick_per_group(timed, ["city"], ["timestamp", "requested_at", "call_id"], cols).select("city", *cols)
+    """Most recent reading with a temperature per city (by reading time, then request time and call id)."""
+    cols = ["call_id", "timestamp", "temperature_c", "humidity_pct", "precipitation_mm", "wind_speed_kmh"]
+    timed = readings.where(F.col("timestamp").isNotNull() & F.col("temperature_c").isNotNull())
+    picked = pick_per_group(timed, ["city"], ["timestamp", "requested_at", "call_id"], cols)
+    return picked.select("city", *cols)
 
 
-def weather_anomaly_scores(readings: DataFrame, threshold: float = 3.0, min_readings: int = 5) -> DataFrame:
+def weather_anomaly_scores(readings: DataFrame, threshold: float = 4.0) -> DataFrame:
     """Readings whose temperature lies more than ``threshold`` standard deviations from its city-month norm.
 
-    The norm is the mean and standard deviation of all readings of that city in
-    that calendar month (all years); both come from one partial aggregate, so a
-    busy city costs no more than a quiet one. Groups with fewer than
-    ``min_readings`` readings are not scored.
+    The norm is the mean and population standard deviation of all readings of
+    that city in that calendar month (all years, repeated readings counting);
+    both come from one partial aggregate, so a busy city costs no more than a
+    quiet one. z is NULL when the deviation is 0.
     """
     valued = readings.where(F.col("temperature_c").isNotNull() & F.col("timestamp").isNotNull()).withColumn(
         "month", F.month("timestamp"))
-    norms = valued.groupBy("city", "month").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("temperature_c").alias("mean_c"),
-        F.stddev_samp("temperature_c").alias("std_c"))
+    t = F.col("temperature_c").cast("decimal(20,6)")
+    sums = valued.groupBy("city", "month").agg(
+        F.count(F.lit(1)).cast("double").alias("n"), F.sum(t).cast("double").alias("s1"),
+        F.sum(t * t).cast("double").alias("s2"))
+    # Exact sums, then the closed form: the result does not depend on how rows were partitioned.
+    norms = sums.select(
+        "city", "month", (F.col("s1") / F.col("n")).alias("mean_c"),
+        F.sqrt(F.greatest((F.col("n") * F.col("s2") - F.col("s1") * F.col("s1")) / (F.col("n") * F.col("n")),
+                          F.lit(0.0))).alias("std_c"))
     # One row per city and month: broadcast (after a size check), so a busy city is never a hot join key.
-    scored = valued.join(bounded_broadcast(norms.where(F.col("n") >= min_readings)), ["city", "month"])
+    scored = valued.join(bounded_broadcast(norms), ["city", "month"])
     z = F.try_divide(F.col("temperature_c") - F.col("mean_c"), F.col("std_c"))
-    out = scored.select("call_id", "city", "timestamp", "month", "temperature_c", "mean_c", "std_c",
-                        z.alias("z_score"))
-    return out.where(F.abs("z_score") > threshold)
+    out = scored.select("call_id", "city", "timestamp", "temperature_c", z.alias("z"))
+    return out.where(F.abs("z") > threshold)
 
 
-def weather_reading_gaps(readings: DataFrame, calls: DataFrame,
+def weather_reading_gaps(readings: DataFrame, first_day: date = date(2023, 1, 1), last_day: date = date(2026, 12, 31),
                          cities: Sequence[tuple[str, str]] = WEATHER_CITIES) -> DataFrame:
-    """Days on which a tracked city has no usable temperature reading.
+    """Days of a period on which a tracked city has no reading with a temperature.
 
-    The observed period runs from the first to the last request day (UTC) of
-    the whole feed; each tracked city gets its calendar of days generated with
-    ``sequence`` and matched against the days that do have a reading.
+    Each tracked city's calendar is generated with ``sequence`` (no join
+    multiplies rows) and matched against the days that do have a reading.
     """
+    spark = readings.sparkSession
     tracked = [c for c, _ in cities]
-    span = calls.agg(F.min(utc_date("requested_at")).alias("first_day"),
-                     F.max(utc_date("requested_at")).alias("last_day"))
-    city_names = F.array(*[F.struct(F.lit(c).alias("city"), F.lit(k).alias("country")) for c, k in cities])
-    calendar = span.select(F.inline(city_names), F.explode(F.sequence("first_day", "last_day")).alias("date"))
+    calendar = spark.range(1).select(
+        F.explode(F.array(*[F.lit(c) for c in tracked])).alias("city")).select(
+        "city", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias("date"))
     have = (readings.where(F.col("temperature_c").isNotNull() & F.col("city").isin(*tracked))
             .select("city", F.to_date("timestamp").alias("date")).distinct())
-    calls_per_day = (calls.where(F.col("city").isin(*tracked))
-                     .groupBy("city", utc_date("requested_at").alias("date"))
-                     .agg(F.count(F.lit(1)).alias("calls")))
-    gaps = calendar.join(have, ["city", "date"], "left_anti")
-    return gaps.join(calls_per_day, ["city", "date"], "left").select(
-        "city", "country", "date", F.coalesce("calls", F.lit(0)).cast("bigint").alias("calls"))
+    return calendar.join(have, ["city", "date"], "left_anti")

@@ -1,10 +1,11 @@
 """Current-weather API responses landed as one row per request.
 
-A usable response has status 200, a JSON body and a ``current`` object; it
-becomes one reading. The reading time is the provider's local wall clock
-(``timestamp_ntz``), kept unconverted. A response whose ``current`` has no
-``time`` key is stamped with its request time in UTC; an explicit null time
-stays NULL. Measures that are absent or null are NULL.
+A response with status 200 and a JSON body becomes one reading; any other
+call is quarantined. The reading time is the provider's local wall clock
+(``timestamp_ntz``), kept unconverted. A response without a ``current``
+object, or whose ``current`` has no ``time`` key, is stamped with its request
+time in UTC; an explicit null time stays NULL. Measures that are absent or
+null are NULL.
 """
 
 from __future__ import annotations
@@ -24,8 +25,8 @@ WEATHER_MEASURES = (
     ("precipitation", "precipitation_mm"),
     ("wind_speed_10m", "wind_speed_kmh"),
 )
-READING_COLUMNS = ("call_id", "city", "country", "timestamp", "temperature_c", "humidity_pct",
-                   "precipitation_mm", "wind_speed_kmh", "latitude", "longitude", "requested_at", "_ingested_at")
+READING_COLUMNS = ("call_id", "city", "country", "latitude", "longitude", "timestamp", "temperature_c",
+                   "humidity_pct", "precipitation_mm", "wind_speed_kmh", "requested_at")
 
 
 def weather_outcome(status: Column, body: Column) -> Column:
@@ -56,22 +57,26 @@ def triage_weather(calls: DataFrame) -> DataFrame:
 
 def decode_weather_calls(calls: DataFrame, cities: Sequence[tuple[str, str]] = WEATHER_CITIES,
                          ingested_at: Column | None = None) -> DataFrame:
-    """One reading per usable call (columns ``READING_COLUMNS``)."""
+    """One reading per call with status 200 and a JSON body (``READING_COLUMNS`` plus ``_ingested_at``)."""
     ok = calls.where(F.col("status") == 200)
     parsed = with_computed_once(ok, "_v", F.try_parse_json("body"))
-    usable = with_computed_once(parsed, "_cur", F.variant_get("_v", "$.current", "variant"))
-    usable = usable.where(F.col("_cur").isNotNull())
+    usable = with_computed_once(parsed.where(F.col("_v").isNotNull()), "_cur",
+                                F.variant_get("_v", "$.current", "variant"))
     measures = [F.try_variant_get("_cur", f"$.{src}", "double").alias(dst) for src, dst in WEATHER_MEASURES]
     stamp = ingested_at if ingested_at is not None else F.col("requested_at")
     return usable.select(
-        "call_id", "city", city_country(F.col("city"), cities).alias("country"),
+        "call_id", "city", city_country(F.col("city"), cities).alias("country"), "latitude", "longitude",
         _reading_time(F.col("_cur"), F.col("requested_at")).alias("timestamp"),
-        *measures, "latitude", "longitude", "requested_at", stamp.cast("timestamp").alias("_ingested_at"))
+        *measures, "requested_at", stamp.cast("timestamp").alias("_ingested_at"))
+
+
+def quarantine_reason(status: Column, body: Column) -> Column:
+    """``bad_status`` or ``bad_body`` for a call the ingest skips, NULL for a decoded one."""
+    return F.when(status != 200, "bad_status").when(F.try_parse_json(body).isNull(), "bad_body")
 
 
 def quarantined_calls(calls: DataFrame) -> DataFrame:
     """Calls the ingest skips, with the reason, for retry or inspection."""
-    t = triage_weather(calls)
-    skipped = t.where(F.col("outcome") != "ok")
-    return skipped.join(calls.select("call_id", "requested_at", "body"), "call_id").select(
-        "call_id", "city", "requested_at", "status", F.col("outcome").alias("reason"), "body")
+    out = calls.select("call_id", "city", "requested_at", "status",
+                       quarantine_reason(F.col("status"), F.col("body")).alias("reason"))
+    return out.where(F.col("reason").isNotNull())

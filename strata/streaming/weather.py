@@ -3,7 +3,8 @@
 Decoding is stateless; the daily rollup is a Structured Streaming aggregation
 whose state (sums and counts per city, country and day) lives in the query's
 checkpoint. Each trigger rewrites the complete rollup table, so a replayed
-trigger leaves the same result.
+trigger leaves the same result. Failed calls go to a quarantine table through
+a second query on the same source with an exactly-once file sink.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from strata.plans.weather import DAILY_COLUMNS
-from strata.sources.weather import decode_weather_calls
+from strata.sources.weather import decode_weather_calls, quarantined_calls
 
 _DEC = "decimal(28,6)"
 
@@ -38,12 +39,22 @@ def daily_from_sums(sums: DataFrame) -> DataFrame:
         mean("wind_speed_kmh").alias("avg_wind_speed_kmh")).select(*DAILY_COLUMNS)
 
 
-def start_weather_stream(calls: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
-    """Start the rollup over a streaming DataFrame of weather calls; runs until the input is drained."""
+def start_weather_stream(calls: DataFrame, output: str, checkpoint: str,
+                         quarantine: str | None = None) -> list[StreamingQuery]:
+    """Start the rollup (and the quarantine) over a streaming DataFrame of weather calls.
+
+    Both queries run until the input is drained; restart them on the same
+    checkpoint folder to continue.
+    """
     sums = _running_sums(decode_weather_calls(calls))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         daily_from_sums(batch).write.mode("overwrite").parquet(output)
 
-    return (sums.writeStream.outputMode("complete").foreachBatch(write)
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    queries = [sums.writeStream.outputMode("complete").foreachBatch(write)
+               .option("checkpointLocation", f"{checkpoint}/rollup").trigger(availableNow=True).start()]
+    if quarantine is not None:
+        queries.append(quarantined_calls(calls).writeStream.format("parquet").outputMode("append")
+                       .option("path", quarantine).option("checkpointLocation", f"{checkpoint}/quarantine")
+                       .trigger(availableNow=True).start())
+    return queries

@@ -91,8 +91,9 @@ def test_weather_decode(spark, tmp_path):
     ]
     src = landing(spark, tmp_path, weather_calls=(calls, CALLS))
     readings = {r.call_id: r for r in weather.weather_ingest(spark, src).collect()}
-    assert set(readings) == {1, 2, 3, 4}
+    assert set(readings) == {1, 2, 3, 4, 7}
     assert readings[3].timestamp is None
+    assert readings[7].timestamp == datetime(2024, 6, 3, 7) and readings[7].temperature_c is None
     assert readings[4].timestamp == datetime(2024, 6, 3, 7) and readings[4].country == "BE"
     assert readings[2].precipitation_mm is None
     daily = {(r.city, r.date): r for r in weather.silver_weather_daily(spark, src).collect()}
@@ -101,4 +102,4 @@ def test_weather_decode(spark, tmp_path):
         15.0, 70.0, 0.5, 10.0)
     assert [r.call_id for r in weather.dq_weather_range(spark, src).collect()] == [3]
     reasons = {r.call_id: r.reason for r in weather.weather_quarantine(spark, src).collect()}
-    assert reasons == {5: "bad_status", 6: "bad_body", 7: "no_current"}
+    assert reasons == {5: "bad_status", 6: "bad_body"}
