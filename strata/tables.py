@@ -131,8 +131,7 @@ def replace_range(spark: SparkSession, target: PartitionedTarget, rows: DataFram
     staged = new.unionByName(kept.select(*data_cols, part))
     staged.write.mode("overwrite").parquet(staging_path)
     staged = spark.read.parquet(staging_path)
-    (spread(staged, [part]).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").insertInto(target.name))
+    _overwrite_partitions(staged, target)
     filled = {r[0] for r in staged.select(part).distinct().collect()}
     empty_view = f"{target.name}_no_rows"
     spark.createDataFrame([], target.schema).createOrReplaceTempView(empty_view)
@@ -144,13 +143,25 @@ def replace_range(spark: SparkSession, target: PartitionedTarget, rows: DataFram
     return LoadResult(results, True)
 
 
+def _overwrite_partitions(staged: DataFrame, target: PartitionedTarget) -> None:
+    """Replace exactly the partitions ``staged`` holds, whatever the session's overwrite mode.
+
+    The write goes to the table's location with the per-write dynamic mode
+    (a catalog ``insertInto`` would follow the session setting and could
+    replace the whole table).
+    """
+    (spread(staged, [target.partition]).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").option("compression", "snappy")
+     .partitionBy(target.partition).parquet(target.path))
+    staged.sparkSession.sql(f"ALTER TABLE {target.name} RECOVER PARTITIONS")
+
+
 def load_all(spark: SparkSession, target: PartitionedTarget, rows: DataFrame, partition_value: Column) -> None:
     """Initial load: write every row into its partition (replacing partitions it holds)."""
     target.ensure(spark)
     data_cols = [c.split()[0] for c in target.schema.split(",")]
     staged = rows.withColumn(target.partition, partition_value).select(*data_cols, target.partition)
-    (spread(staged, [target.partition]).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").insertInto(target.name))
+    _overwrite_partitions(staged, target)
     spark.catalog.refreshTable(target.name)
 
 

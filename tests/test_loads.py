@@ -28,6 +28,16 @@ def load(spark, t, rows, start, end, staging):
 
 
 def test_range_reload_idempotent_and_splittable(spark, tmp_path, data_dir):
+    # Loads must replace only their own partitions even when the session overwrites statically.
+    mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+    try:
+        check_range_reload(spark, tmp_path, data_dir)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
+
+
+def check_range_reload(spark, tmp_path, data_dir):
     w = Workload(spark, str(data_dir / "sf0.001"))
     rows = w.sales_rows
     prior = rows.where(F.col("quantity") > 1)
