@@ -1,4 +1,4 @@
-"""Fixed reference values of the workload.
+"""Fixed values of the workload.
 
 Every operator takes these as overridable defaults; they are kept together here
 in the order in which the feeds and models list them.
