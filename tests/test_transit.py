@@ -194,3 +194,38 @@ def test_snapshot_changes(spark, src):
             expected[sid] = "changed"
     got = {r.stop_id: r.change for r in transit.stop_snapshot_changes(spark, src).collect()}
     assert got == expected
+
+
+def test_hub_and_zone_values(spark, src):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    zf = newest_archive(src)
+    rows = []
+    for s in member(zf, "stops"):
+        if s["stop_lat"] and s["stop_lon"]:
+            lat, lon = float(s["stop_lat"]), float(s["stop_lon"])
+            if 49.8 <= lat <= 50.3 and 14.0 <= lon <= 14.9:
+                region = ("Prague Centre" if 49.9 <= lat <= 50.2 and 14.2 <= lon <= 14.7
+                          else "Prague Outer" if 50.0 <= lat <= 50.2 and 14.3 <= lon <= 14.6 else "Prague Region")
+                rows.append((s["stop_id"] or None, s["zone_id"] or None, Decimal(s["stop_lat"]),
+                             Decimal(s["stop_lon"]), region))
+
+    def mean4(values):
+        m = sum(values) / len(values)
+        return float(m.quantize(Decimal("0.0001"), rounding=ROUND_HALF_UP))
+
+    def summary(key_of):
+        groups = defaultdict(list)
+        for r in rows:
+            groups[key_of(r)].append(r)
+        return groups
+
+    hubs = {k: (len({r[0] for r in g}), len({r[1] for r in g if r[1] is not None}),
+                mean4([r[2] for r in g]), mean4([r[3] for r in g])) for k, g in summary(lambda r: r[4]).items()}
+    got = {r.region: (r.total_stops, r.total_zones, r.avg_latitude, r.avg_longitude)
+           for r in transit.gold_transport_hubs(spark, src).collect()}
+    assert got == hubs
+    zones = {k: (len({r[0] for r in g}), mean4([r[2] for r in g]), mean4([r[3] for r in g]))
+             for k, g in summary(lambda r: r[1]).items()}
+    got = {r.zone_id: (r.stops, r.avg_latitude, r.avg_longitude) for r in transit.zone_summary(spark, src).collect()}
+    assert got == zones
