@@ -98,3 +98,22 @@ def test_silver_keeps_unknown_currency_rows(spark):
     got = {r.city: r for r in silver_sales(rows).collect()}
     assert got["Stockholm"].revenue_eur == 0.0 and got["Prague"].revenue_eur == 30.0
     assert got["Prague"].product_category == "Unknown"
+
+
+def test_replayed_batch_overwrites_its_own_output(spark, tmp_path, data_dir):
+    from datetime import datetime, timezone
+
+    from strata.ingest import DropStore, ingest_batch, ingested_rows
+    w = Workload(spark, str(data_dir / "sf0.001"))
+    store = DropStore(str(tmp_path / "drops"))
+    files, lines = w.tables.drop_files, w.tables.drop_lines
+    middle = files.select(F.percentile_approx("dropped_at", 0.5)).collect()[0][0]
+    early, late = files.where(F.col("dropped_at") <= F.lit(middle)), files.where(F.col("dropped_at") > F.lit(middle))
+    t0 = datetime(2027, 1, 1, tzinfo=timezone.utc)
+    ingest_batch(spark, early, lines, store, 0, t0, partitions=("batch_id",))
+    ingest_batch(spark, late, lines, store, 1, t0, partitions=("batch_id",))
+    once = bag(ingested_rows(spark, store))
+    ingest_batch(spark, late, lines, store, 1, t0, partitions=("batch_id",))
+    assert bag(ingested_rows(spark, store)) == once
+    ledger = spark.read.parquet(store.ledger)
+    assert ledger.count() == ledger.select("file_name").distinct().count()
