@@ -1,9 +1,10 @@
 """Iterative graph operators on DataFrames.
 
 Both run a loop of joins and aggregations whose length is the graph diameter
-(in hops or rides). Lineage is cut every few rounds with a reliable
-``checkpoint()`` into the cluster's checkpoint folder, so a lost executor
-recomputes at most a few rounds.
+(in hops or rides). Each round's small result (labels per node, newly reached
+groups) is written once with a reliable ``checkpoint()`` into the cluster's
+checkpoint folder, so the convergence check does not recompute the round and a
+lost executor recomputes at most one round.
 """
 
 from __future__ import annotations
@@ -38,8 +39,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     labels = _cut(labels, 0)
     for round_no in range(1, max_rounds + 1):
         offered = both.join(labels.withColumnRenamed("id", "src"), "src").select(F.col("dst").alias("id"), "label")
-        updated = labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label"))
-        updated = _cut(updated, round_no)
+        # One row per node: written once per round, so the convergence check and the next round
+        # read it instead of recomputing the round.
+        updated = materialize(labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label")))
         changed = updated.join(labels.withColumnRenamed("label", "old"), "id").where(
             F.col("label") != F.col("old")).limit(1).count()
         labels = updated
@@ -65,7 +67,7 @@ def fewest_rides(stop_times: DataFrame, zero_cost_groups: DataFrame, origin_grou
     for round_no in range(1, max_rounds + 1):
         boards = st.join(frontier, "grp").groupBy("trip_id").agg(F.min("stop_sequence").alias("board"))
         reached = st.join(boards, "trip_id").where(F.col("stop_sequence") > F.col("board")).select("grp").distinct()
-        new = _cut(reached.join(visited, "grp", "left_anti"), round_no)
+        new = materialize(reached.join(visited, "grp", "left_anti"))
         if new.limit(1).count() == 0:
             break
         rides += 1
