@@ -24,6 +24,35 @@ def _cut(df: DataFrame, round_no: int) -> DataFrame:
     return df
 
 
+def smallest_reachable(edges: DataFrame) -> DataFrame:
+    """``id, component`` for every node with an edge: the smallest id that its links reach, itself included.
+
+    ``edges`` has two columns of one orderable type, read as undirected links; loops and nulls are ignored.
+    Each pass offers every node, and the node that it points to, the smallest grandparent among its
+    neighbours. Trees of pointers merge and halve in depth at once, so that long chains take few passes.
+    It ends when a pass changes nothing.
+    """
+    checkpoint_dir(edges.sparkSession)
+    a, b = (F.col(f"`{c}`") for c in edges.columns)
+    links = edges.where(a != b).select(F.explode(F.array(
+        F.struct(a.alias("id"), b.alias("other")), F.struct(b.alias("id"), a.alias("other")))).alias("link"))
+    links = materialize(links.select("link.*").distinct())
+    known = materialize(links.groupBy("id").agg(F.least("id", F.min("other")).alias("parent")))
+    while True:
+        above = known.select(F.col("id").alias("parent"), F.col("parent").alias("top"))
+        tops = known.join(above, "parent")
+        far = tops.select(F.col("id").alias("other"), F.col("top").alias("offer"))
+        # The old parent rides along to tell whether anything changed.
+        offers = links.join(far, "other").groupBy("id").agg(F.min("offer").alias("offer")).join(tops, "id").select(
+            F.explode(F.array(
+                F.struct("id", F.least("offer", "top").alias("parent"), F.col("parent").alias("old")),
+                F.struct(F.col("parent").alias("id"), F.least("offer", "top").alias("parent"),
+                         F.lit(None).alias("old")))).alias("o")).select("o.*")
+        known = materialize(offers.groupBy("id").agg(F.min("parent").alias("parent"), F.max("old").alias("old")))
+        if known.where(F.col("parent") != F.col("old")).isEmpty():
+            return known.select("id", F.col("parent").alias("component"))
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Component label per node: the smallest real node id of its component.
 
