@@ -155,7 +155,8 @@ def confirmed_links(docs: DataFrame, signatures: DataFrame, family: DataFrame, k
     task = F.when(F.col("low") + F.col("high") == 0, F.pmod(F.xxhash64("component"), F.lit(1 + total // BLOCK_SHINGLES)))
     placed = placed.withColumn("task", F.coalesce(task, F.xxhash64("component", "low", "high")))
     source = docs.select(F.col(key).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    members = source.join(bounded_broadcast(staged(placed)), "id")
+    # Only texts that belong to a family travel.
+    members = source.join(bounded_broadcast(family.select("id")), "id", "left_semi").join(staged(placed), "id")
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         hasher, out = SequenceHasher(shingle_words), []
