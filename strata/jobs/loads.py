@@ -43,6 +43,7 @@ from strata.tables import (
     load_all,
     month_partitions,
     publish,
+    read_snapshots,
     replace_range,
     write_snapshot,
 )
@@ -172,8 +173,9 @@ def indicator_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     w = Workload(spark, source_dir)
     path = f"{new_work_dir(spark, 'worldbank')}/raw"
-    write_snapshot(w.indicator_rows.select(*INDICATOR_ROW_COLUMNS, "run_id"), path, "fetched_at")
-    return spark.read.parquet(path).select(*INDICATOR_ROW_COLUMNS)
+    rows = w.indicator_rows.select(*INDICATOR_ROW_COLUMNS, "run_id")
+    write_snapshot(rows, path, "fetched_at")
+    return read_snapshots(rows, path).select(*INDICATOR_ROW_COLUMNS)
 
 
 def stats_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -181,7 +183,7 @@ def stats_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Workload(spark, source_dir)
     path = f"{new_work_dir(spark, 'eurostat')}/raw"
     write_snapshot(w.stat_rows, path, "fetched_at", extra_partitions=("dataset",))
-    return spark.read.parquet(path).select(*STAT_COLUMNS)
+    return read_snapshots(w.stat_rows, path).select(*STAT_COLUMNS)
 
 
 def _column_name(name: str, position: int, taken: set[str]) -> str:
@@ -202,28 +204,20 @@ def transit_archive_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Workload(spark, source_dir)
     root = new_work_dir(spark, "gtfs")
     records = materialize(transit_src.unpack_archives(w.tables.transit_feeds, feed_bound=w.feed_bound))
+    # One row per member present, also for one with nothing but a header.
+    counts = transit_src.member_counts(records)
     headers: dict[str, list[str]] = {}
     for row in records.where(F.col("record_no") == 0).select("member", "fields").distinct().collect():
         names = headers.setdefault(row.member, [])
         names.extend(n for n in row.fields if n not in names)
-    counts = []
     for member in (m for m in TRANSIT_MEMBERS if m in headers):
         taken: set[str] = {"feed_id", "fetched_at", "record_no", "ingest_date"}
         table = transit_src.member_table(records, member, headers[member], w.feed_bound)
         renamed = table.select("feed_id", "fetched_at", "record_no",
                                *[F.col(f"`{n}`").alias(_column_name(n, i, taken))
                                  for i, n in enumerate(headers[member])])
-        path = f"{root}/{member}"
-        write_snapshot(renamed, path, "fetched_at")
-        counts.append(spark.read.parquet(path).groupBy("feed_id", "fetched_at")
-                      .agg(F.count(F.lit(1)).alias("row_count")).select("feed_id", "fetched_at",
-                                                                       F.lit(member).alias("member"), "row_count"))
-    if not counts:
-        return spark.createDataFrame([], "feed_id bigint, fetched_at timestamp, member string, row_count bigint")
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+        write_snapshot(renamed, f"{root}/{member}", "fetched_at")
+    return counts.select("feed_id", "fetched_at", "member", "row_count")
 
 
 def raw_snapshot_publish(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -244,7 +238,7 @@ def raw_snapshot_publish(spark: SparkSession, source_dir: str) -> DataFrame:
     for feed, df in feeds.items():
         path = f"{root}/{feed}"
         write_snapshot(df.drop("record_no"), path, "_stamp")
-        table = publish(spark, f"raw_{feed}", path)
+        table = publish(spark, f"raw_{feed}", read_snapshots(df.drop("record_no"), path))
         counts.append(table.groupBy("ingest_date").agg(F.count(F.lit(1)).alias("row_count"))
                       .select(F.lit(feed).alias("feed"), "ingest_date", "row_count"))
     out = counts[0]

@@ -17,14 +17,13 @@ from strata.workload import Workload
 
 
 def _current(w: Workload):
-    """Records of the newest successful archive only (older archives are not unpacked)."""
+    """The newest successful archive only (older ones are not unpacked)."""
     feeds = w.tables.transit_feeds
-    newest = feeds.where(F.col("feed_id") == transit.newest_successful_feed(feeds))
-    return transit_src.unpack_archives(newest, feed_bound=w.feed_bound)
+    return feeds.where(F.col("feed_id") == transit.newest_successful_feed(feeds))
 
 
-def _member(w: Workload, records: DataFrame, member: str, columns) -> DataFrame:
-    return transit_src.member_table(records, member, columns, w.feed_bound)
+def _member(w: Workload, feeds: DataFrame, member: str, columns) -> DataFrame:
+    return transit_src.member_rows(feeds, member, columns, w.feed_bound)
 
 
 def archive_member_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -91,15 +90,15 @@ def stop_snapshot_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Workload(spark, source_dir)
     pair = transit.newest_feeds(w.tables.transit_feeds, 2)
     feeds = w.tables.transit_feeds.join(F.broadcast(pair.select("feed_id")), "feed_id", "left_semi")
-    stops = transit_src.stops_extract(transit_src.unpack_archives(feeds, feed_bound=w.feed_bound), w.feed_bound)
+    stops = transit_src.stops_extract(feeds, w.feed_bound)
     return transit.stop_snapshot_changes(stops, pair)
 
 
 def stop_transfer_components(spark: SparkSession, source_dir: str) -> DataFrame:
     """Walking clusters of the current timetable: transfers and shared parent stations link stops."""
     w = Workload(spark, source_dir)
-    rec = materialize(_current(w).where(F.col("member").isin("stops", "transfers")))
-    stops = _member(w, rec, "stops", ["stop_id", "parent_station"]).where(F.col("stop_id").isNotNull())
+    rec = _current(w)
+    stops = materialize(_member(w, rec, "stops", ["stop_id", "parent_station"]).where(F.col("stop_id").isNotNull()))
     transfers = _member(w, rec, "transfers", ["from_stop_id", "to_stop_id"])
     real = stops.select(F.col("stop_id").alias("id")).distinct().withColumn("real", F.lit(True))
     parents = stops.where(F.col("parent_station").isNotNull()).select(
@@ -118,10 +117,10 @@ def stop_transfer_components(spark: SparkSession, source_dir: str) -> DataFrame:
 def stop_reachability(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fewest vehicle rides from the smallest stop id of the current timetable to every stop."""
     w = Workload(spark, source_dir)
-    rec = materialize(_current(w).where(F.col("member").isin("stop_times", "transfers")))
+    rec = _current(w)
     st = _member(w, rec, "stop_times", ["trip_id", "stop_id", "stop_sequence"]).where(
         F.col("stop_id").isNotNull() & F.col("trip_id").isNotNull())
-    st = st.select("trip_id", "stop_id", F.col("stop_sequence").try_cast("int").alias("stop_sequence"))
+    st = materialize(st.select("trip_id", "stop_id", F.col("stop_sequence").try_cast("int").alias("stop_sequence")))
     transfers = _member(w, rec, "transfers", ["from_stop_id", "to_stop_id"]).where(
         F.col("from_stop_id").isNotNull() & F.col("to_stop_id").isNotNull())
     nodes = (st.select(F.col("stop_id").alias("id"))

@@ -1,7 +1,6 @@
 """Iterative graph operators on DataFrames.
 
-Both run a loop of joins and aggregations whose length is the graph diameter
-(in hops or rides). Each round's small result (labels per node, newly reached
+All run a loop of joins and aggregations until a round changes nothing. Each round's small result (labels per node, newly reached
 groups) is written once with a reliable ``checkpoint()`` into the cluster's
 checkpoint folder, so the convergence check does not recompute the round and a
 lost executor recomputes at most one round.
@@ -53,7 +52,7 @@ def smallest_reachable(edges: DataFrame) -> DataFrame:
             return known.select("id", F.col("parent").alias("component"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Component label per node: the smallest real node id of its component.
 
     ``nodes``: ``id string, real boolean`` (virtual nodes, such as a shared
@@ -61,25 +60,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     and are never chosen as a label). ``edges``: ``src, dst`` (undirected).
     Returns ``id, component`` for every node.
     """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = materialize(both.where(F.col("src") != F.col("dst")).distinct())
-    # A label orders real ids before virtual ones, so a component takes its smallest real id.
-    labels = nodes.select("id", F.struct((~F.col("real")).alias("virtual"), F.col("id").alias("id")).alias("label"))
-    labels = _cut(labels, 0)
-    for round_no in range(1, max_rounds + 1):
-        offered = both.join(labels.withColumnRenamed("id", "src"), "src").select(F.col("dst").alias("id"), "label")
-        # One row per node: written once per round, so the convergence check and the next round
-        # read it instead of recomputing the round.
-        updated = materialize(labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label")))
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "id").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = updated
-        if changed == 0:
-            break
-    return labels.select("id", F.col("label.id").alias("component"))
+    # A mark in front orders real ids before virtual ones, so a component takes its smallest real id.
+    marked = nodes.select("id", F.concat(F.when(F.col("real"), "0").otherwise("1"), "id").alias("mark"))
+    links = edges.join(marked.select(F.col("id").alias("src"), F.col("mark").alias("a")), "src").join(
+        marked.select(F.col("id").alias("dst"), F.col("mark").alias("b")), "dst").select("a", "b")
+    found = smallest_reachable(links).select(F.col("id").alias("mark"), "component")
+    return marked.join(found, "mark", "left").select(
+        "id", F.substring(F.coalesce("component", "mark"), 2, 2**31 - 1).alias("component"))
 
 
-def fewest_rides(stop_times: DataFrame, zero_cost_groups: DataFrame, origin_group, max_rounds: int = 200) -> DataFrame:
+def fewest_rides(stop_times: DataFrame, zero_cost_groups: DataFrame, origin_group) -> DataFrame:
     """Least number of vehicle rides from the origin to every reachable group of stops.
 
     ``stop_times``: ``trip_id, stop_sequence, grp`` (the stop's zero-cost group,
@@ -93,13 +83,13 @@ def fewest_rides(stop_times: DataFrame, zero_cost_groups: DataFrame, origin_grou
                           .withColumn("rides", F.lit(0)))
     frontier = visited.select("grp")
     rides = 0
-    for round_no in range(1, max_rounds + 1):
+    while True:
         boards = st.join(frontier, "grp").groupBy("trip_id").agg(F.min("stop_sequence").alias("board"))
         reached = st.join(boards, "trip_id").where(F.col("stop_sequence") > F.col("board")).select("grp").distinct()
         new = materialize(reached.join(visited, "grp", "left_anti"))
         if new.limit(1).count() == 0:
             break
         rides += 1
-        visited = _cut(visited.unionByName(new.withColumn("rides", F.lit(rides))), round_no)
+        visited = _cut(visited.unionByName(new.withColumn("rides", F.lit(rides))), rides)
         frontier = new
     return visited

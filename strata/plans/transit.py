@@ -94,9 +94,11 @@ def route_trip_summary(routes: DataFrame, trips: DataFrame, stop_times: DataFram
     served = st.join(trip_route, "trip_id")
     per_route = served.groupBy("route_id").agg(
         F.count_distinct("stop_id").alias("stops"),
-        F.min(F.struct(time_seconds(F.col("departure_time")).alias("s"), F.col("departure_time").alias("t")))
+        F.min(F.when(time_seconds(F.col("departure_time")).isNotNull(), F.struct(
+            time_seconds(F.col("departure_time")).alias("s"), F.col("departure_time").alias("t"))))
         .getField("t").alias("first_departure"),
-        F.max(F.struct(time_seconds(F.col("arrival_time")).alias("s"), F.col("arrival_time").alias("t")))
+        F.max(F.when(time_seconds(F.col("arrival_time")).isNotNull(), F.struct(
+            time_seconds(F.col("arrival_time")).alias("s"), F.col("arrival_time").alias("t"))))
         .getField("t").alias("last_arrival"))
     trip_counts = trip_route.groupBy("route_id").agg(F.count(F.lit(1)).alias("trips"))
     base = routes.select("route_id", "route_type").dropDuplicates(["route_id"])

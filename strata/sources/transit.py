@@ -29,7 +29,11 @@ _BATCH_ROWS = 20_000
 
 
 def _archive_records(feed_id: int, archive: bytes, members: Sequence[str]) -> Iterator[tuple]:
-    with zipfile.ZipFile(io.BytesIO(archive)) as zf:
+    try:
+        opened = zipfile.ZipFile(io.BytesIO(archive))
+    except zipfile.BadZipFile:  # a damaged download has no members and leaves the others alone
+        return
+    with opened as zf:
         present = set(zf.namelist())
         for member in members:
             name = f"{member}.txt"
@@ -95,9 +99,35 @@ def member_table(records: DataFrame, member: str, columns: Sequence[str], feed_b
     return joined.select("feed_id", "fetched_at", "record_no", *values)
 
 
-def stops_extract(records: DataFrame, feed_bound: int | None = None) -> DataFrame:
+def member_rows(feeds: DataFrame, member: str, columns: Sequence[str], feed_bound: int | None = None) -> DataFrame:
+    """As ``member_table``, but reads only this member and binds its header on the way: one unpacking, no header join."""
+    names = ["feed_id", "record_no", *columns]
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for feed_id, archive in zip(pdf["feed_id"], pdf["archive"]):
+                rows, at = [], []
+                for _, _, record_no, fields in _archive_records(int(feed_id), archive, [member]):
+                    if record_no == 0:
+                        at = [fields.index(c) if c in fields else len(fields) + 2**31 for c in columns]
+                        continue
+                    rows.append((feed_id, record_no, *((fields[i] or None) if i < len(fields) else None for i in at)))
+                    if len(rows) >= _BATCH_ROWS:
+                        yield pd.DataFrame(rows, columns=names)
+                        rows = []
+                if rows:
+                    yield pd.DataFrame(rows, columns=names)
+
+    ok = feeds.where(F.col("status") == 200)
+    spread = ok.select("feed_id", "archive").repartition(max(1, min(feed_bound or 64, 4096)), "feed_id")
+    schema = ", ".join(["feed_id bigint", "record_no bigint", *(f"{c} string" for c in columns)])
+    return spread.mapInPandas(read, schema).join(bounded_broadcast(ok.select("feed_id", "fetched_at"), feed_bound), "feed_id").select(
+        "feed_id", "fetched_at", "record_no", *columns)
+
+
+def stops_extract(feeds: DataFrame, feed_bound: int | None = None) -> DataFrame:
     """Typed stop rows of every successful archive; ids stay text, coordinates become doubles."""
-    t = member_table(records, "stops", ["stop_id", "stop_name", "stop_lat", "stop_lon", "stop_code",
+    t = member_rows(feeds, "stops", ["stop_id", "stop_name", "stop_lat", "stop_lon", "stop_code",
                                         "zone_id", "parent_station"], feed_bound)
     return t.select("feed_id", "fetched_at", "stop_id", "stop_name",
                     F.col("stop_lat").try_cast("double").alias("stop_lat"),
@@ -105,9 +135,9 @@ def stops_extract(records: DataFrame, feed_bound: int | None = None) -> DataFram
                     "stop_code", "zone_id", "parent_station", "record_no")
 
 
-def routes_extract(records: DataFrame, feed_bound: int | None = None) -> DataFrame:
+def routes_extract(feeds: DataFrame, feed_bound: int | None = None) -> DataFrame:
     """Typed route rows of every successful archive."""
-    t = member_table(records, "routes", ["route_id", "route_short_name", "route_long_name", "route_type"],
+    t = member_rows(feeds, "routes", ["route_id", "route_short_name", "route_long_name", "route_type"],
                      feed_bound)
     return t.select("feed_id", "fetched_at", "route_id", "route_short_name", "route_long_name",
                     F.col("route_type").try_cast("int").alias("route_type"), "record_no")

@@ -105,15 +105,15 @@ class Workload:
         return transit_src.unpack_archives(self.tables.transit_feeds, feed_bound=self.feed_bound)
 
     def transit_member(self, member: str, columns) -> DataFrame:
-        return transit_src.member_table(self.transit_records, member, columns, self.feed_bound)
+        return transit_src.member_rows(self.tables.transit_feeds, member, columns, self.feed_bound)
 
     @cached_property
     def transit_stops(self) -> DataFrame:
-        return transit_src.stops_extract(self.transit_records, self.feed_bound)
+        return transit_src.stops_extract(self.tables.transit_feeds, self.feed_bound)
 
     @cached_property
     def transit_routes(self) -> DataFrame:
-        return transit_src.routes_extract(self.transit_records, self.feed_bound)
+        return transit_src.routes_extract(self.tables.transit_feeds, self.feed_bound)
 
     @cached_property
     def latest_stops(self) -> DataFrame:
