@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One CSV field after a separating comma: a quoted field (with "" for a quote) or a bare run.
-_CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+# One CSV field after a separating comma: a quoted field (with "" for a quote) and what follows it, or a bare run.
+# Possessive repeats never backtrack, so a long field costs no stack.
+_QUOTED = r'"([^"]*+(?:""[^"]*+)*+)"'
+_CSV_FIELD = f",({_QUOTED}[^,]*|[^,]*)"
 _WHITE = r"^\s+|\s+$"
 
 
@@ -51,9 +53,12 @@ def exact_sum(x: str | Column, scale: int = 6) -> Column:
     """Sum of doubles as an exact decimal, returned as a double.
 
     The result does not depend on the order in which partitions are combined,
-    so reruns and repartitioned plans give identical values.
+    so reruns and repartitioned plans give identical values. A group with a
+    value that no such decimal holds is summed as doubles instead.
     """
-    return F.sum(col(x).cast(f"decimal(28,{scale})")).cast("double")
+    value = col(x).cast("double")
+    exact = value.try_cast(f"decimal(28,{scale})")
+    return F.when(F.count(exact) == F.count(value), F.sum(exact).cast("double")).otherwise(F.sum(value))
 
 
 def exact_avg(x: str | Column, scale: int = 6) -> Column:
@@ -95,11 +100,10 @@ def csv_tokens(line: str | Column) -> Column:
 
 
 def csv_unquote(token: str | Column) -> Column:
-    """Value of a raw CSV field: surrounding quotes removed, "" turned into "."""
-    t = col(token)
-    quoted = t.startswith('"') & t.endswith('"') & (F.length(t) >= 2)
-    inner = F.replace(F.substring(t, F.lit(2), F.length(t) - 2), F.lit('""'), F.lit('"'))
-    return F.when(quoted, inner).otherwise(t)
+    """Value of a raw CSV field: surrounding quotes removed, "" turned into ", text after the closing quote kept."""
+    t, whole = col(token), f"(?s)^{_QUOTED}(.*)$"
+    inner = F.replace(F.regexp_extract(t, whole, 1), F.lit('""'), F.lit('"'))
+    return F.when(t.startswith('"') & t.rlike(whole), F.concat(inner, F.regexp_extract(t, whole, 2))).otherwise(t)
 
 
 def csv_values(line: str | Column) -> Column:
@@ -112,6 +116,15 @@ def csv_values(line: str | Column) -> Column:
     return F.transform(unquoted, lambda v: F.when(v != "", v))
 
 
+def json_value(body: str | Column) -> Column:
+    """The one JSON value that a text holds, as a variant; NULL for any other text.
+
+    Inside an array, text after the value is an error or one more element.
+    """
+    elements = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), col(body), F.lit("]"))), "$", "array<variant>")
+    return F.when(F.size(elements) == 1, F.get(elements, 0))
+
+
 def empty_to_null(s: str | Column) -> Column:
     c = col(s)
     return F.when(c == "", F.lit(None).cast("string")).otherwise(c)

@@ -5,8 +5,8 @@ rows as a snapshot partition (``ingest_date``, ``batch_id``) and the
 quarantined lines beside them, and only then appends one ledger row per file.
 
 Restarts: before any output, the run appends its (batch_id, run_ts) to a
-batch log. A run that finds the last logged batch without ledger rows resumes
-that batch with the same id and time, so its snapshot partition is simply
+batch log, and after all of it, the batch_id to a log of finished ones. A run
+that finds the last batch unfinished resumes it with the same id and time, so its snapshot partition is simply
 overwritten and nothing is lost or repeated. The same batch function serves
 the file stream, whose own checkpoint supplies the batch id.
 """
@@ -27,6 +27,7 @@ from strata.tables import read_optional, spread
 LEDGER_SCHEMA = ("file_name string, drop_id bigint, status string, reason string, row_count bigint, "
                  "quarantined bigint, batch_id bigint")
 BATCH_LOG_SCHEMA = "batch_id bigint, run_ts timestamp"
+SNAPSHOT_SCHEMA = f"{csv_drop.SALES_SCHEMA}, ingest_date date, batch_id bigint"
 
 
 @dataclass(frozen=True)
@@ -51,6 +52,10 @@ class DropStore:
     def batch_log(self) -> str:
         return f"{self.root}/csv_batches"
 
+    @property
+    def finished(self) -> str:
+        return f"{self.root}/csv_batches_finished"
+
 
 def read_ledger(spark: SparkSession, store: DropStore) -> DataFrame | None:
     return read_optional(spark, store.ledger, LEDGER_SCHEMA)
@@ -99,8 +104,10 @@ def _next_batch(spark: SparkSession, store: DropStore, now: datetime) -> tuple[i
     if log is not None:
         last = log.orderBy(F.desc("batch_id")).limit(1).collect()
         if last:
-            done = ledger is not None and ledger.where(F.col("batch_id") == last[0].batch_id).limit(1).count() > 0
-            if not done:
+            # A run that found no files leaves no ledger rows, but is finished all the same.
+            is_last = F.col("batch_id") == last[0].batch_id
+            finished = read_optional(spark, store.finished, "batch_id bigint")
+            if all(t is None or t.where(is_last).isEmpty() for t in (ledger, finished)):
                 return int(last[0].batch_id), last[0].run_ts
             batch_id = int(last[0].batch_id) + 1
         else:
@@ -116,12 +123,14 @@ def run_drop_ingest(spark: SparkSession, files: DataFrame, lines: DataFrame, sto
     """One scheduled ingest run over the landing area (resumes an interrupted batch)."""
     now = (run_ts or datetime.now(timezone.utc)).replace(microsecond=0)
     batch_id, batch_ts = _next_batch(spark, store, now)
-    return ingest_batch(spark, files, lines, store, batch_id, batch_ts, file_bound)
+    taken = ingest_batch(spark, files, lines, store, batch_id, batch_ts, file_bound)
+    spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("append").parquet(store.finished)
+    return taken
 
 
 def ingested_rows(spark: SparkSession, store: DropStore) -> DataFrame:
     """All loaded rows of every committed batch, in the raw sales schema."""
-    snap = read_optional(spark, store.snapshot)
+    snap = read_optional(spark, store.snapshot, SNAPSHOT_SCHEMA)
     ledger = read_ledger(spark, store)
     if snap is None or ledger is None:
         return spark.createDataFrame([], csv_drop.SALES_SCHEMA)

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from strata.constants import WEATHER_CITIES
 from strata.functions.columns import exact_avg, exact_sum
 from strata.operators.aggregates import pick_per_group
-from strata.operators.joins import bounded_broadcast
 
 DAILY_COLUMNS = ("city", "country", "date", "avg_temperature_c", "avg_humidity_pct",
                  "total_precipitation_mm", "avg_wind_speed_kmh")
@@ -45,17 +44,9 @@ def weather_anomaly_scores(readings: DataFrame, threshold: float = 4.0) -> DataF
     """
     valued = readings.where(F.col("temperature_c").isNotNull() & F.col("timestamp").isNotNull()).withColumn(
         "month", F.month("timestamp"))
-    t = F.col("temperature_c").cast("decimal(20,6)")
-    sums = valued.groupBy("city", "month").agg(
-        F.count(F.lit(1)).cast("double").alias("n"), F.sum(t).cast("double").alias("s1"),
-        F.sum(t * t).cast("double").alias("s2"))
-    # Exact sums, then the closed form: the result does not depend on how rows were partitioned.
-    norms = sums.select(
-        "city", "month", (F.col("s1") / F.col("n")).alias("mean_c"),
-        F.sqrt(F.greatest((F.col("n") * F.col("s2") - F.col("s1") * F.col("s1")) / (F.col("n") * F.col("n")),
-                          F.lit(0.0))).alias("std_c"))
-    # One row per city and month: broadcast (after a size check), so a busy city is never a hot join key.
-    scored = valued.join(bounded_broadcast(norms), ["city", "month"])
+    norms = valued.groupBy("city", "month").agg(F.avg("temperature_c").alias("mean_c"), F.stddev_pop("temperature_c").alias("std_c"))
+    # One small row per city and month, which adaptive execution broadcasts.
+    scored = valued.join(norms, ["city", "month"])
     z = F.try_divide(F.col("temperature_c") - F.col("mean_c"), F.col("std_c"))
     out = scored.select("call_id", "city", "timestamp", "temperature_c", z.alias("z"))
     return out.where(F.abs("z") > threshold)

@@ -1,7 +1,7 @@
 """Indicator API responses landed as one row per (country, indicator, page) request.
 
 A 200 body is ``[metadata, items]``. Bodies are parsed on the executors with
-``try_parse_json`` into a variant, so malformed text is classified rather than
+``json_value`` into a variant, so malformed text is classified rather than
 failing the job. A run (all responses of one ``run_id``) with any failed
 response contributes nothing: the run verdict is a per-run aggregate, joined
 back to the responses as a bounded broadcast.
@@ -15,13 +15,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.constants import COUNTRIES, INDICATORS
+from strata.functions.columns import json_value
 from strata.operators.joins import bounded_broadcast
 
 INDICATOR_ROW_COLUMNS = ("country_code", "year", "indicator", "indicator_name", "value", "fetched_at", "response_id")
 
 
 def _json(body: Column) -> Column:
-    return F.try_parse_json(body)
+    return json_value(body)
 
 
 def _second_element(v: Column) -> Column:

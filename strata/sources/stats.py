@@ -20,7 +20,10 @@ _NUMBER = r"^([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))(.*)$"
 
 
 def reshape_stat_lines(stat_lines: DataFrame) -> DataFrame:
-    """Long rows (``STAT_COLUMNS`` plus ``line_no``) from every download with data lines."""
+    """Long rows (``STAT_COLUMNS`` plus ``line_no``) from every download with data lines.
+
+    A cell beyond the header's last period has no ``time``.
+    """
     headers = stat_lines.where(F.col("line_no") == 1).select(
         "fetch_id", F.split("line", "\t", -1).alias("_h"))
     headers = headers.select("fetch_id", F.transform(F.slice("_h", 2, F.size("_h")), strip_white).alias("periods"))
@@ -31,7 +34,6 @@ def reshape_stat_lines(stat_lines: DataFrame) -> DataFrame:
         "fetch_id", "fetched_at", "dataset", "line_no", "periods",
         F.col("cells")[0].alias("keys"),
         F.posexplode(F.slice("cells", 2, F.size("cells"))).alias("pos", "cell"))
-    cells = cells.where(F.col("pos") < F.size("periods"))
     trimmed = strip_white("cell")
     number = F.regexp_extract(trimmed, _NUMBER, 1)
     rest = strip_white(F.regexp_extract(trimmed, _NUMBER, 2))
@@ -43,7 +45,7 @@ def reshape_stat_lines(stat_lines: DataFrame) -> DataFrame:
     return cells.select(
         "fetch_id", "fetched_at", "dataset", "keys",
         F.element_at(F.split("keys", ",", -1), -1).alias("geo"),
-        F.element_at("periods", F.col("pos") + 1).alias("time"),
+        F.get("periods", F.col("pos")).alias("time"),
         value.alias("value"), flag.alias("flag"), "line_no")
 
 

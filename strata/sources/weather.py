@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.constants import WEATHER_CITIES
-from strata.functions.columns import utc_wall_clock, with_computed_once
+from strata.functions.columns import json_value, utc_wall_clock, with_computed_once
 
 # Measures of the ``current`` object and the reading columns they fill.
 WEATHER_MEASURES = (
@@ -31,7 +31,7 @@ READING_COLUMNS = ("call_id", "city", "country", "latitude", "longitude", "times
 
 def weather_outcome(status: Column, body: Column) -> Column:
     """``bad_status``, ``bad_body``, ``no_current`` or ``ok`` for one weather response."""
-    v = F.try_parse_json(body)
+    v = json_value(body)
     current = F.variant_get(v, "$.current", "variant")
     return (F.when(status != 200, "bad_status")
             .when(v.isNull(), "bad_body")
@@ -59,7 +59,7 @@ def decode_weather_calls(calls: DataFrame, cities: Sequence[tuple[str, str]] = W
                          ingested_at: Column | None = None) -> DataFrame:
     """One reading per call with status 200 and a JSON body (``READING_COLUMNS`` plus ``_ingested_at``)."""
     ok = calls.where(F.col("status") == 200)
-    parsed = with_computed_once(ok, "_v", F.try_parse_json("body"))
+    parsed = with_computed_once(ok, "_v", json_value("body"))
     usable = with_computed_once(parsed.where(F.col("_v").isNotNull()), "_cur",
                                 F.variant_get("_v", "$.current", "variant"))
     measures = [F.try_variant_get("_cur", f"$.{src}", "double").alias(dst) for src, dst in WEATHER_MEASURES]
@@ -72,7 +72,7 @@ def decode_weather_calls(calls: DataFrame, cities: Sequence[tuple[str, str]] = W
 
 def quarantine_reason(status: Column, body: Column) -> Column:
     """``bad_status`` or ``bad_body`` for a call the ingest skips, NULL for a decoded one."""
-    return F.when(status != 200, "bad_status").when(F.try_parse_json(body).isNull(), "bad_body")
+    return F.when(status != 200, "bad_status").when(json_value(body).isNull(), "bad_body")
 
 
 def quarantined_calls(calls: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from strata.ingest import DropStore, ingest_batch, ingested_rows
+from strata.ingest import SNAPSHOT_SCHEMA, DropStore, ingest_batch, ingested_rows
 from strata.plans.sales import silver_sales
 from strata.sources import csv_drop
 from strata.tables import read_optional
@@ -47,7 +47,7 @@ class StreamStore:
 
 
 def _batch_rows(spark: SparkSession, store: StreamStore, batch_id: int) -> DataFrame:
-    snap = spark.read.parquet(store.drops.snapshot)
+    snap = spark.read.schema(SNAPSHOT_SCHEMA).parquet(store.drops.snapshot)
     return snap.where(F.col("batch_id") == batch_id).select(*csv_drop.SALES_NAMES)
 
 
@@ -73,7 +73,7 @@ def fold_daily_revenue(spark: SparkSession, store: StreamStore, batch_id: int) -
                                         F.sum("lines").cast("bigint").alias("lines"))
     (state.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(store.state))
-    written = spark.read.parquet(store.state).where(F.col("batch_id") == batch_id)
+    written = spark.read.schema(DAILY_STATE_SCHEMA + ", batch_id bigint").parquet(store.state).where(F.col("batch_id") == batch_id)
     touched = partial.select(*[F.col(k).alias(f"_t_{k}") for k in keys])
     cond = [written[k].eqNullSafe(touched[f"_t_{k}"]) for k in keys]
     changed = written.join(touched, cond, "left_semi")

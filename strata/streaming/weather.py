@@ -13,17 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from strata.functions.columns import exact_sum
 from strata.plans.weather import DAILY_COLUMNS
 from strata.sources.weather import decode_weather_calls, quarantined_calls
 
-_DEC = "decimal(28,6)"
-
 
 def _running_sums(readings: DataFrame) -> DataFrame:
     measures = ("temperature_c", "humidity_pct", "precipitation_mm", "wind_speed_kmh")
     aggs = []
     for m in measures:
-        aggs += [F.sum(F.col(m).cast(_DEC)).alias(f"sum_{m}"), F.count(m).alias(f"n_{m}")]
+        aggs += [exact_sum(m).alias(f"sum_{m}"), F.count(m).alias(f"n_{m}")]
     return readings.groupBy("city", "country", F.to_date("timestamp").alias("date")).agg(*aggs)
 
 

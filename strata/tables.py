@@ -61,11 +61,15 @@ def write_snapshot(df: DataFrame, path: str, stamp: str | Column, extra_partitio
      .partitionBy(*parts).parquet(path))
 
 
-def publish(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """Expose the Parquet table at ``path`` as the temporary view ``name`` (idempotent)."""
+def read_snapshots(df: DataFrame, path: str) -> DataFrame:
+    """The snapshots at ``path`` in the columns of ``df``, which was written there; none when it had no rows."""
+    return df.sparkSession.read.schema(df.withColumn("ingest_date", F.current_date()).schema).parquet(path)
+
+
+def publish(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """Expose ``df`` as the temporary view ``name`` (idempotent)."""
     if not _NAME.match(name):
         raise ValueError(f"not a table name: {name!r}")
-    df = spark.read.parquet(path)
     df.createOrReplaceTempView(name)
     return spark.table(name)
 
@@ -121,16 +125,18 @@ def replace_range(spark: SparkSession, target: PartitionedTarget, rows: DataFram
     target.ensure(spark)
     data_cols = [c.split()[0] for c in target.schema.split(",")]
     part = target.partition
-    new = rows.where(in_range)
+    # Staged first, so that the input is parsed once for both the audits and the write.
+    new = rows.where(in_range).withColumn(part, partition_value).select(*data_cols, part)
+    new.write.mode("overwrite").parquet(f"{staging_path}/new")
+    new = spark.read.schema(new.schema).parquet(f"{staging_path}/new")
     results = [(r.rule, int(r.violations), bool(r.passed)) for r in audit(new, rules).collect()]
     if gate and not all(p for _, _, p in results):
         return LoadResult(results, False)
-    new = new.withColumn(part, partition_value).select(*data_cols, part)
     current = target.read(spark)
     kept = current.where(F.col(part).isin(list(touched)) & ~F.coalesce(in_range, F.lit(False)))
-    staged = new.unionByName(kept.select(*data_cols, part))
-    staged.write.mode("overwrite").parquet(staging_path)
-    staged = spark.read.parquet(staging_path)
+    kept = kept.select(*data_cols, part)
+    kept.write.mode("overwrite").parquet(f"{staging_path}/kept")
+    staged = new.unionByName(spark.read.schema(kept.schema).parquet(f"{staging_path}/kept"))
     _overwrite_partitions(staged, target)
     filled = {r[0] for r in staged.select(part).distinct().collect()}
     empty_view = f"{target.name}_no_rows"
