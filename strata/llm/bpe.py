@@ -15,10 +15,12 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,8 +34,9 @@ LATIN_WORD = re.compile(rf"'(?:[stmd]|re|ve|ll)| ?[{LETTERS}]+| ?[{NUMBERS}]+| ?
 # Characters that some Unicode versions call letters and others don't: the tokenizer's own splitter decides.
 UNSETTLED = re.compile(r"[\u0558\u058b\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce-\ua7f1\uab6c\uab6d"
                        r"\U00010000-\U0001efff\U00020000-\U0010ffff]")
-# Distinct words kept from batch to batch; beyond it they are encoded anew.
-MAX_KNOWN_WORDS = 1_000_000
+# Distinct words kept from one part of a partition to the next; beyond it they are encoded anew.
+MAX_KNOWN_WORDS = 250_000
+PART_CHARS = 6_000_000  # texts encoded together; a longer one is a part of its own
 WORD_END, MERGED = -1, -2
 
 
@@ -163,6 +166,24 @@ def is_latin(text: str) -> bool:
     return True
 
 
+@lru_cache(maxsize=1)
+def vocabulary_of(spec: str) -> Vocabulary:
+    """Tasks that a worker runs one after another share the vocabulary."""
+    return Vocabulary(spec)
+
+
+def parts_of(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch whose second column holds about ``PART_CHARS`` bytes."""
+    start, size = 0, 0
+    for i, length in enumerate(pc.binary_length(batch.column(1)).to_pylist()):
+        if i > start and size + length > PART_CHARS:
+            yield batch.slice(start, i - start)
+            start, size = i, 0
+        size += length
+    if start < batch.num_rows:
+        yield batch.slice(start)
+
+
 def split_words(vocabulary: Vocabulary, splitter, text: str) -> list[str]:
     parts = [text]
     if vocabulary.special and any(s in text for s in vocabulary.special):
@@ -196,9 +217,9 @@ def encode_texts(docs: DataFrame, tokenizer: str | None = None, key: str = "doc_
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from tokenizers.pre_tokenizers import ByteLevel
 
-        vocabulary, splitter = Vocabulary(spec.value), ByteLevel(add_prefix_space=False)
+        vocabulary, splitter = vocabulary_of(spec.value), ByteLevel(add_prefix_space=False)
         table = WordTable(vocabulary)
-        for batch in batches:
+        for batch in (part for whole in batches for part in parts_of(whole)):
             if len(table) > MAX_KNOWN_WORDS:
                 table = WordTable(vocabulary)
             texts = (t.as_py() for t in batch.column(1))
@@ -221,10 +242,9 @@ def decode_tokens(encoded: DataFrame, tokenizer: str | None = None, key: str = "
     source = encoded.select(F.col(key).alias("key"), F.coalesce(F.col(token_ids), F.lit(b"")).alias("token_ids"))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bytes_of = Vocabulary(spec.value).bytes_of
+        bytes_of = vocabulary_of(spec.value).bytes_of
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
+            for part in parts_of(batch):
                 texts = [b"".join(map(bytes_of.__getitem__, np.frombuffer(x.as_py(), "<u4").tolist())).decode("utf-8", "replace")
                          for x in part.column(1)]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], ["key", "token_ids", "text"])
