@@ -275,7 +275,7 @@ def layered_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
     def build(name: str, df: DataFrame) -> DataFrame:
         df.write.mode("overwrite").parquet(f"{root}/{name}")
-        return publish(spark, name, f"{root}/{name}")
+        return publish(spark, name, spark.read.schema(df.schema).parquet(f"{root}/{name}"))
 
     s_sales = build("silver_sales", w.silver_sales)
     s_weather = build("silver_weather_daily", w.silver_weather_daily)
