@@ -49,7 +49,7 @@ def safe_div(a: str | Column, b: str | Column) -> Column:
     return F.try_divide(col(a).cast("double"), col(b).cast("double"))
 
 
-def exact_sum(x: str | Column, scale: int = 6) -> Column:
+def exact_sum(x: str | Column, scale: int = 10) -> Column:
     """Sum of doubles as an exact decimal, returned as a double.
 
     The result does not depend on the order in which partitions are combined,
@@ -61,7 +61,7 @@ def exact_sum(x: str | Column, scale: int = 6) -> Column:
     return F.when(F.count(exact) == F.count(value), F.sum(exact).cast("double")).otherwise(F.sum(value))
 
 
-def exact_avg(x: str | Column, scale: int = 6) -> Column:
+def exact_avg(x: str | Column, scale: int = 10) -> Column:
     """Mean of the non-NULL values, order independent (see ``exact_sum``)."""
     return F.try_divide(exact_sum(x, scale), F.count(col(x)).cast("double"))
 

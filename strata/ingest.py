@@ -16,7 +16,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,23 +77,24 @@ def ingest_batch(spark: SparkSession, files: DataFrame, lines: DataFrame, store:
     csv_drop.taken_drops(files, ledger).write.mode("overwrite").parquet(staged)
     taken = spark.read.parquet(staged)
     checked = csv_drop.check_headers(taken, lines, file_bound)
-    parsed = csv_drop.parse_drop_lines(checked, lines, run_ts, file_bound).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        loaded = csv_drop.loaded_rows(parsed).select(*csv_drop.SALES_NAMES).withColumn(
-            "batch_id", F.lit(batch_id).cast("bigint"))
-        (loaded.withColumn("ingest_date", F.to_date(F.lit(run_ts.strftime("%Y-%m-%d"))))
-         .transform(lambda df: spread(df, list(partitions))).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").option("compression", "snappy")
-         .partitionBy(*partitions).parquet(store.snapshot))
-        (csv_drop.quarantined_lines(parsed).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(store.quarantine))
-        # The ledger is written last: a batch is committed once its files are recorded.
-        (csv_drop.drop_ledger(checked, parsed, batch_id).coalesce(1)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(store.ledger))
-    finally:
-        parsed.unpersist()
+    # Parsed lines are staged too: three outputs read them, whichever executors are lost meanwhile.
+    parsed = csv_drop.parse_drop_lines(checked, lines, run_ts, file_bound)
+    staged = f"{store.root}/_staging/parsed/batch_id={batch_id}"
+    parsed.write.mode("overwrite").parquet(staged)
+    parsed = spark.read.schema(parsed.schema).parquet(staged)
+    loaded = csv_drop.loaded_rows(parsed).select(*csv_drop.SALES_NAMES).withColumn(
+        "batch_id", F.lit(batch_id).cast("bigint"))
+    (loaded.withColumn("ingest_date", F.to_date(F.lit(run_ts.strftime("%Y-%m-%d"))))
+     .transform(lambda df: spread(df, list(partitions))).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").option("compression", "snappy")
+     .partitionBy(*partitions).parquet(store.snapshot))
+    (csv_drop.quarantined_lines(parsed).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").parquet(store.quarantine))
+    # The ledger is written last: a batch is committed once its files are recorded.
+    (csv_drop.drop_ledger(checked, parsed, batch_id).coalesce(1)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").parquet(store.ledger))
     return read_ledger(spark, store).where(F.col("batch_id") == batch_id)
 
 

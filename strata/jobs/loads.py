@@ -1,8 +1,9 @@
 """Jobs that write: ingest runs, bronze range loads, snapshots, merges and the layered refresh.
 
-Each takes ``(spark, source_dir)``, writes under a fresh folder of the shared
-work root (so runs never see each other's files) and returns what it wrote,
-read back from storage.
+Each takes ``(spark, source_dir)`` and returns what it wrote, read back from
+storage. With ``target``, a folder, a job keeps its tables there from run to run: an
+ingest takes no file twice, and a load leaves what lies outside its range. Without
+it, each run writes to a fresh folder of the shared work root.
 """
 
 from __future__ import annotations
@@ -52,26 +53,28 @@ from strata.workload import Workload
 LEDGER_COLUMNS = ("file_name", "drop_id", "status", "reason", "row_count", "quarantined")
 
 
-def _ingest(spark: SparkSession, source_dir: str) -> DropStore:
+def _ingest(spark: SparkSession, source_dir: str, target: str | None) -> DropStore:
     w = Workload(spark, source_dir)
-    store = DropStore(new_work_dir(spark, "csv_drop"))
+    store = DropStore(target or new_work_dir(spark, "csv_drop"))
     run_drop_ingest(spark, w.tables.drop_files, w.tables.drop_lines, store, w.run_ts, w.file_bound)
     return store
 
 
-def csv_drop_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+def csv_drop_ingest(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Ingest every dropped sales file once; the loaded rows, read back from the snapshot."""
-    return ingested_rows(spark, _ingest(spark, source_dir))
+    return ingested_rows(spark, _ingest(spark, source_dir, target))
 
 
-def csv_drop_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
+def csv_drop_ledger(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """The persisted file ledger after ingesting every drop."""
-    return read_ledger(spark, _ingest(spark, source_dir)).select(*LEDGER_COLUMNS)
+    return read_ledger(spark, _ingest(spark, source_dir, target)).select(*LEDGER_COLUMNS)
 
 
-def _target(spark: SparkSession, kind: str, schema: str, partition: str, partition_type: str = "date"):
-    root = new_work_dir(spark, kind)
-    name = f"{kind}_{uuid.uuid4().hex[:12]}"
+def _target(spark: SparkSession, kind: str, schema: str, partition: str, partition_type: str = "date",
+            folder: str | None = None):
+    root = folder or new_work_dir(spark, kind)
+    # The catalog entry follows from the folder, so that a later run finds it again.
+    name = f"{kind}_{uuid.uuid5(uuid.NAMESPACE_URL, root).hex[:12]}"
     return PartitionedTarget(name, f"{root}/table", schema, partition, partition_type), f"{root}/staging"
 
 
@@ -88,11 +91,11 @@ def load_sales_range(spark: SparkSession, target: PartitionedTarget, rows: DataF
 
 
 def bronze_sales_load(spark: SparkSession, source_dir: str, start: date = date(2024, 1, 1),
-                      end: date = date(2024, 12, 31)) -> DataFrame:
+                      end: date = date(2024, 12, 31), target: str | None = None) -> DataFrame:
     """Audited load of a sale-date range into the bronze sales table; one row per audit."""
     w = Workload(spark, source_dir)
-    target, staging = _target(spark, "bronze_sales", csv_drop.SALES_SCHEMA, "sale_month")
-    return audit_frame(spark, load_sales_range(spark, target, w.sales_rows, start, end, staging))
+    table, staging = _target(spark, "bronze_sales", csv_drop.SALES_SCHEMA, "sale_month", folder=target)
+    return audit_frame(spark, load_sales_range(spark, table, w.sales_rows, start, end, staging))
 
 
 def _utc_bound(moment: datetime | date):
@@ -119,13 +122,14 @@ INDICATOR_BRONZE_SCHEMA = ("country_code string, indicator string, indicator_nam
                            "fetched_at timestamp, response_id bigint, _ingested_at timestamp")
 
 
-def bronze_indicators_load(spark: SparkSession, source_dir: str, start: int = 2010, end: int = 2024) -> DataFrame:
+def bronze_indicators_load(spark: SparkSession, source_dir: str, start: int = 2010, end: int = 2024,
+                           target: str | None = None) -> DataFrame:
     """Audited load of a year range of the newest indicator snapshot, partitioned by year."""
     w = Workload(spark, source_dir)
-    target, staging = _target(spark, "bronze_indicators", INDICATOR_BRONZE_SCHEMA, "year", "int")
+    table, staging = _target(spark, "bronze_indicators", INDICATOR_BRONZE_SCHEMA, "year", "int", target)
     rows = w.latest_indicators.withColumn("_ingested_at", F.lit(w.run_ts).cast("timestamp"))
     rules = [RowRule("not_null", any_null(INDICATOR_NOT_NULL)), UniqueRule("unique_combination", INDICATOR_UNIQUE)]
-    res = replace_range(spark, target, rows, F.col("year").between(start, end), F.col("year"),
+    res = replace_range(spark, table, rows, F.col("year").between(start, end), F.col("year"),
                         list(range(start, end + 1)), rules, staging)
     return audit_frame(spark, res)
 
@@ -136,15 +140,15 @@ WEATHER_BRONZE_SCHEMA = ("call_id bigint, city string, country string, temperatu
 
 
 def bronze_weather_load(spark: SparkSession, source_dir: str, start: date = date(2024, 1, 1),
-                        end: date = date(2024, 12, 31)) -> DataFrame:
+                        end: date = date(2024, 12, 31), target: str | None = None) -> DataFrame:
     """Audited load of the readings of whole days [start, end] (a day runs to the next midnight)."""
     w = Workload(spark, source_dir)
-    target, staging = _target(spark, "bronze_weather", WEATHER_BRONZE_SCHEMA, "reading_month")
+    table, staging = _target(spark, "bronze_weather", WEATHER_BRONZE_SCHEMA, "reading_month", folder=target)
     ts = F.col("timestamp")
     lo, hi = _utc_bound(start), F.date_add(F.lit(end), 1).cast("timestamp_ntz")
     in_range = (ts >= lo) & (ts < hi)
     rules = [RowRule("not_null", any_null(WEATHER_NOT_NULL))]
-    res = replace_range(spark, target, w.weather_readings, in_range, month_start(F.to_date(ts)),
+    res = replace_range(spark, table, w.weather_readings, in_range, month_start(F.to_date(ts)),
                         month_partitions(start, end), rules, staging)
     return audit_frame(spark, res)
 
@@ -154,34 +158,34 @@ STOPS_BRONZE_SCHEMA = ("feed_id bigint, fetched_at timestamp, stop_id string, st
 
 
 def bronze_stops_load(spark: SparkSession, source_dir: str, start: date = date(2024, 1, 1),
-                      end: date = date(2024, 12, 31)) -> DataFrame:
+                      end: date = date(2024, 12, 31), target: str | None = None) -> DataFrame:
     """Audited load of the stop snapshots fetched in whole days [start, end]; history is kept."""
     w = Workload(spark, source_dir)
-    target, staging = _target(spark, "bronze_stops", STOPS_BRONZE_SCHEMA, "fetch_month")
+    table, staging = _target(spark, "bronze_stops", STOPS_BRONZE_SCHEMA, "fetch_month", folder=target)
     fetched = utc_wall_clock("fetched_at")
     lo, hi = _utc_bound(start), F.date_add(F.lit(end), 1).cast("timestamp_ntz")
     rows = w.transit_stops.withColumn("_ingested_at", F.lit(w.run_ts).cast("timestamp"))
-    res = replace_range(spark, target, rows, (fetched >= lo) & (fetched < hi), month_start(utc_date("fetched_at")),
+    res = replace_range(spark, table, rows, (fetched >= lo) & (fetched < hi), month_start(utc_date("fetched_at")),
                         month_partitions(start, end), [RowRule("not_null", any_null(STOP_NOT_NULL))], staging)
     return audit_frame(spark, res)
 
 
-def indicator_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+def indicator_ingest(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Decoded indicator rows of successful runs, written as dated snapshots and read back.
 
     A run without rows writes no snapshot; all pages of a run land together.
     """
     w = Workload(spark, source_dir)
-    path = f"{new_work_dir(spark, 'worldbank')}/raw"
+    path = f"{target or new_work_dir(spark, 'worldbank')}/raw"
     rows = w.indicator_rows.select(*INDICATOR_ROW_COLUMNS, "run_id")
     write_snapshot(rows, path, "fetched_at")
     return read_snapshots(rows, path).select(*INDICATOR_ROW_COLUMNS)
 
 
-def stats_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+def stats_ingest(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Long statistics rows, written as one snapshot per dataset and download date, read back."""
     w = Workload(spark, source_dir)
-    path = f"{new_work_dir(spark, 'eurostat')}/raw"
+    path = f"{target or new_work_dir(spark, 'eurostat')}/raw"
     write_snapshot(w.stat_rows, path, "fetched_at", extra_partitions=("dataset",))
     return read_snapshots(w.stat_rows, path).select(*STAT_COLUMNS)
 
@@ -220,10 +224,10 @@ def transit_archive_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     return counts.select("feed_id", "fetched_at", "member", "row_count")
 
 
-def raw_snapshot_publish(spark: SparkSession, source_dir: str) -> DataFrame:
+def raw_snapshot_publish(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Write every decoded feed as dated snapshots and publish each as a named raw table."""
     w = Workload(spark, source_dir)
-    root = new_work_dir(spark, "raw")
+    root = target or new_work_dir(spark, "raw")
     arrivals = w.taken_drops.select("drop_id", F.col("dropped_at").alias("_stamp"))
     feeds = {
         "csv_sales": w.sales_rows_with_lineage.join(bounded_broadcast(arrivals, w.file_bound), "drop_id")
@@ -238,7 +242,7 @@ def raw_snapshot_publish(spark: SparkSession, source_dir: str) -> DataFrame:
     for feed, df in feeds.items():
         path = f"{root}/{feed}"
         write_snapshot(df.drop("record_no"), path, "_stamp")
-        table = publish(spark, f"raw_{feed}", read_snapshots(df.drop("record_no"), path))
+        table = publish(spark, feed, read_snapshots(df.drop("record_no"), path))
         counts.append(table.groupBy("ingest_date").agg(F.count(F.lit(1)).alias("row_count"))
                       .select(F.lit(feed).alias("feed"), "ingest_date", "row_count"))
     out = counts[0]

@@ -7,13 +7,24 @@ from pyspark.sql import DataFrame, SparkSession
 from strata.constants import TEMPERATURE_RANGE
 from strata.operators.quality import range_violations
 from strata.plans import weather
+from strata.session import new_work_dir
 from strata.sources import weather as weather_src
+from strata.tables import read_snapshots, write_snapshot
 from strata.workload import Workload
 
 
-def weather_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One reading per weather call with status 200 and a JSON body."""
-    return Workload(spark, source_dir).weather_readings.select(*weather_src.READING_COLUMNS)
+def weather_ingest(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """One reading per weather call with status 200 and a JSON body, written as dated snapshots and read back.
+
+    Skipped calls go to a quarantine beside them. ``target`` is the folder of both, by default a fresh one.
+    """
+    root = target or new_work_dir(spark, "weather")
+    w = Workload(spark, source_dir)
+    rows = w.weather_readings.select(*weather_src.READING_COLUMNS)
+    write_snapshot(rows, f"{root}/raw", "requested_at")
+    skipped = weather_src.quarantined_calls(w.tables.weather_calls)
+    write_snapshot(skipped, f"{root}/quarantine", "requested_at")
+    return read_snapshots(rows, f"{root}/raw").select(*weather_src.READING_COLUMNS)
 
 
 def weather_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:

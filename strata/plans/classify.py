@@ -58,7 +58,7 @@ def fill_categories(silver: DataFrame, alpha: float = 1.0, unknown: str = UNKNOW
     per_class = matched.groupBy("product_name", "n_tokens", "product_category").agg(
         F.sum(F.log(F.col("tc") + F.lit(alpha)) - F.log(F.lit(alpha))).alias("evidence"))
     stats = class_totals.join(priors, "product_category")
-    scored = per_class.join(F.broadcast(stats), "product_category").select(
+    scored = per_class.join(bounded_broadcast(stats), "product_category").select(
         "product_name", "product_category",
         (F.log(F.col("lines") / all_lines)
          + F.col("n_tokens") * (F.log(F.lit(alpha)) - F.log(F.col("total") + F.lit(alpha) * vocab))

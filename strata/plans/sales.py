@@ -3,14 +3,16 @@
 The gold view needs three breakdowns of the same rows (per city, per city and
 category, per city and product). All of them are derived from one
 pre-aggregate at (city, country, category, product, day), so the raw rows are
-shuffled once; the exact decimal sums make the re-aggregation lossless.
+shuffled once. Revenue is summed as exact decimals (``rev``), so that neither the
+order nor the re-aggregation matters; amounts that no such decimal holds are
+summed beside them as doubles (``beyond``).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.constants import EUR_RATES, UNKNOWN_RATE
@@ -24,7 +26,23 @@ SILVER_SALES_COLUMNS = (
     "sale_date", "country_code", "city", "product_category", "product_name", "quantity",
     "unit_price", "currency", "revenue_eur", "revenue_local", "_filename", "_ingested_at",
 )
-DECIMAL = "decimal(38,6)"
+EXACT = "decimal(28,10)"
+
+
+def revenue_parts(amount: Column) -> list[Column]:
+    """Aggregates ``rev`` and ``beyond`` of single amounts."""
+    exact = amount.try_cast(EXACT)
+    return [F.sum(F.coalesce(exact, F.lit(0).cast(EXACT))).alias("rev"),
+            F.sum(F.when(exact.isNull(), amount).otherwise(F.lit(0.0))).alias("beyond")]
+
+
+def summed_parts() -> list[Column]:
+    return [F.sum("rev").alias("rev"), F.sum("beyond").alias("beyond")]
+
+
+def revenue_total() -> Column:
+    """Sum of all amounts that ``rev`` and ``beyond`` hold, as a double."""
+    return F.sum("rev").cast("double") + F.sum("beyond")
 
 
 def convert_currency(rows: DataFrame, rates: Sequence[tuple[str, float]] = EUR_RATES,
@@ -54,15 +72,15 @@ def silver_sales(rows: DataFrame, rates: Sequence[tuple[str, float]] = EUR_RATES
 def sales_cube(silver: DataFrame) -> DataFrame:
     """Pre-aggregate: exact euro revenue per city, country, category, product and day."""
     return silver.groupBy("city", "country_code", "product_category", "product_name", "sale_date").agg(
-        F.sum(F.col("revenue_eur").cast(DECIMAL)).alias("rev"),
+        *revenue_parts(F.col("revenue_eur")),
         F.count(F.lit(1)).alias("lines"))
 
 
 def city_revenue(cube: DataFrame) -> DataFrame:
     """Total euro revenue, days with sales and revenue per active day per city and country."""
-    days = cube.groupBy("city", "country_code", "sale_date").agg(F.sum("rev").alias("rev"))
+    days = cube.groupBy("city", "country_code", "sale_date").agg(*summed_parts())
     out = days.groupBy("city", "country_code").agg(
-        F.sum("rev").cast("double").alias("total_revenue_eur"),
+        revenue_total().alias("total_revenue_eur"),
         F.count("sale_date").cast("bigint").alias("active_days"))
     return out.withColumn("daily_avg_revenue_eur",
                           round_half_away(safe_div("total_revenue_eur", "active_days"), 2))
@@ -70,20 +88,22 @@ def city_revenue(cube: DataFrame) -> DataFrame:
 
 def category_share(cube: DataFrame) -> DataFrame:
     """Euro revenue per city and category, with its share of the city total."""
-    cats = cube.groupBy("city", "product_category").agg(F.sum("rev").alias("rev"))
-    total = F.sum("rev").over(Window.partitionBy("city"))
-    share = safe_div(F.col("rev").cast("double") * F.lit(100.0), total.cast("double"))
+    cats = cube.groupBy("city", "product_category").agg(*summed_parts())
+    city = Window.partitionBy("city")
+    total = F.sum("rev").over(city).cast("double") + F.sum("beyond").over(city)
+    revenue = F.col("rev").cast("double") + F.col("beyond")
+    share = safe_div(revenue * F.lit(100.0), total)
     return cats.select("city", "product_category",
-                       F.col("rev").cast("double").alias("category_revenue_eur"),
+                       revenue.alias("category_revenue_eur"),
                        round_half_away(share, 1).alias("category_share_pct"))
 
 
 def top_products(cube: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` products with the highest euro revenue per city; ties go to the smaller name."""
-    products = cube.groupBy("city", "product_name").agg(F.sum("rev").alias("rev"))
+    products = cube.groupBy("city", "product_name").agg(revenue_total().alias("rev"))
     ranked = top_k_per_group(products, ["city"], [F.desc("rev"), F.asc_nulls_last("product_name")], k)
     return ranked.select("city", F.col("rank").cast("int"), "product_name",
-                         F.col("rev").cast("double").alias("product_revenue_eur"))
+                         F.col("rev").alias("product_revenue_eur"))
 
 
 def gold_sales_analytics(cube: DataFrame, k: int = 5) -> DataFrame:
@@ -105,7 +125,7 @@ def sales_monthly_growth(cube: DataFrame) -> DataFrame:
     """Monthly euro revenue per city and country and its change from the previous month with sales."""
     monthly = (cube.where(F.col("sale_date").isNotNull())
                .groupBy("city", "country_code", month_start("sale_date").alias("month"))
-               .agg(F.sum("rev").cast("double").alias("revenue_eur")))
+               .agg(revenue_total().alias("revenue_eur")))
     return period_growth(monthly, ["city", "country_code"], "month", "revenue_eur",
                          prev_name="prev_revenue_eur", growth_name="growth_pct").select(
         "city", "country_code", "month", "revenue_eur", "prev_revenue_eur", "growth_pct")
@@ -133,9 +153,9 @@ def unknown_currency_report(silver: DataFrame, rates: Sequence[tuple[str, float]
 def sales_country_rollup(cube: DataFrame) -> DataFrame:
     """Revenue and row counts per (country, city, category), per (country, city), per country and overall."""
     finest = cube.groupBy("country_code", "city", "product_category").agg(
-        F.sum("rev").alias("rev"), F.sum("lines").alias("lines"))
+        *summed_parts(), F.sum("lines").alias("lines"))
     rolled = finest.rollup("country_code", "city", "product_category").agg(
-        F.sum("rev").cast("double").alias("revenue_eur"),
+        revenue_total().alias("revenue_eur"),
         F.sum("lines").cast("bigint").alias("rows"),
         (F.lit(3) - F.grouping("country_code") - F.grouping("city") - F.grouping("product_category"))
         .cast("int").alias("level"))
@@ -186,7 +206,7 @@ def daily_city_revenue(cube: DataFrame) -> DataFrame:
     """Euro revenue and line count per city, country and sale day (non-NULL keys)."""
     keyed = cube.where(F.col("sale_date").isNotNull())
     return keyed.groupBy("city", "country_code", "sale_date").agg(
-        F.sum("rev").cast("double").alias("revenue_eur"),
+        revenue_total().alias("revenue_eur"),
         F.sum("lines").cast("bigint").alias("lines"))
 
 

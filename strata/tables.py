@@ -89,6 +89,9 @@ class PartitionedTarget:
             raise ValueError(f"not a table name: {self.name!r}")
         spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema}, {self.partition} {self.partition_type}) "
                   f"USING parquet PARTITIONED BY ({self.partition}) LOCATION '{self.path}'")
+        # A catalog that has just met the table doesn't know the partitions of earlier runs.
+        if read_optional(spark, self.path, self.schema) is not None:
+            spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
 
     def read(self, spark: SparkSession) -> DataFrame:
         self.ensure(spark)

@@ -15,4 +15,4 @@ def test_published_counts_match_sources(spark, data_dir):
     stats = Counter(r.d for r in w.stat_rows.select(F.to_date("fetched_at").alias("d")).collect())
     assert {d: n for (f, d), n in got.items() if f == "eurostat"} == dict(stats)
     assert sum(n for (f, _), n in got.items() if f == "csv_sales") == w.sales_rows.count()
-    assert spark.table("raw_weather").count() == sum(weather.values())
+    assert spark.table("weather").count() == sum(weather.values())
