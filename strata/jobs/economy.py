@@ -10,6 +10,7 @@ from strata.operators.quality import conditional_violations
 from strata.plans import economy
 from strata.sources import indicators
 from strata.sources.indicators import INDICATOR_ROW_COLUMNS
+from strata.sources.stats import latest_stat_values
 from strata.sources.weather import triage_weather
 from strata.workload import Workload
 
@@ -71,3 +72,9 @@ def dq_indicator_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     rows = Workload(spark, source_dir).latest_indicators
     bad = conditional_violations(rows, "indicator_name", "value", INDICATOR_RULES)
     return bad.select("rule", "country_code", "year", "indicator_name", "value")
+
+
+def official_figures_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Population and inflation of the indicator service beside the downloaded statistics."""
+    w = Workload(spark, source_dir)
+    return economy.official_figures_check(w.silver_economic_indicators, latest_stat_values(w.stat_rows))

@@ -99,3 +99,9 @@ def dq_sales_nulls(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dq_sales_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     return repeated_keys(Workload(spark, source_dir).sales_rows, SALES_UNIQUE)
+
+
+def sales_price_inflation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly price change per country in our own sales, beside the official inflation."""
+    w = Workload(spark, source_dir)
+    return sales.sales_price_inflation(w.silver_sales, w.silver_economic_indicators)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.constants import INDEX_CITIES, INDICATOR_NAMES
-from strata.functions.columns import round_half_away, safe_div
+from strata.functions.columns import exact_avg, round_half_away, safe_div
 from strata.operators.aggregates import pivot_values
 from strata.operators.joins import dimension
 from strata.operators.windows import period_growth, scale_by_max
@@ -91,3 +91,28 @@ def gold_city_economic_index(econ: DataFrame, weather_daily: DataFrame,
     out = base.join(days, ["city", "year"], "left")
     return out.select("city", "country_code", "year", *INDICATOR_NAMES,
                       "avg_temperature_c", "total_precipitation_mm")
+
+
+# (measure, statistics dataset, keys before the country, form of its periods)
+OFFICIAL_SERIES = (("population", "demo_pjan", "A,NR,TOTAL,T,", r"^\d{4}$"),
+                   ("inflation_pct", "prc_hicp_manr", "M,RCH_A,CP00,", r"^\d{4}-(0[1-9]|1[0-2])$"))
+
+
+def official_figures_check(econ: DataFrame, statistics: DataFrame) -> DataFrame:
+    """Population and inflation per country and year from both sources, and how far they lie apart.
+
+    Monthly statistics count with their mean over the year. A figure that only one source has stays, without a difference.
+    """
+    measure, country = F.lit(None), F.lit(None)
+    for name, dataset, keys, period in OFFICIAL_SERIES:
+        own = (F.col("dataset") == dataset) & F.col("keys").startswith(keys) & F.col("time").rlike(period)
+        measure = F.when(own, name).otherwise(measure)
+        country = F.when(own, F.substring("keys", len(keys) + 1, 2**31 - 1)).otherwise(country)
+    found = statistics.where(F.col("value").isNotNull()).select(
+        country.alias("country_code"), F.substring("time", 1, 4).try_cast("int").alias("year"), measure.alias("measure"), "value")
+    yearly = found.where(F.length("country_code") == 2).groupBy("country_code", "year", "measure").agg(
+        exact_avg("value").alias("statistics_value"))
+    reported = econ.unpivot(["country_code", "year"], [m for m, *_ in OFFICIAL_SERIES], "measure", "indicator_value")
+    return reported.where(F.col("indicator_value").isNotNull()).join(yearly, ["country_code", "year", "measure"], "full").select(
+        "country_code", "year", "measure", "indicator_value", "statistics_value",
+        (F.col("indicator_value") - F.col("statistics_value")).alias("difference"))

@@ -217,3 +217,19 @@ def sales_weather_daily(cube: DataFrame, weather_daily: DataFrame) -> DataFrame:
         "city", F.col("country").alias("country_code"), F.col("date").alias("sale_date"),
         "avg_temperature_c", "total_precipitation_mm")
     return sales.join(w, ["city", "country_code", "sale_date"], "left")
+
+
+def sales_price_inflation(silver: DataFrame, econ: DataFrame) -> DataFrame:
+    """Price change per country and year over products sold in both years, beside the official inflation.
+
+    A product's price is what its units cost on average in a year; each product and currency weighs the same.
+    """
+    product = ["country_code", "product_name", "currency"]
+    prices = silver.where("sale_date is not null").dropna(subset=product).groupBy(*product, F.year("sale_date").alias("year")).agg(
+        safe_div(exact_sum("revenue_local"), F.sum("quantity")).alias("price"))
+    by_year = Window.partitionBy(*product).orderBy("year")
+    matched = prices.select("country_code", "year", "price", F.lag("price").over(by_year).alias("before"),
+                            F.lag("year").over(by_year).alias("year_before")).where("year_before = year - 1")
+    index = matched.groupBy("country_code", "year").agg(
+        F.count(F.lit(1)).alias("matched_prices"), (100 * F.exp(F.avg(F.ln("price") - F.ln("before")))).alias("price_index"))
+    return index.join(econ.select("country_code", "year", "inflation_pct"), ["country_code", "year"], "left")
