@@ -1,21 +1,32 @@
-"""Removal of lines that repeat across a corpus.
+"""Removal of lines and passages that repeat across a corpus.
 
-Every line of at least a few words is normalised and hashed; the earliest occurrence of a hash, by document key
-and position, stays, and all others are cut from their texts. The offsets of what was cut refer to the original text.
+Every line of at least a few words is normalised and hashed, and so is every window of many words, wherever in
+a text it begins; the earliest occurrence of a hash, by document key and position, stays, and all others are cut from
+their texts. The offsets of what was cut refer to the original text.
+
+Most windows occur once. To hash only those that may repeat, each is first known by its anchor, the least hash of the
+half as long word sequences in it. Equal windows have equal anchors, and neighbours mostly share theirs, so there are few to count.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.hashing import SequenceHasher
+from strata.llm.staging import staged
+
+WINDOWS_TOGETHER = 50_000  # rows of windows that are handed over at once
+
 
 def hashed_lines(docs: DataFrame, min_words: int) -> DataFrame:
-    """``id, start, end, one, two`` for each line of at least ``min_words`` words; offsets in characters."""
+    """``id, start, end, digest`` for each line of at least ``min_words`` words; offsets in characters."""
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, starts, ends, digests = [], [], [], []
@@ -36,37 +47,129 @@ def hashed_lines(docs: DataFrame, min_words: int) -> DataFrame:
     return docs.mapInArrow(split, "id long, start int, end int, digest binary")
 
 
+def least_places(values: np.ndarray, size: int) -> np.ndarray:
+    """Place of the first least value in each run of ``size`` values."""
+    best, reach = np.arange(len(values)), 1
+    while reach < size:
+        step = min(reach, size - reach)
+        left, right = best[:-step], best[step:]
+        best, reach = np.where(values[right] < values[left], right, left), reach + step
+    return best
+
+
+def window_anchors(docs: DataFrame, size: int) -> DataFrame:
+    """``id, first, windows, anchor``: runs of neighbouring windows of ``size`` words that share an anchor."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        half = (size + 1) // 2
+        hasher = SequenceHasher(half)
+        for batch in batches:
+            ids, firsts, counts, anchors = [], [], [], []
+            for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                words = text.as_py().lower().split()
+                if len(words) < size:
+                    continue
+                hashes = hasher([w.encode("utf-8", "replace") for w in words])
+                places = least_places(hashes, size - half + 1)
+                first = np.append(0, np.flatnonzero(np.diff(places)) + 1)
+                ids.append(np.full(len(first), key, np.int64))
+                firsts.append(first.astype(np.int32))
+                counts.append(np.diff(np.append(first, len(places))).astype(np.int32))
+                anchors.append(hashes[places[first]].view(np.int64))
+            if ids:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in (ids, firsts, counts, anchors)],
+                                                 ["id", "first", "windows", "anchor"])
+
+    return docs.mapInArrow(find, "id long, first int, windows int, anchor long")
+
+
+def hashed_windows(docs: DataFrame, size: int) -> DataFrame:
+    """``id, start, end, digest`` for the windows in ``runs`` of ``id, text, runs`` rows; offsets in characters."""
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = []
+
+        def taken() -> pa.RecordBatch:
+            types = (pa.int64(), pa.int32(), pa.int32(), pa.binary())
+            columns = [pa.array(c, t) for c, t in zip(zip(*rows), types)]
+            rows.clear()
+            return pa.RecordBatch.from_arrays(columns, ["id", "start", "end", "digest"])
+
+        for batch in batches:
+            for key, text, runs in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
+                text = text.as_py()
+                raw = " ".join(text.lower().split()).encode("utf-8", "replace")
+                gaps = np.flatnonzero(np.frombuffer(raw, np.uint8) == 32)
+                begins, ends = [0, *(gaps + 1).tolist()], [*gaps.tolist(), len(raw)]
+                places = [m.span() for m in re.finditer(r"\S+", text)]
+                for run in runs.as_py():
+                    for i in range(run["first"], run["first"] + run["windows"]):
+                        last = i + size - 1
+                        digest = hashlib.blake2b(raw[begins[i]:ends[last]], digest_size=16, person=b"window").digest()
+                        rows.append((key, places[i][0], places[last][1], digest))
+                    if len(rows) >= WINDOWS_TOGETHER:
+                        yield taken()
+        if rows:
+            yield taken()
+
+    return docs.select("id", "text", "runs").mapInArrow(split, "id long, start int, end int, digest binary")
+
+
+def repeatable_windows(docs: DataFrame, size: int) -> DataFrame:
+    """``id, start, end, digest`` for all windows of ``size`` words whose anchor occurs more than once."""
+    anchors = staged(window_anchors(docs, size))
+    several = staged(anchors.groupBy("anchor").count().where("count > 1").select("anchor"))
+    runs = anchors.join(several, "anchor", "left_semi").groupBy("id").agg(F.collect_list(F.struct("first", "windows")).alias("runs"))
+    return hashed_windows(docs.join(runs, "id"), size)
+
+
+def without_spans(text: str, spans: list[tuple[int, int]]) -> str:
+    """``text`` less ``spans`` and one white space for each: a line that is left empty goes with its break."""
+    pieces, kept, at = [], "", 0  # kept: the last character that stays
+    for start, end in spans:
+        if start > at:
+            pieces.append(text[at:start])
+            kept = text[start - 1]
+        at = end
+        if end < len(text) and (text[end] != "\n" or kept in ("", "\n")):
+            at = end + 1
+        elif kept.isspace():  # nothing follows on this line: the white space before goes instead
+            pieces[-1] = pieces[-1][:-1]
+    return "".join([*pieces, text[at:]])
+
+
 def cut_spans(rows: DataFrame) -> DataFrame:
-    """Cut ``removed`` spans of whole lines, each with one line break, from ``text``."""
+    """Cut the sorted ``removed`` spans from ``text``; those that overlap become one."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = []
+            texts, removed = [], []
             for text, spans in zip(batch.column(1), batch.column(2)):
-                text, kept, at = text.as_py(), [], 0
+                joined: list[tuple[int, int]] = []
                 for span in spans.as_py() or ():
-                    kept.append(text[at:span["start"]])
-                    at = span["end"] + 1
-                left = "".join([*kept, text[at:]]) if kept else text
-                # The last line has no break after it: the one before it goes instead.
-                texts.append(left[:-1] if kept and at > len(text) and left.endswith("\n") else left)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string()), batch.column(2)], ["id", "text", "removed"])
+                    start, end = span["start"], span["end"]
+                    if joined and start < joined[-1][1]:
+                        joined[-1] = joined[-1][0], max(end, joined[-1][1])
+                    else:
+                        joined.append((start, end))
+                texts.append(without_spans(text.as_py(), joined))
+                removed.append([{"start": start, "end": end} for start, end in joined])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string()), pa.array(removed, batch.schema.field(2).type)],
+                                             ["id", "text", "removed"])
 
     return rows.select("id", "text", "removed").mapInArrow(cut, "id long, text string, removed array<struct<start int, end int>>")
 
 
-def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = 5) -> DataFrame:
-    """``key, text, n_removed, removed`` per document: the text without repeated lines, and their original offsets.
+def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = 5, passage_words: int = 50) -> DataFrame:
+    """``key, text, n_removed, removed`` per document: the text without repeated lines and passages, and their original offsets.
 
-    Lines are compared in lower case with white space evened out. Shorter lines than ``min_words`` words always stay.
-    A repeat within a document is removed as well. A null text gives an empty one. Keys are unique whole numbers; rows
-    with a null key are left out. Other columns are ignored.
+    Words are compared in lower case with white space evened out. Lines of at least ``min_words`` words are compared as a whole,
+    passages of at least ``passage_words`` words wherever they begin and end, across lines too; what is shorter stays.
+    A repeat within a document is removed as well, unless it overlaps the first occurrence. A null text gives an empty one.
+    Keys are unique whole numbers; rows with a null key are left out. Other columns are ignored.
     """
     source = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    lines = hashed_lines(source, min_words)
-    place = F.struct("id", "start")
-    first = lines.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
-    repeats = lines.join(first.drop("last"), "digest").where(place > F.col("first"))
+    units = staged(hashed_lines(source, min_words).unionByName(repeatable_windows(source, passage_words)))
+    place = F.struct("id", "start", "end")
+    first = staged(units.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last").drop("last"))
+    repeats = units.join(first, "digest").where((F.col("id") != F.col("first.id")) | (F.col("start") >= F.col("first.end")))
     removed = repeats.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed"))
     return cut_spans(source.join(removed, "id", "left")).select(
-        F.col("id").alias(key), "text", F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"),
-        F.coalesce("removed", F.array().cast("array<struct<start:int,end:int>>")).alias("removed"))
+        F.col("id").alias(key), "text", F.size("removed").alias("n_removed"), "removed")

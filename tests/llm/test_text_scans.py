@@ -84,3 +84,40 @@ def test_repeated_lines_keep_their_first_occurrence(spark):
     assert [found[i]["text"] for i in range(7)] == [texts[0], "", "new words\nshort", "end", "", "", "x"]
     assert [tuple(s) for s in found[3]["removed"]] == [(0, 26), (27, 53)]
     assert remove_repeated_lines(table(spark, [])).count() == 0
+
+
+def test_repeated_passages_inside_different_lines(spark):
+    rng = random.Random(4)
+    texts = []
+    shared = [[f"w{rng.randrange(900)}" for _ in range(n)] for n in (50, 49, 80, 130)]
+    for i in range(40):
+        words = []
+        for _ in range(3):
+            passage = rng.choice(shared)
+            at = rng.randrange(0, 30)
+            words += [f"own{i}x{rng.randrange(10**6)}" for _ in range(rng.randrange(0, 9))] + passage[at if len(passage) > 80 else 0:]
+        texts.append("".join(w.upper() + rng.choice([" ", " ", " ", "  ", "\n"]) if rng.random() < 0.2 else w + " " for w in words).strip())
+    texts += ["la " * 99, "la " * 49, "so " * 120, None]
+
+    seen, cut = {}, {}
+    for i, text in enumerate(texts):  # every window of every text, in order
+        words = (text or "").lower().split()
+        cut[i] = set()
+        for j in range(len(words) - 49):
+            first = seen.setdefault(tuple(words[j:j + 50]), (i, j))
+            if first[0] != i or j >= first[1] + 50:
+                cut[i].update(range(j, j + 50))
+    found = {r["doc_id"]: r for r in remove_repeated_lines(table(spark, texts), min_words=1000).collect()}
+    for i, text in enumerate(texts):
+        spans = [m.span() for m in re.finditer(r"\S+", text or "")]
+        removed = {j for j, (a, b) in enumerate(spans) if any(s["start"] <= a and b <= s["end"] for s in found[i]["removed"])}
+        assert removed == cut[i]
+        assert found[i]["text"].split() == [w for j, w in enumerate((text or "").split()) if j not in cut[i]]
+    assert sum(map(len, cut.values())) > 2000
+
+
+def test_white_space_around_removed_passages(spark):
+    one, two = (" ".join(f"{c}{i}" for i in range(50)) for c in "ab")
+    texts = [f"{one}\n{two}", f"start {one} end", f"begin {one}\nnext", f"top\n{two} {one}\nlast", f"from {one} {two}", f"x\n{one} stop"]
+    found = {r["doc_id"]: r["text"] for r in remove_repeated_lines(table(spark, texts)).collect()}
+    assert [found[i] for i in range(6)] == [texts[0], "start end", "begin\nnext", "top\nlast", "from", "x\nstop"]
