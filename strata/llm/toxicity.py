@@ -3,7 +3,7 @@
 As in Kneser-Ney's lower orders, a word counts by the contexts it occurs in, not by how often: here a context
 is a document, so that a word repeated in one text weighs no more than once. Each model takes an absolute discount from
 its own counts and gives the mass to backoff counts that both share, gathered from all documents. A word
-that a model hardly knows therefore speaks for neither.
+that a model hardly knows therefore speaks for neither, and one that no labelled document has needs no place in them.
 
 The score of a text is the largest difference of both log-likelihoods over any few words in a row, per word, so
 that a long text can't dilute an insult. Documents that trained neither model turn it into a probability.
@@ -21,35 +21,43 @@ from pyspark.sql import functions as F
 from strata.llm.hashing import LETTERS_ONLY, SequenceHasher
 from strata.llm.labels import fit_logistic, fold, training_labels
 
-BUCKET_BITS = 18
+COUNTED_TOGETHER = 1_000_000  # words of texts that are summed up before they are handed over
 DISCOUNT, SHARED_WEIGHT, FLOOR_CONTEXTS = 0.75, 3.0, 10.0
 PASSAGE_WORDS = 3
 CALIBRATION_DOCUMENTS = 20_000
 
 
-def word_buckets(hasher: SequenceHasher, text: str) -> np.ndarray:
-    words = text.encode("utf-8", "replace").translate(LETTERS_ONLY).split()
-    return (hasher(words) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+def word_hashes(hasher: SequenceHasher, text: str) -> np.ndarray:
+    return hasher(text.encode("utf-8", "replace").translate(LETTERS_ONLY).split()).view(np.int64)
 
 
 def context_counts(docs: DataFrame) -> DataFrame:
-    """``word, ordinary, toxic, shared``: documents that each hashed word occurs in, by label and over all."""
+    """``word, ordinary, toxic, shared``: documents that each hashed word occurs in, by label and over all.
+
+    Words without a labelled document are summed up in one row, whose ``word`` is null.
+    """
+    def summed(found: list[np.ndarray], labels: list[int | None]) -> pa.RecordBatch:
+        words, place = np.unique(np.concatenate(found), return_inverse=True)
+        kinds = np.repeat([-1 if label is None else int(label > 0) for label in labels], [len(f) for f in found])
+        counts = [np.bincount(place[chosen], minlength=len(words)) for chosen in (kinds == 0, kinds == 1, slice(None))]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in (words, *counts)], ["word", "ordinary", "toxic", "shared"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, counts = SequenceHasher(), np.zeros((3, 1 << BUCKET_BITS), np.int64)
+        hasher, found, labels, size = SequenceHasher(), [], [], 0
         for batch in batches:
             for text, label in zip(batch.column(0), batch.column(1).to_pylist()):
-                words = np.unique(word_buckets(hasher, text.as_py()))
-                counts[2, words] += 1
-                if label is not None:
-                    counts[int(label > 0), words] += 1
-        seen = np.flatnonzero(counts[2])
-        for start in range(0, len(seen), 50_000):
-            part = seen[start:start + 50_000]
-            yield pa.RecordBatch.from_arrays([pa.array(part), *(pa.array(c[part]) for c in counts)],
-                                             ["word", "ordinary", "toxic", "shared"])
+                found.append(np.unique(word_hashes(hasher, text.as_py())))
+                labels.append(label)
+                size += len(found[-1])
+                if size >= COUNTED_TOGETHER:
+                    yield summed(found, labels)
+                    found, labels, size = [], [], 0
+        if found:
+            yield summed(found, labels)
 
-    return docs.mapInArrow(count, "word long, ordinary long, toxic long, shared long").groupBy("word").agg(
-        *(F.sum(c).alias(c) for c in ("ordinary", "toxic", "shared")))
+    sums = [F.sum(c).alias(c) for c in ("ordinary", "toxic", "shared")]
+    words = docs.mapInArrow(count, "word long, ordinary long, toxic long, shared long").groupBy("word").agg(*sums)
+    return words.groupBy(F.when(F.col("ordinary") + F.col("toxic") > 0, F.col("word")).alias("word")).agg(*sums)
 
 
 def log_ratios(ordinary: np.ndarray, toxic: np.ndarray, shared: np.ndarray) -> np.ndarray:
@@ -66,14 +74,22 @@ def worst_passage(ratios: np.ndarray) -> float:
     return float((sums[size:] - sums[:-size]).max() / size)
 
 
-def raw_scores(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
+def ratios_of(words: np.ndarray, known: np.ndarray, ratios: np.ndarray) -> np.ndarray:
+    """The ratio of each word by the sorted ``known`` ones; others speak for neither model."""
+    if not len(known):
+        return np.zeros(len(words))
+    place = np.minimum(np.searchsorted(known, words), len(known) - 1)
+    return np.where(known[place] == words, ratios[place], 0.0)
+
+
+def raw_scores(docs: DataFrame, known: np.ndarray, ratios: np.ndarray) -> DataFrame:
     """``id, raw``, and ``label`` where ``docs`` has one."""
-    table = docs.sparkSession.sparkContext.broadcast(ratios)
+    table = docs.sparkSession.sparkContext.broadcast((known, ratios))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = SequenceHasher()
         for batch in batches:
-            raw = [worst_passage(table.value[word_buckets(hasher, t.as_py())]) for t in batch.column(1)]
+            raw = [worst_passage(ratios_of(word_hashes(hasher, t.as_py()), *table.value)) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(raw, pa.float64())], ["id", "label", "raw"])
 
     kind = docs.schema["id"].dataType.simpleString()
@@ -91,13 +107,14 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
     known = training_labels(labels, key, label)
     # Folds 2 to 4 train the models, fold 1 the step from their difference to a probability.
     trained = source.join(known.where("fold > 1").select("id", "label"), "id", "left").select("text", "label")
-    counts, table = np.zeros((3, 1 << BUCKET_BITS)), context_counts(trained).toPandas()
-    counts[:, table["word"]] = table[["ordinary", "toxic", "shared"]].to_numpy().T
-    ratios = log_ratios(*counts)
+    table = context_counts(trained).toArrow().sort_by("word")  # a null comes last
+    ratios = log_ratios(*(table[c].to_numpy().astype(float) for c in ("ordinary", "toxic", "shared")))
+    words = table["word"].drop_null().to_numpy()
+    model = words, ratios[:len(words)]
     held = F.broadcast(known.where("fold = 1").select("id", "label").orderBy(F.xxhash64("id"), "id").limit(CALIBRATION_DOCUMENTS))
-    fitted = raw_scores(source.join(held, "id"), ratios).select("raw", "label").toPandas()
+    fitted = raw_scores(source.join(held, "id"), *model).select("raw", "label").toPandas()
     slope, offset = fit_logistic(fitted["raw"].to_numpy(), (fitted["label"] > 0).to_numpy().astype(float))
     score = 1 / (1 + F.exp(-(F.lit(float(slope)) * F.col("raw") + F.lit(float(offset)))))
-    return raw_scores(source.withColumn("label", F.lit(None).cast("int")), ratios).withColumn("score", score).select(
+    return raw_scores(source.withColumn("label", F.lit(None).cast("int")), *model).withColumn("score", score).select(
         F.col("id").alias(key), F.coalesce(fold(F.col("id")) == 0, F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -40,3 +40,12 @@ def test_texts_without_words_and_tables_without_labels(spark, score):
     found = score(docs, none).collect()
     assert len(found) == 4 and all(0 <= r["score"] <= 1 for r in found)
     assert score(docs.limit(0), none).count() == 0
+
+
+def test_rare_words_take_nothing_from_toxic_ones(spark, labelled):
+    docs, labels, _ = labelled
+    # These made-up words begin with the same 18 bits as an insult when hashed.
+    texts = ["ismnoing liolber setrmly", "betmling enboning asseler", "dssaser abmmily dssaser", "unseen words only", "blockhead nitwit dunce"]
+    more = spark.createDataFrame([(10_000 + i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r["doc_id"]: r["score"] for r in score_toxicity(docs.select("doc_id", "text").union(more), labels).where("doc_id >= 10000").collect()}
+    assert found[10_000] == found[10_001] == found[10_002] == found[10_003] < 0.5 < found[10_004]
