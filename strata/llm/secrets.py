@@ -2,8 +2,8 @@
 
 Three patterns find secrets wherever they are: a value assigned to a telling name, access key ids and long
 hexadecimal numbers. A wider pattern finds other long tokens of letters and digits, most of which are harmless. The corpus tells
-them apart: a token that many owners' documents share is a published example, while one that stays with a single
-owner looks live and is reported as well.
+them apart: a token that different owners' documents share is a published example, while one that stays with a single
+owner looks live and is reported as well. It still does when whole documents are copied to other owners, so equal texts count as one.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ TOKEN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z+/_=-]*+[0-9][A-Za-z0-9+/_=-]*+"
 # (kind, pattern, shortest match); a kind's place in this list breaks ties between spans.
 KINDS = (("assign", ASSIGN, 0), ("access", "AKIA[A-Z0-9]{14,}", 18), ("hex", "[0-9a-f]{16,}", 16), ("bare", TOKEN, 20))
 SHORTEST_VALUE = 12
-MOST_OWNERS = 1  # a bare token that more owners share is an example
 MASK = "[SECRET]"
 
 
@@ -34,27 +33,29 @@ def matches(text: Column, place: int) -> Column:
 
 
 def find_spans(docs: DataFrame) -> DataFrame:
-    """``id, owner, place, start, end, digest`` for ``id, owner, text`` rows; offsets in characters."""
+    """``id, owner, content, place, start, end, digest`` for ``id, owner, text`` rows; offsets in characters."""
     none = F.array().cast("array<struct<place:int,i:int,gap:int,value:string>>")
     found = F.concat(*(F.coalesce(matches(F.col("text"), place), none) for place in range(len(KINDS))))
-    rows = docs.select("id", "owner", F.explode(found).alias("m")).select("id", "owner", "m.*")
+    rows = docs.select("id", "owner", F.xxhash64("text").alias("content"), F.explode(found).alias("m")).select("id", "owner", "content", "m.*")
     before = Window.partitionBy("id", "place").orderBy("i")
     rows = rows.withColumn("end", F.sum(F.col("gap") + F.length("value")).over(before))
     secret = F.when(F.col("place") == 0, F.regexp_extract("value", ASSIGN, 2)).otherwise(F.col("value"))
     long_enough = F.when(F.col("place") == 0, F.length(secret) >= SHORTEST_VALUE).when(
         F.col("place") == 3, (F.length("value") >= KINDS[3][2]) & F.col("value").rlike("[A-Za-z]")).otherwise(F.lit(True))
     return rows.where(long_enough).select(
-        "id", "owner", "place", (F.col("end") - F.length("value")).alias("start"), "end", F.sha2(secret, 256).alias("digest"))
+        "id", "owner", "content", "place", (F.col("end") - F.length("value")).alias("start"), "end", F.sha2(secret, 256).alias("digest"))
 
 
 def ownership(spans: DataFrame) -> DataFrame:
-    """``digest, owners, repositories``: how many of each a value occurs in. Copies are counted away step by step."""
-    return (spans.groupBy("digest", "owner", "id").count().groupBy("digest", "owner").agg(F.count("*").alias("repositories"))
-            .groupBy("digest").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories")))
+    """``digest, owned``: whether a single owner has every distinct text that a value occurs in."""
+    # A null owner has them all, for comparison. Copies are counted away step by step.
+    holders = spans.select("digest", "content", "owner").distinct().select("digest", "content", F.explode(F.array("owner", F.lit(None))).alias("owner"))
+    texts = holders.distinct().groupBy("digest", "owner").count()
+    return texts.groupBy("digest").agg((F.max(F.when(F.col("owner").isNotNull(), F.col("count"))) == F.max("count")).alias("owned"))
 
 
 def secret_spans(docs: DataFrame, key: str, text: str, owner: str) -> DataFrame:
-    """All spans to report, with ``owners`` and ``repositories`` of their values."""
+    """All spans to report, with ``owned`` for those whose value stays with one owner."""
     source = docs.where(F.col(key).isNotNull()).select(
         F.col(key).alias("id"), F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     spans = staged(find_spans(source))
@@ -64,7 +65,7 @@ def secret_spans(docs: DataFrame, key: str, text: str, owner: str) -> DataFrame:
     last = F.max(F.when(F.col("place") < 3, F.col("end"))).over(others)
     following = F.min(F.when(F.col("place") < 3, F.col("start"))).over(others.rowsBetween(1, Window.unboundedFollowing))
     known = known.withColumn("covered", F.coalesce(last > F.col("start"), F.lit(False)) | F.coalesce(following < F.col("end"), F.lit(False)))
-    return known.where((F.col("place") < 3) | (~F.col("covered") & (F.col("owners") <= MOST_OWNERS))).drop("covered")
+    return known.where((F.col("place") < 3) | (~F.col("covered") & F.col("owned"))).drop("covered")
 
 
 def joined_spans(spans: Column) -> Column:
@@ -77,13 +78,13 @@ def scan_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", owner
 
     Each document is a repository of the owner that ``owner`` names; a null owner is one of its own. Spans read
     ``kind:start:end`` in order of start and kind, in characters, joined by commas. ``base_spans`` leaves bare tokens out;
-    ``n_owned`` counts the spans whose value stays with one owner. Null and empty texts have no spans. Keys are unique; rows
+    ``n_owned`` counts the spans whose value stays with one owner, copies of whole texts aside. Null and empty texts have no spans. Keys are unique; rows
     with a null key are left out. Other columns are ignored.
     """
     span = F.struct("start", "place", "end")
     counts = [F.count(F.when(F.col("place") == i, 1)).alias(f"n_{kind}") for i, (kind, _, _) in enumerate(KINDS)]
     found = secret_spans(docs, key, text, owner).groupBy("id").agg(
-        *counts, F.count(F.when(F.col("owners") <= MOST_OWNERS, 1)).alias("n_owned"), F.sort_array(F.collect_list(span)).alias("all"))
+        *counts, F.count(F.when(F.col("owned"), 1)).alias("n_owned"), F.sort_array(F.collect_list(span)).alias("all"))
     numbers = [f"n_{kind}" for kind, _, _ in KINDS] + ["n_owned"]
     return docs.where(F.col(key).isNotNull()).select(F.col(key).alias("id")).join(found, "id", "left").select(
         F.col("id").alias(key), *(F.coalesce(n, F.lit(0)).cast("long").alias(n) for n in numbers),

@@ -48,6 +48,15 @@ def test_secrets_with_offsets_in_characters(spark):
     assert mask_secrets(docs).columns == docs.columns and scan_secrets(docs.limit(0)).count() == 0
 
 
+def test_copies_of_a_document_leave_its_credential_live(spark):
+    # The tokens are made up for the test.
+    rows = [(f"only {LIVE} here", "b"), (f"only {LIVE} here", "a"), (f"{LIVE} again", "b"), (f"{LIVE} again", "c"),
+            (f"copied {'Ex4mple' * 4} here", "a"), (f"copied {'Ex4mple' * 4} here", "b"), (f"copied {'Ex4mple' * 4} there", "c")]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, source string")
+    found = {r["doc_id"]: (r["spans"], r["n_owned"]) for r in scan_secrets(docs).collect()}
+    assert [found[i] for i in range(7)] == [("bare:5:32", 1)] * 2 + [("bare:0:27", 1)] * 2 + [("", 0)] * 3
+
+
 def test_benchmark_passages_match_all_windows(spark):
     rng = random.Random(3)
     vocabulary = ["the", "Of", "a1", "é", "x", "Yes", "no", "on"]
