@@ -6,6 +6,7 @@ their texts. The offsets of what was cut refer to the original text.
 
 Most windows occur once. To hash only those that may repeat, each is first known by its anchor, the least hash of the
 half as long word sequences in it. Equal windows have equal anchors, and neighbours mostly share theirs, so there are few to count.
+Where all neighbours that share one repeat together, they are cut as one stretch.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.hashing import SequenceHasher
+from strata.llm.hashing import MIX, SequenceHasher
 from strata.llm.staging import staged
 
 WINDOWS_TOGETHER = 50_000  # rows of windows that are handed over at once
@@ -58,32 +59,40 @@ def least_places(values: np.ndarray, size: int) -> np.ndarray:
 
 
 def window_anchors(docs: DataFrame, size: int) -> DataFrame:
-    """``id, first, windows, anchor``: runs of neighbouring windows of ``size`` words that share an anchor."""
+    """``id, first, windows, anchor, stretch``: runs of neighbouring windows of ``size`` words that share an anchor.
+
+    ``stretch`` is a hash of all words of the run: its first and its last window overlap and so hold them all.
+    """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         half = (size + 1) // 2
-        hasher = SequenceHasher(half)
+        hasher, whole = SequenceHasher(half), SequenceHasher(size)
         for batch in batches:
-            ids, firsts, counts, anchors = [], [], [], []
+            ids, firsts, counts, anchors, stretches = [], [], [], [], []
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                words = text.as_py().lower().split()
+                words = [w.encode("utf-8", "replace") for w in text.as_py().lower().split()]
                 if len(words) < size:
                     continue
-                hashes = hasher([w.encode("utf-8", "replace") for w in words])
+                hashes, windows = hasher(words), whole(words)
                 places = least_places(hashes, size - half + 1)
                 first = np.append(0, np.flatnonzero(np.diff(places)) + 1)
                 ids.append(np.full(len(first), key, np.int64))
                 firsts.append(first.astype(np.int32))
-                counts.append(np.diff(np.append(first, len(places))).astype(np.int32))
+                after = np.append(first[1:], len(places))
+                counts.append((after - first).astype(np.int32))
+                stretches.append(((windows[first] * MIX ^ windows[after - 1]) + (after - first).astype(np.uint64)).view(np.int64))
                 anchors.append(hashes[places[first]].view(np.int64))
             if ids:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in (ids, firsts, counts, anchors)],
-                                                 ["id", "first", "windows", "anchor"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in (ids, firsts, counts, anchors, stretches)],
+                                                 ["id", "first", "windows", "anchor", "stretch"])
 
-    return docs.mapInArrow(find, "id long, first int, windows int, anchor long")
+    return docs.mapInArrow(find, "id long, first int, windows int, anchor long, stretch long")
 
 
 def hashed_windows(docs: DataFrame, size: int) -> DataFrame:
-    """``id, start, end, digest`` for the windows in ``runs`` of ``id, text, runs`` rows; offsets in characters."""
+    """``id, start, end, digest`` for the windows in ``runs`` of ``id, text, runs`` rows; offsets in characters.
+
+    A run that repeats as a whole gives one row without a digest.
+    """
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
 
@@ -101,6 +110,9 @@ def hashed_windows(docs: DataFrame, size: int) -> DataFrame:
                 begins, ends = [0, *(gaps + 1).tolist()], [*gaps.tolist(), len(raw)]
                 places = [m.span() for m in re.finditer(r"\S+", text)]
                 for run in runs.as_py():
+                    if run["whole"]:
+                        rows.append((key, places[run["first"]][0], places[run["first"] + run["windows"] + size - 2][1], None))
+                        continue
                     for i in range(run["first"], run["first"] + run["windows"]):
                         last = i + size - 1
                         digest = hashlib.blake2b(raw[begins[i]:ends[last]], digest_size=16, person=b"window").digest()
@@ -114,10 +126,19 @@ def hashed_windows(docs: DataFrame, size: int) -> DataFrame:
 
 
 def repeatable_windows(docs: DataFrame, size: int) -> DataFrame:
-    """``id, start, end, digest`` for all windows of ``size`` words whose anchor occurs more than once."""
+    """``id, start, end, digest`` for windows of ``size`` words whose anchor occurs more than once.
+
+    Stretches that an earlier one equals come as a whole and without a digest: the earlier one has all of their windows.
+    """
     anchors = staged(window_anchors(docs, size))
     several = staged(anchors.groupBy("anchor").count().where("count > 1").select("anchor"))
-    runs = anchors.join(several, "anchor", "left_semi").groupBy("id").agg(F.collect_list(F.struct("first", "windows")).alias("runs"))
+    # As one value, both hashes deal out the stretches of a very common anchor too.
+    runs = anchors.join(several, "anchor", "left_semi").withColumn("stretch", F.struct("anchor", "stretch")).drop("anchor")
+    place = F.struct("id", "first")
+    origins = staged(runs.groupBy("stretch").agg(F.min(place).alias("origin"), F.count("*").alias("n")).where("n > 1").drop("n"))
+    apart = (F.col("id") != F.col("origin.id")) | (F.col("first") >= F.col("origin.first") + F.col("windows") + size - 1)
+    runs = runs.join(origins, "stretch", "left").withColumn("whole", F.coalesce(apart, F.lit(False)))
+    runs = runs.groupBy("id").agg(F.collect_list(F.struct("first", "windows", "whole")).alias("runs"))
     return hashed_windows(docs.join(runs, "id"), size)
 
 
@@ -168,8 +189,9 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
     source = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     units = staged(hashed_lines(source, min_words).unionByName(repeatable_windows(source, passage_words)))
     place = F.struct("id", "start", "end")
-    first = staged(units.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last").drop("last"))
+    first = staged(units.where("digest is not null").groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last").drop("last"))
     repeats = units.join(first, "digest").where((F.col("id") != F.col("first.id")) | (F.col("start") >= F.col("first.end")))
+    repeats = repeats.select("id", "start", "end").unionByName(units.where("digest is null").select("id", "start", "end"))
     removed = repeats.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed"))
     return cut_spans(source.join(removed, "id", "left")).select(
         F.col("id").alias(key), "text", F.size("removed").alias("n_removed"), "removed")
