@@ -172,11 +172,11 @@ def vocabulary_of(spec: str) -> Vocabulary:
     return Vocabulary(spec)
 
 
-def parts_of(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Slices of a batch whose second column holds about ``PART_CHARS`` bytes."""
+def parts_of(batch: pa.RecordBatch, most: int = PART_CHARS) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch whose second column holds about ``most`` bytes."""
     start, size = 0, 0
     for i, length in enumerate(pc.binary_length(batch.column(1)).to_pylist()):
-        if i > start and size + length > PART_CHARS:
+        if i > start and size + length > most:
             yield batch.slice(start, i - start)
             start, size = i, 0
         size += length

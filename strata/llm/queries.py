@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 
 from strata.llm.bpe import decode_tokens, encode_texts
 from strata.llm.decontaminate import find_benchmark_passages
+from strata.llm.infill import fill_in_middle, restore_texts
 from strata.llm.near_text import near_duplicates
 from strata.llm.near_vectors import near_vectors
+from strata.llm.phrases import mine_phrases
 from strata.llm.quality import score_quality
 from strata.llm.repeats import remove_repeated_lines
 from strata.llm.secrets import scan_secrets
 from strata.llm.shards import balanced_shards
 from strata.llm.toxicity import score_toxicity
 from strata.llm.urls import judge_urls
+from strata.llm.warc import new_archive_folder, read_records, write_archives
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -74,3 +77,23 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Probability that each document is of good quality."""
     return score_quality(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def infill_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as fill-in-the-middle examples, with hashes of these and of the texts restored from them."""
+    examples = restore_texts(fill_in_middle(table(spark, folder, "documents")))
+    return examples.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                           F.sha2("restored", 256).alias("restored_sha256"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """What the web archives of all pages hold for each page, read back from their files."""
+    archives = new_archive_folder(spark)
+    records = read_records(write_archives(table(spark, folder, "pages"), archives), archives)
+    return records.select(F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                          F.col("refers_to").cast("long").alias("refers_to"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return mine_phrases(table(spark, folder, "documents"))
