@@ -25,6 +25,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.workers import releasing
+
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # The same for texts of Latin-1 characters only, where the classes are short enough to list.
 LETTERS, NUMBERS = "A-Za-zªµºÀ-ÖØ-öø-ÿ", "0-9²³¹¼-¾"
@@ -232,7 +234,7 @@ def encode_texts(docs: DataFrame, tokenizer: str | None = None, key: str = "doc_
                      pa.array([x.tobytes() for x in ids], pa.binary())], ["key", "n_tokens", "token_ids"])
 
     kind = source.schema["key"].dataType.simpleString()
-    return source.mapInArrow(encode, f"key {kind}, n_tokens long, token_ids binary").withColumnRenamed("key", key)
+    return source.mapInArrow(releasing(encode), f"key {kind}, n_tokens long, token_ids binary").withColumnRenamed("key", key)
 
 
 def decode_tokens(encoded: DataFrame, tokenizer: str | None = None, key: str = "doc_id",
@@ -250,4 +252,4 @@ def decode_tokens(encoded: DataFrame, tokenizer: str | None = None, key: str = "
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], ["key", "token_ids", "text"])
 
     kind = source.schema["key"].dataType.simpleString()
-    return source.mapInArrow(decode, f"key {kind}, token_ids binary, text string").withColumnRenamed("key", key)
+    return source.mapInArrow(releasing(decode), f"key {kind}, token_ids binary, text string").withColumnRenamed("key", key)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.hashing import MIX, SequenceHasher
 from strata.llm.staging import staged
+from strata.llm.workers import releasing
 from strata.operators.graph import smallest_reachable
 from strata.operators.joins import bounded_broadcast
 
@@ -99,7 +100,7 @@ def text_signatures(docs: DataFrame, key: str, text: str, shingle_words: int) ->
                     ["id", "n_shingles", "set_sum", "set_mix", "bands", "signature"])
 
     source = docs.select(F.col(key).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    return source.mapInArrow(sign, "id long, n_shingles long, set_sum long, set_mix long, bands array<long>, signature binary")
+    return source.mapInArrow(releasing(sign), "id long, n_shingles long, set_sum long, set_mix long, bands array<long>, signature binary")
 
 
 def families(signatures: DataFrame) -> DataFrame:

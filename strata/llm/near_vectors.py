@@ -3,8 +3,8 @@
 Each half of a vector has a codebook of its own, and the two nearest codes name a cell of the product
 grid. A query visits cells from the nearest on, in the order of the sum of both halves' distances, until
 that sum exceeds the nearest one by a slack. The slack is measured: vectors at exactly the wanted cosine
-from sampled ones must lie in visited cells at the target recall; closer ones do so more often. Visited
-vectors are verified in double precision.
+from sampled ones must lie in visited cells at the target recall; closer ones do so more often, and either vector
+of a pair may find the other. Visited vectors are verified in double precision. Each length of vector has a grid of its own.
 
 A cell's members and visitors meet in blocks of bounded size, so a crowded cell spreads over tasks. Blocks
 return counts and one head for each connected vector, never pairs.
@@ -15,6 +15,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -31,6 +32,7 @@ MEMBER_BLOCK, VISITOR_BLOCK = 2_000, 4_000
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
+    vectors = vectors.astype(np.float64)
     vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
@@ -107,67 +109,83 @@ def usable(vector: str) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def placed_vectors(leaders: DataFrame, size: int, total: int, cosine: float, recall: float) -> DataFrame:
+    """``id, vector, copies, cells`` for the vectors of one length; the first cell is a vector's own, and it visits them all."""
+    sample = leaders.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_VECTORS).select("vector").toPandas()["vector"]
+    codes = int(min(MAX_CODES, max(2, np.sqrt(total / CELL_VECTORS))))
+    grid = fit_grid(unit_rows(np.stack(sample)), codes, cosine, recall) if size > 1 else Grid(np.zeros((1, 1)), np.zeros((1, 0)))
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            units = unit_rows(batch.column(1).flatten().to_numpy().reshape(-1, size))
+            cells = pa.array([visit(a, b, grid.slack) for a, b in zip(*grid.halves(units))], pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([*batch.columns, cells], ["id", "vector", "copies", "cells"])
+
+    kind = leaders.schema["vector"].dataType.simpleString()
+    return leaders.select("id", "vector", "copies").mapInArrow(place, f"id long, vector {kind}, copies long, cells array<int>")
+
+
+def compare(block: pd.DataFrame, cosine: float) -> pd.DataFrame:
+    """``id, links, head`` of the vectors that link within a block of a cell's visitors and members.
+
+    A pair in different cells counts for both vectors at once, unless the member visits the other's cell as well: then each
+    counts the other where it visits.
+    """
+    inside = block["copies"].to_numpy() < 0
+    copies, units, ids = np.abs(block["copies"].to_numpy()), unit_rows(np.stack(block["vector"])), block["id"].to_numpy()
+    near = units[~inside] @ units[inside].T >= cosine
+    links = np.zeros(len(ids), np.int64)
+    links[~inside] = near @ copies[inside]
+    homes, cells = block["home"].to_numpy()[~inside], block["cells"][inside].tolist()
+    for column in np.flatnonzero(near.any(axis=0)):
+        only_here = near[:, column] & ~np.isin(homes, cells[column])
+        links[np.flatnonzero(inside)[column]] = copies[~inside][only_here].sum()
+    rows = near.sum(axis=1) > (ids[~inside][:, None] == ids[inside]).any(axis=1)  # linked with more than itself
+    columns = near[rows].any(axis=0)
+    left, right = heads_of(near[rows][:, columns], ids[~inside][rows], ids[inside][columns])
+    heads = ids.copy()
+    heads[np.flatnonzero(~inside)[rows]], heads[np.flatnonzero(inside)[columns]] = left, right
+    return pd.DataFrame({"id": ids, "links": links, "head": heads})[(links > 0) | (heads != ids)]
+
+
 def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding", cosine: float = 0.9,
-                 recall: float = 0.9995) -> DataFrame:
+                 recall: float = 0.98) -> DataFrame:
     """``key, n_links, component_id, kept`` per vector.
 
     ``n_links`` counts the other vectors at a cosine of at least ``cosine``, ``component_id`` is the smallest
-    key that links reach, and the vector with that key is the one kept. Vectors that are null, empty, zero or hold
-    null or non-finite components link with nothing, and neither do those of another length than most.
+    key that links reach, and the vector with that key is the one kept. ``recall`` is the share of pairs at exactly that
+    cosine that one of their vectors finds; the other may find it too. Vectors that are null, empty, zero or hold
+    null or non-finite components link with nothing, and vectors of different lengths don't link with each other.
     Keys are unique whole numbers; rows with a null key are left out. Other columns are ignored.
     """
     rows = vectors.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"))
-    rows = rows.withColumn("vector", F.when(usable("vector"), F.col("vector").cast("array<double>")))
+    rows = rows.withColumn("vector", F.when(usable("vector"), F.col("vector")))
     # Equal vectors are one in the search; two hashes name them.
     rows = rows.withColumns({"one": F.when(F.col("vector").isNotNull(), F.xxhash64("vector")),
                              "two": F.xxhash64(F.lit(1), "vector")})
     same = rows.where("one is not null").groupBy("one", "two").agg(F.min("id").alias("leader"), F.count("*").alias("copies"))
     leaders = staged(rows.join(same.select(F.col("leader").alias("id"), "copies"), "id"))
-    sizes = leaders.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").head(1)
+    sizes = leaders.groupBy(F.size("vector").alias("size")).count().orderBy("size").collect()  # one row per length
     names = rows.select("id", "one", "two").join(same, ["one", "two"], "left")
     if not sizes:
         return names.select(F.col("id").alias(key), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"),
                             F.lit(True).alias("kept"))
-    size, total = sizes[0]
-    leaders = leaders.where(F.size("vector") == size)
-    sample = leaders.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_VECTORS).select("vector").toPandas()["vector"]
-    codes = int(min(MAX_CODES, max(2, np.sqrt(total / CELL_VECTORS))))
-    grid = fit_grid(unit_rows(np.stack(sample)), codes, cosine, recall) if size > 1 else Grid(np.zeros((1, 1)), np.zeros((1, 0)))
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            units = unit_rows(batch.column(1).flatten().to_numpy().reshape(-1, size))
-            first, second = grid.halves(units)
-            cells = pa.array([visit(a, b, grid.slack) for a, b in zip(first, second)], pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([*batch.columns, cells], ["id", "vector", "copies", "cells"])
-
-    placed = staged(leaders.select("id", "vector", "copies").mapInArrow(
-        place, "id long, vector array<double>, copies long, cells array<int>"))
-    members = placed.select("id", "vector", "copies", F.element_at("cells", 1).alias("cell"))
-    visitors = placed.select("id", "vector", F.explode("cells").alias("cell"))
-    blocks = members.groupBy("cell").agg(F.ceil(F.count("*") / MEMBER_BLOCK).cast("int").alias("m")).join(
-        visitors.groupBy("cell").agg(F.ceil(F.count("*") / VISITOR_BLOCK).cast("int").alias("v")), "cell")
+    placed = [placed_vectors(leaders.where(F.size("vector") == size), size, total, cosine, recall).withColumn("size", F.lit(size))
+              for size, total in sizes]
+    placed = staged(reduce(DataFrame.union, placed)).withColumn("home", F.element_at("cells", 1))
+    members = placed.withColumn("cell", F.col("home"))
+    visitors = placed.withColumn("cell", F.explode("cells"))
+    cell = ["size", "cell"]
+    blocks = members.groupBy(cell).agg(F.ceil(F.count("*") / MEMBER_BLOCK).cast("int").alias("m")).join(
+        visitors.groupBy(cell).agg(F.ceil(F.count("*") / VISITOR_BLOCK).cast("int").alias("v")), cell)
     m, v = F.pmod(F.xxhash64("id"), "m").cast("int"), F.pmod(F.xxhash64(F.lit(1), "id"), "v").cast("int")
-    members = members.join(blocks, "cell").select(
-        "id", "vector", "copies", "cell", m.alias("m"), F.explode(F.sequence(F.lit(0), F.col("v") - 1)).alias("v"))
-    visitors = visitors.join(blocks, "cell").select(
-        "id", "vector", F.lit(0).cast("long").alias("copies"), "cell", F.explode(F.sequence(F.lit(0), F.col("m") - 1)).alias("m"), v.alias("v"))
-
-    def compare(block: pd.DataFrame) -> pd.DataFrame:
-        inside = block["copies"].to_numpy() > 0
-        units, ids = unit_rows(np.stack(block["vector"])), block["id"].to_numpy()
-        near = units[~inside] @ units[inside].T >= cosine
-        links = near @ block["copies"].to_numpy()[inside]
-        rows = near.sum(axis=1) > (ids[~inside][:, None] == ids[inside]).any(axis=1)  # linked with more than itself
-        columns = near[rows].any(axis=0)
-        left, right = heads_of(near[rows][:, columns], ids[~inside][rows], ids[inside][columns])
-        heads = ids[~inside].copy()
-        heads[rows] = left
-        return pd.concat([pd.DataFrame({"id": ids[~inside], "links": links, "head": heads})[links > 0],
-                          pd.DataFrame({"id": ids[inside][columns], "links": 0, "head": right})])
-
-    found = staged(members.unionByName(visitors).groupBy("cell", "m", "v").applyInPandas(
-        compare, "id long, links long, head long"))
+    # Members have their copies with a minus sign, and visit lists to tell which pairs are found from both sides.
+    members = members.join(blocks, cell).select(
+        "id", "vector", (-F.col("copies")).alias("copies"), "home", "cells", *cell, m.alias("m"), F.explode(F.sequence(F.lit(0), F.col("v") - 1)).alias("v"))
+    visitors = visitors.join(blocks, cell).select(
+        "id", "vector", "copies", "home", F.lit(None).cast("array<int>").alias("cells"), *cell, F.explode(F.sequence(F.lit(0), F.col("m") - 1)).alias("m"), v.alias("v"))
+    found = staged(members.unionByName(visitors).groupBy(*cell, "m", "v").applyInPandas(
+        lambda block: compare(block, cosine), "id long, links long, head long"))
     links = found.groupBy(F.col("id").alias("leader")).agg(F.sum("links").alias("links"))
     classes = smallest_reachable(found.select("id", "head")).select(F.col("id").alias("leader"), "component")
     component = F.coalesce("component", "leader", "id")

@@ -1,8 +1,8 @@
 """Credentials in texts, and how widely each is copied.
 
 Three patterns find secrets wherever they are: a value assigned to a telling name, access key ids and long
-hexadecimal numbers. A wider pattern finds other long tokens of letters and digits, most of which are harmless. The corpus tells
-them apart: a token that different owners' documents share is a published example, while one that stays with a single
+hexadecimal numbers. A wider pattern finds other long tokens whose letters and digits look drawn at random, unlike those of paths, file
+names, UUIDs and joined words. Most are harmless all the same, and the corpus tells them apart: a token that different owners' documents share is a published example, while one that stays with a single
 owner looks live and is reported as well. It still does when whole documents are copied to other owners, so equal texts count as one.
 """
 
@@ -18,6 +18,9 @@ TOKEN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z+/_=-]*+[0-9][A-Za-z0-9+/_=-]*+"
 # (kind, pattern, shortest match); a kind's place in this list breaks ties between spans.
 KINDS = (("assign", ASSIGN, 0), ("access", "AKIA[A-Z0-9]{14,}", 18), ("hex", "[0-9a-f]{16,}", 16), ("bare", TOKEN, 20))
 SHORTEST_VALUE = 12
+UUID = "(?i)[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}"
+# Where the kind of character changes in a way that words, numbers and capitals at their beginning rarely do.
+CHANGE = "(?<=[a-z])[A-Z]|(?<=[A-Za-z])[0-9]|(?<=[0-9])[A-Za-z]"
 MASK = "[SECRET]"
 
 
@@ -32,6 +35,11 @@ def matches(text: Column, place: int) -> Column:
     return F.when(text.rlike(KINDS[place][1]), F.filter(rows, lambda r: r["value"].isNotNull()))
 
 
+def looks_random(token: Column) -> Column:
+    """Whether a token changes between letters, digits and capitals as often as a random one."""
+    return (4 * F.regexp_count(token, F.lit(CHANGE)) >= F.length(token)) & ~token.rlike(UUID)
+
+
 def find_spans(docs: DataFrame) -> DataFrame:
     """``id, owner, content, place, start, end, digest`` for ``id, owner, text`` rows; offsets in characters."""
     none = F.array().cast("array<struct<place:int,i:int,gap:int,value:string>>")
@@ -41,7 +49,7 @@ def find_spans(docs: DataFrame) -> DataFrame:
     rows = rows.withColumn("end", F.sum(F.col("gap") + F.length("value")).over(before))
     secret = F.when(F.col("place") == 0, F.regexp_extract("value", ASSIGN, 2)).otherwise(F.col("value"))
     long_enough = F.when(F.col("place") == 0, F.length(secret) >= SHORTEST_VALUE).when(
-        F.col("place") == 3, (F.length("value") >= KINDS[3][2]) & F.col("value").rlike("[A-Za-z]")).otherwise(F.lit(True))
+        F.col("place") == 3, (F.length("value") >= KINDS[3][2]) & looks_random(F.col("value"))).otherwise(F.lit(True))
     return rows.where(long_enough).select(
         "id", "owner", "content", "place", (F.col("end") - F.length("value")).alias("start"), "end", F.sha2(secret, 256).alias("digest"))
 
@@ -101,11 +109,12 @@ def mask_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", owner
     reached = F.coalesce(F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     first = F.row_number().over(by_start) == 1
     pieces = secret_spans(docs, key, text, owner).select("id", "start", "end", reached.alias("reached"), first.alias("first")).select(
-        F.col("id").alias("_masked_id"), "end", F.struct("start", "end", "reached", (F.col("first") | (F.col("start") > F.col("reached"))).alias("new")).alias("piece"))
-    masks = pieces.groupBy("_masked_id").agg(F.sort_array(F.collect_list("piece")).alias("_pieces"), F.max("end").alias("_end"))
-    kept = F.transform("_pieces", lambda p: F.when(p["new"], F.concat(
-        F.substring(F.col(text), p["reached"] + 1, p["start"] - p["reached"]), F.lit(MASK))).otherwise(F.lit("")))
-    masked = F.concat(F.array_join(kept, ""), F.substring(F.col(text), F.col("_end") + 1, F.length(text)))
-    names = docs.columns
-    return docs.join(masks, F.col(key) == F.col("_masked_id"), "left").select(
-        *(F.when(F.col("_end").isNull(), F.col(text)).otherwise(masked).alias(text) if n == text else F.col(n) for n in names))
+        "id", "end", F.struct("start", "end", "reached", (F.col("first") | (F.col("start") > F.col("reached"))).alias("new")).alias("piece"))
+    masks = pieces.groupBy("id").agg(F.sort_array(F.collect_list("piece")).alias("pieces"), F.max("end").alias("last"))
+    # The rows travel as one column each, so that their names can't clash with those of the masks.
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col(key).alias("id"), F.col(text).alias("text"))
+    kept = F.transform("pieces", lambda p: F.when(p["new"], F.concat(
+        F.substring("text", p["reached"] + 1, p["start"] - p["reached"]), F.lit(MASK))).otherwise(F.lit("")))
+    masked = F.concat(F.array_join(kept, ""), F.substring("text", F.col("last") + 1, F.length("text")))
+    return rows.join(masks, "id", "left").select(*(
+        F.when(F.col("last").isNull(), F.col("text")).otherwise(masked).alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns))

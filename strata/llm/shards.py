@@ -38,9 +38,12 @@ def moves_allowed(wishes: DataFrame, room: DataFrame) -> DataFrame:
         "shard", "target", (F.col("swap") + extra).alias("allowed"))
 
 
-def propagate(linked: DataFrame, quotas: DataFrame, total: int, max_rounds: int) -> DataFrame:
-    """Move ``id, one, two, shard`` rows towards the shards of their groups until no move is allowed."""
-    for _ in range(max_rounds):
+def propagate(linked: DataFrame, quotas: DataFrame, total: int) -> DataFrame:
+    """Move ``id, one, two, shard`` rows towards the shards of their groups until no move is allowed.
+
+    Moves go from fewer documents of a group to more, so that they come to an end.
+    """
+    while True:
         taken = linked.groupBy("shard").agg(F.count("*").alias("taken"))
         room = quotas.join(taken, "shard", "left").select("shard", (F.col("quota") - F.coalesce("taken", F.lit(0))).alias("room"))
         votes = linked.groupBy("one", "two", "shard").agg(F.count("*").alias("votes"))
@@ -53,20 +56,18 @@ def propagate(linked: DataFrame, quotas: DataFrame, total: int, max_rounds: int)
         wishes = wanted.groupBy("shard", "target").agg(F.sum("votes").alias("wish"))
         allowed = staged(moves_allowed(wishes, room).where("allowed > 0"))
         if allowed.isEmpty():
-            break
+            return linked
         asking = linked.join(wanted.drop("votes"), ["one", "two", "shard"]).join(F.broadcast(allowed), ["shard", "target"])
         moved = numbered(asking, ["shard", "target"], total, "turn").where("turn < allowed").select("id", "target")
         linked = staged(linked.join(moved, "id", "left").select(
             "id", "one", "two", F.coalesce("target", "shard").alias("shard")))
-    return linked
 
 
-def balanced_shards(docs: DataFrame, shards: int = 24, key: str = "doc_id", text: str = "text", max_rounds: int = 12) -> DataFrame:
+def balanced_shards(docs: DataFrame, shards: int = 24, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key, size, text_crc32, law, shard, slot`` per document.
 
     ``size`` is the text's UTF-8 bytes and 8 more, ``slot`` numbers a shard's documents from 0. The law is
-    ``rows``: row counts differ by one at most. More rounds keep more copies together; balance never
-    depends on them. A null text counts as empty. Keys are unique; rows with a null key are left out. Other
+    ``rows``: row counts differ by one at most. A null text counts as empty. Keys are unique; rows with a null key are left out. Other
     columns are ignored.
     """
     content = F.coalesce(F.col(text), F.lit(""))
@@ -80,7 +81,7 @@ def balanced_shards(docs: DataFrame, shards: int = 24, key: str = "doc_id", text
         F.lit(total // shards) + (F.col("id") < total % shards).cast("long")).alias("quota"))
     linked = numbered(rows.select("id", "one", "two").join(groups, ["one", "two"], "left_semi"), [], total, "number")
     linked = staged(linked.select("id", "one", "two", (F.col("number") % shards).cast("int").alias("shard")))
-    linked = propagate(linked, quotas, total, max_rounds)
+    linked = propagate(linked, quotas, total)
     taken = {r["shard"]: r["count"] for r in linked.groupBy("shard").count().collect()}
     ends, end = [], 0
     for shard in range(shards):

@@ -2,7 +2,8 @@
 
 As in Kneser-Ney's lower orders, a word counts by the contexts it occurs in, not by how often: here a context
 is a document, so that a word repeated in one text weighs no more than once. Each model takes an absolute discount from
-its own counts and gives the mass to backoff counts that both share, gathered from all documents. A word
+its own counts and gives exactly that mass to backoff counts that both share, gathered from all documents, so that its
+probabilities sum to 1. Both give the same share of their mass, the one with more documents by a greater discount. A word
 that a model hardly knows therefore speaks for neither, and one that no labelled document has needs no place in them.
 
 The score of a text is the largest difference of both log-likelihoods over any few words in a row, per word, so
@@ -20,9 +21,10 @@ from pyspark.sql import functions as F
 
 from strata.llm.hashing import LETTERS_ONLY, SequenceHasher
 from strata.llm.labels import fit_logistic, fold, training_labels
+from strata.llm.workers import releasing
 
-COUNTED_TOGETHER = 1_000_000  # words of texts that are summed up before they are handed over
-DISCOUNT, SHARED_WEIGHT, FLOOR_CONTEXTS = 0.75, 3.0, 10.0
+COUNTED_TOGETHER = 500_000  # words of texts that are summed up before they are handed over
+DISCOUNT = 6.0  # contexts, at least; a word that fewer labelled documents have says nothing of its own
 PASSAGE_WORDS = 3
 CALIBRATION_DOCUMENTS = 20_000
 
@@ -56,15 +58,35 @@ def context_counts(docs: DataFrame) -> DataFrame:
             yield summed(found, labels)
 
     sums = [F.sum(c).alias(c) for c in ("ordinary", "toxic", "shared")]
-    words = docs.mapInArrow(count, "word long, ordinary long, toxic long, shared long").groupBy("word").agg(*sums)
+    words = docs.mapInArrow(releasing(count), "word long, ordinary long, toxic long, shared long").groupBy("word").agg(*sums)
     return words.groupBy(F.when(F.col("ordinary") + F.col("toxic") > 0, F.col("word")).alias("word")).agg(*sums)
 
 
+def freed_share(counts: np.ndarray, discount: float) -> float:
+    """The part of a model's mass that a discount takes from its own counts; all of it where there are none."""
+    return float(np.minimum(counts, discount).sum() / counts.sum()) if counts.any() else 1.0
+
+
+def discount_for(counts: np.ndarray, share: float) -> float:
+    """The discount that frees ``share`` of the mass."""
+    low, high = 0.0, float(counts.max(initial=0))
+    for _ in range(60):
+        middle = (low + high) / 2
+        low, high = (middle, high) if freed_share(counts, middle) < share else (low, middle)
+    return high
+
+
+def word_model(counts: np.ndarray, shared: np.ndarray, discount: float) -> np.ndarray:
+    """Probability of each word: its discounted count, and its part of the freed mass by the shared counts."""
+    own = np.maximum(counts - discount, 0) / max(1, counts.sum())
+    return own + freed_share(counts, discount) * shared / max(1, shared.sum())
+
+
 def log_ratios(ordinary: np.ndarray, toxic: np.ndarray, shared: np.ndarray) -> np.ndarray:
     """Per word, the toxic model's log-likelihood less the ordinary one's."""
-    backoff = SHARED_WEIGHT * shared / max(1, shared.sum()) + FLOOR_CONTEXTS / max(1, ordinary.sum() + toxic.sum())
-    own = [np.maximum(n - DISCOUNT, 0) / max(1, n.sum()) + backoff for n in (ordinary, toxic)]
-    return np.log(own[1] / own[0])
+    share = max(freed_share(counts, DISCOUNT) for counts in (ordinary, toxic))
+    one, two = (word_model(counts, shared, discount_for(counts, share)) for counts in (ordinary, toxic))
+    return np.log(two / one)
 
 
 def worst_passage(ratios: np.ndarray) -> float:
@@ -93,7 +115,7 @@ def raw_scores(docs: DataFrame, known: np.ndarray, ratios: np.ndarray) -> DataFr
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(raw, pa.float64())], ["id", "label", "raw"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.select("id", "text", "label").mapInArrow(score, f"id {kind}, label int, raw double")
+    return docs.select("id", "text", "label").mapInArrow(releasing(score), f"id {kind}, label int, raw double")
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic") -> DataFrame:

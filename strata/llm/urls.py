@@ -3,6 +3,8 @@
 The rules judge some pages of most hosts, and these verdicts are the outcomes that reputations rest on. A host
 with few of them is drawn towards its registered domain, a domain towards its suffix, and a suffix towards all pages:
 each level's beta distribution has its mean from the level above and as much weight as the levels' own spread supports.
+Above the hosts, each member of a group counts about once, however many pages it has, so that one owner's pages say
+little about other owners.
 A page without a rule is blocked when even the lower bound of its host's share of blocked pages is too high.
 """
 
@@ -13,9 +15,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.staging import staged
+
 # (verdict, host, path): a rule holds for its host and all below it, where the path starts as given.
 RULES = (("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"),
          ("allow", "com", "/fr/"), ("block", "com", "/de/"))
+# Labels under which countries register domains one level further down, such as example.co.uk.
+SECOND_LEVEL = ("ac", "co", "com", "edu", "go", "gov", "ne", "net", "or", "org")
 LEAST_WEIGHT, MOST_WEIGHT = 1.0, 200.0
 BOUND_DEVIATIONS = 1.645  # one-sided, 95 %
 
@@ -36,6 +42,13 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, st
     return fits
 
 
+def registered(host: Column) -> tuple[Column, Column]:
+    """The domain that an owner registers, and the suffix below which it lies. A host that is no more than a suffix is both."""
+    country = host.rlike(rf"(^|\.)({'|'.join(SECOND_LEVEL)})\.[a-z]{{2}}$")
+    return (F.when(country, F.substring_index(host, ".", -3)).otherwise(F.substring_index(host, ".", -2)),
+            F.when(country, F.substring_index(host, ".", -2)).otherwise(F.substring_index(host, ".", -1)))
+
+
 def shrunk(level: DataFrame, keys: list[str], above: DataFrame, above_keys: list[str]) -> DataFrame:
     """``keys, n, blocked, a, b``: the beta posterior of each group, with a prior from the level above.
 
@@ -46,23 +59,27 @@ def shrunk(level: DataFrame, keys: list[str], above: DataFrame, above_keys: list
     judged = joined.where("n > 1")
     spread = judged.agg(
         F.sum(F.pow(F.col("blocked") - F.col("n") * mean, 2)).alias("seen"), F.sum(F.col("n") * mean * (1 - mean)).alias("chance"),
-        F.sum(F.col("n") * (F.col("n") - 1) * mean * (1 - mean)).alias("most")).first()
-    alike = (spread["seen"] - spread["chance"]) / spread["most"] if spread["most"] else 0.0
-    weight = min(MOST_WEIGHT, max(LEAST_WEIGHT, 1 / alike - 1 if alike > 0 else MOST_WEIGHT))
+        F.sum(F.col("n") * (F.col("n") - 1) * mean * (1 - mean)).alias("most"), F.count("*").alias("groups")).first()
+    weight = LEAST_WEIGHT
+    if spread["groups"] > 1 and spread["most"]:  # a single group shows no spread
+        alike = (spread["seen"] - spread["chance"]) / spread["most"]
+        weight = min(MOST_WEIGHT, max(LEAST_WEIGHT, 1 / alike - 1 if alike > 0 else MOST_WEIGHT))
     return joined.select(*keys, "n", "blocked", (F.lit(weight) * mean + F.col("blocked")).alias("a"),
                          (F.lit(weight) * (1 - mean) + F.col("n") - F.col("blocked")).alias("b"))
 
 
 def host_reputations(pages: DataFrame) -> DataFrame:
     """``host, n, blocked, a, b`` from ``host, verdict`` rows, where the verdict may be null."""
-    counts = [F.sum("n").alias("n"), F.sum("blocked").alias("blocked")]
+    counts = [F.sum(F.col(c) / (F.col("n") + 1)).alias(c) for c in ("n", "blocked")]
     hosts = pages.groupBy("host").agg(F.count("verdict").alias("n"), F.count(F.when(F.col("verdict") == "block", 1)).alias("blocked"))
-    hosts = hosts.withColumn("domain", F.substring_index("host", ".", -2)).withColumn("suffix", F.substring_index("host", ".", -1))
-    suffixes = hosts.groupBy("suffix").agg(*counts)
+    domain, suffix = registered(F.col("host"))
+    hosts = staged(hosts.select("host", "n", "blocked", domain.alias("domain"), suffix.alias("suffix")))  # every level reads these counts, not the pages
+    domains = hosts.groupBy("domain", "suffix").agg(*counts)
+    suffixes = domains.groupBy("suffix").agg(*counts)
     total = suffixes.agg(*counts).select(F.lit(1).alias("all"), (F.coalesce("blocked", F.lit(0)) + 1).alias("a"), (
         F.coalesce(F.col("n") - F.col("blocked"), F.lit(0)) + 1).alias("b"))
     suffixes = shrunk(suffixes.withColumn("all", F.lit(1)), ["suffix"], total, ["all"])
-    domains = shrunk(hosts.groupBy("domain", "suffix").agg(*counts), ["domain"], suffixes, ["suffix"])
+    domains = shrunk(domains, ["domain"], suffixes, ["suffix"])
     return shrunk(hosts, ["host"], domains, ["domain"])
 
 

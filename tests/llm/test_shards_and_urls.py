@@ -25,6 +25,7 @@ def test_shards_are_even_and_keep_copies_together(spark, texts):
     counts = [len(slots[s]) for s in range(6)]
     assert max(counts) - min(counts) <= 1 and all(sorted(s) == list(range(len(s))) for s in slots.values())
     sizes = Counter(texts)
+    assert len(homes["copy"]) <= sizes["copy"] // max(1, len(texts) // 6) + 1  # a large group fills one shard after another
     pairs = [t for t in sizes if sizes[t] == 2]
     assert sum(len(homes[t]) > 1 for t in pairs) <= 0.1 * len(pairs)
 
@@ -40,3 +41,11 @@ def test_rules_come_before_reputation(spark):
     assert rows[67]["rule"] is None and rows[67]["verdict"] == "block"  # its host has only blocked pages
     assert (rows[68]["host"], rows[68]["path"]) == ("b.net", "/fr/")
     assert judge_urls(spark.createDataFrame([], "page_id long, url string")).count() == 0
+
+
+def test_one_owner_says_little_about_others_of_its_suffix(spark):
+    urls = [*(f"http://www.evil.co.uk/x{i}" for i in range(60)), "http://nice.co.uk/", "http://shop.evil.co.uk/", "http://www.evil.co.uk/other"]
+    rules = [("block", "evil.co.uk", "/x")]
+    rows = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules).where("page_id >= 60").collect()
+    verdicts = {r["host"]: (r["rule"], r["verdict"]) for r in rows}
+    assert verdicts["nice.co.uk"] == (None, "allow") and verdicts["www.evil.co.uk"] == (None, "block")

@@ -3,10 +3,11 @@
 import random
 import zlib
 
+import numpy as np
 import pytest
 
 from strata.llm.quality import score_quality
-from strata.llm.toxicity import score_toxicity
+from strata.llm.toxicity import DISCOUNT, discount_for, freed_share, log_ratios, score_toxicity, word_model
 
 
 @pytest.fixture(scope="module")
@@ -49,3 +50,18 @@ def test_rare_words_take_nothing_from_toxic_ones(spark, labelled):
     more = spark.createDataFrame([(10_000 + i, t) for i, t in enumerate(texts)], "doc_id long, text string")
     found = {r["doc_id"]: r["score"] for r in score_toxicity(docs.select("doc_id", "text").union(more), labels).where("doc_id >= 10000").collect()}
     assert found[10_000] == found[10_001] == found[10_002] == found[10_003] < 0.5 < found[10_004]
+
+
+def test_models_give_the_shared_counts_what_they_take_from_their_own():
+    ordinary, toxic = np.array([9.0, 1, 0, 40, 0]), np.array([2.0, 0, 30, 1, 0])
+    shared = np.array([20.0, 5, 40, 60, 75])
+    for counts in (ordinary, toxic):
+        for discount in (0.75, DISCOUNT):
+            model = word_model(counts, shared, discount)
+            freed = sum(min(n, discount) for n in counts) / counts.sum()
+            by_hand = [max(n - discount, 0) / counts.sum() + freed * s / 200 for n, s in zip(counts, shared)]
+            assert model == pytest.approx(by_hand) and model.sum() == pytest.approx(1)
+        assert freed_share(counts, discount_for(counts, 0.4)) == pytest.approx(0.4)
+    ratios = log_ratios(ordinary, toxic, shared)
+    assert ratios[2] > 0 > ratios[3] and ratios[[1, 4]] == pytest.approx(0)
+    assert not log_ratios(*np.zeros((2, 5)), shared).any()

@@ -57,6 +57,19 @@ def test_copies_of_a_document_leave_its_credential_live(spark):
     assert [found[i] for i in range(7)] == [("bare:5:32", 1)] * 2 + [("bare:0:27", 1)] * 2 + [("", 0)] * 3
 
 
+def test_names_and_addresses_are_no_credentials(spark):
+    # All values are made up for the test.
+    harmless = ["/blog/2024/03/my-first-post-about-tea", "123e4567-e89b-12d3-a456-426614174000", "IMG_20240312_154500_portrait", "MyPhotoOfSummer2024Final",
+                "well-known-state-of-the-art-2nd-edition", "ISBN-978-3-16-148410-0-2nd-edition", "/wp-content/uploads/2019/11/header2.jpg"]
+    random_looking = ["q7Rt2LmX9bVc4KzP1wYd", "k3j9x2m8q1z7w4v6t5r0", "Zx81-hGt5Qw_92LmNb7Vc"]
+    docs = spark.createDataFrame([(i, f"see {t} here", "a", 1, 2) for i, t in enumerate(harmless + random_looking)],
+                                 "doc_id long, text string, source string, pieces int, last int")
+    masked = {r["doc_id"]: r for r in mask_secrets(docs).collect()}
+    assert [masked[i]["text"] for i in range(len(harmless))] == [f"see {t} here" for t in harmless]
+    assert all(masked[i]["text"] == "see [SECRET] here" for i in range(len(harmless), len(masked)))
+    assert {(r["pieces"], r["last"]) for r in masked.values()} == {(1, 2)}
+
+
 def test_benchmark_passages_match_all_windows(spark):
     rng = random.Random(3)
     vocabulary = ["the", "Of", "a1", "é", "x", "Yes", "no", "on"]
