@@ -45,7 +45,8 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """``doc_id, n_tokens, token_ids, text``: packed token ids and the text that they decode to."""
-    return decode_tokens(encode_texts(docs)).select("doc_id", F.expr("length(token_ids) div 4").alias("n_tokens"), "token_ids", "text")
+    # Written in between, so that a core never runs both steps' Python processes at once.
+    return decode_tokens(staged(encode_texts(docs))).select("doc_id", F.expr("length(token_ids) div 4").alias("n_tokens"), "token_ids", "text")
 
 
 STAGES = [
