@@ -5,13 +5,14 @@ pair matrix: those are counted in dense arrays by direct address, and all others
 frequent in the whole corpus becomes a word of its own, numbered by frequency again, and its pairs with the next word are
 the phrases of three; longer ones follow alike. Spark sums up the counts of all batches.
 
-A phrase can only be frequent if those that it begins and ends with are. Tasks learn this from a bit per
-phrase hash, in an array of bounded size. Phrases that share a bit merely cost a count that is dropped in the end.
+A phrase can only be frequent if those that it begins and ends with are. So words and pairs are counted by their hashes
+first, which is cheap, and tasks learn the frequent ones from a bit per hash, in an array of bounded size. Only what
+has its bit set is counted by its text. Phrases that share a hash or bit merely cost a count that is dropped in the end.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.staging import staged
+from strata.llm.workers import releasing
 
 # Pieces of text end at these characters, words at spaces and tabs. 0xFF occurs in no UTF-8 text.
 PIECE_END = b".,;:!?\n\v\f\r"
@@ -28,8 +30,8 @@ FOLDED = bytes(10 if b in PIECE_END else b + 32 if 65 <= b <= 90 else b for b in
 BREAK = b"\xff"
 NO_WORD = -1
 STRETCH_BYTES = 4_000_000  # a longer text is read in parts
-COUNTED_TOGETHER = 3_000_000  # words counted before their sums are handed over
-MOST_WORDS = 600_000  # distinct words that end such a part early
+COUNTED_TOGETHER = 1_500_000  # words counted before their sums are handed over
+MOST_WORDS = 300_000  # distinct words that end such a part early
 TILE = 1024  # words per side of a tile
 DENSE_SHARE = 8  # a tile is dense when it has a pair for every so many of its cells
 FILTER_BITS = 2**28  # of the array of frequent phrases, at most
@@ -106,6 +108,12 @@ def phrase_hash(lang: Column, words: Column) -> Column:
         F.xxhash64(lang, w)))
 
 
+def marked(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether the bit of each hash is set."""
+    place = hashes & np.uint64(8 * len(bits) - 1)
+    return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
 class Part:
     """Words of several texts, and the phrases of growing length that begin at each."""
 
@@ -129,13 +137,12 @@ class Part:
     def extend(self, bits: np.ndarray) -> None:
         """Make frequent phrases one word longer; at all other places none begins."""
         at, phrase, word = self.follow()
-        place = joined_hash(self.phrase_hash[phrase], self.word_hash[word]) & np.uint64(8 * len(bits) - 1)
-        kept = (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+        kept = marked(bits, joined_hash(self.phrase_hash[phrase], self.word_hash[word]))
         at, keys = at[kept], phrase[kept] << 32 | word[kept]
         distinct, number = np.unique(keys, return_inverse=True)
         longer = np.full(len(self.phrase), NO_WORD, np.int64)
         longer[at] = number
-        self.phrase, order, _ = by_frequency(longer, len(distinct))
+        self.phrase, order, self.phrase_counts = by_frequency(longer, len(distinct))
         a, b = distinct[order] >> 32, distinct[order] & 0xFFFFFFFF
         self.phrase_hash = joined_hash(self.phrase_hash[a], self.word_hash[b])
         self.phrase_texts, self.phrase_langs = self.joined(a, b)
@@ -145,21 +152,34 @@ class Part:
         texts = pc.binary_join_element_wise(self.phrase_texts.take(pa.array(phrase)), self.texts.take(pa.array(word)), b" ")
         return texts, self.phrase_langs.take(pa.array(phrase))
 
+    def hashes(self) -> Iterator[pa.RecordBatch]:
+        """Counts of all words and pairs by hash."""
+        a, b, counts = count_pairs(*self.follow()[1:])
+        for hashes, n in ((self.word_hash, self.counts), (joined_hash(self.word_hash[a], self.word_hash[b]), counts)):
+            for i in range(0, len(n), ROWS_TOGETHER):
+                yield pa.RecordBatch.from_arrays([pa.array(hashes[i:i + ROWS_TOGETHER].view(np.int64)), pa.array(n[i:i + ROWS_TOGETHER], pa.int64())],
+                                                 ["hash", "n"])
+
     def longer_phrases(self) -> Iterator[pa.RecordBatch]:
         """Counts of all phrases one word longer that begin and end with a frequent one."""
         at, phrase, word = self.follow()
-        if self.length > 1:
-            ends_well = self.phrase[at + 1] >= 0
-            phrase, word = phrase[ends_well], word[ends_well]
-        a, b, counts = count_pairs(phrase, word)
+        ends_well = self.phrase[at + 1] >= 0
+        a, b, counts = count_pairs(phrase[ends_well], word[ends_well])
         for i in range(0, len(a), ROWS_TOGETHER):
             texts, langs = self.joined(a[i:i + ROWS_TOGETHER], b[i:i + ROWS_TOGETHER])
             yield rows(langs, texts, counts[i:i + ROWS_TOGETHER])
 
-    def single_words(self) -> Iterator[pa.RecordBatch]:
-        """Counts of all words, and of each language's words together in a row without phrase."""
-        for i in range(0, len(self.counts), ROWS_TOGETHER):
-            yield rows(self.langs[i:i + ROWS_TOGETHER], self.texts[i:i + ROWS_TOGETHER], self.counts[i:i + ROWS_TOGETHER])
+    def own_phrases(self) -> Iterator[pa.RecordBatch]:
+        """Counts of the phrases that begin at each word now."""
+        for i in range(0, len(self.phrase_counts), ROWS_TOGETHER):
+            yield rows(self.phrase_langs[i:i + ROWS_TOGETHER], self.phrase_texts[i:i + ROWS_TOGETHER], self.phrase_counts[i:i + ROWS_TOGETHER])
+
+    def single_words(self, bits: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """Counts of frequent words, and of each language's words together in a row without phrase."""
+        kept = np.flatnonzero(marked(bits, self.word_hash))
+        for i in range(0, len(kept), ROWS_TOGETHER):
+            chosen = kept[i:i + ROWS_TOGETHER]
+            yield rows(self.langs.take(pa.array(chosen)), self.texts.take(pa.array(chosen)), self.counts[chosen])
         sums = np.bincount(self.langs.indices.to_numpy(), self.counts, len(self.langs.dictionary)).astype(np.int64)
         yield rows(self.langs.dictionary, pa.nulls(len(sums), pa.binary()), sums)
 
@@ -168,25 +188,10 @@ def rows(langs: pa.Array, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBat
     return pa.RecordBatch.from_arrays([langs.cast(pa.string()), phrases.cast(pa.string()), pa.array(counts, pa.int64())], ["lang", "phrase", "n"])
 
 
-def phrase_counts(texts: DataFrame, frequent: Sequence[np.ndarray], at_least: int) -> DataFrame:
-    """``lang, phrase, n`` of ``lang, text`` rows: phrases two words longer than there are ``frequent`` bit arrays.
-
-    Without any, single words come too, and a row per language with null for its phrase and the number of its words.
-    """
-    shared = texts.sparkSession.sparkContext.broadcast(tuple(frequent))
-
+def counted_parts(texts: DataFrame, counts_of: Callable[[Part], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """What ``counts_of`` returns for the words of ``lang, text`` rows, some texts or part of one at a time."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, words, langs, numbers, size = [], [], [], {}, 0
-
-        def summed() -> Iterator[pa.RecordBatch]:
-            if words:
-                part = Part(found, words, langs)
-                if not shared.value:
-                    yield from part.single_words()
-                for bits in shared.value:
-                    part.extend(bits)
-                yield from part.longer_phrases()
-
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary())):
                 for stretch in stretches(text.as_py()):
@@ -194,21 +199,43 @@ def phrase_counts(texts: DataFrame, frequent: Sequence[np.ndarray], at_least: in
                         numbers[lang] = WordNumbers(words, langs, lang)
                     found.append(numbered_words(stretch, numbers[lang]))
                     size += len(found[-1])
-                    if size >= COUNTED_TOGETHER or len(words) >= MOST_WORDS:
-                        yield from summed()
+                    if words and (size >= COUNTED_TOGETHER or len(words) >= MOST_WORDS):
+                        yield from counts_of(Part(found, words, langs))
                         found, words, langs, numbers, size = [], [], [], {}, 0
-        yield from summed()
+        if words:
+            yield from counts_of(Part(found, words, langs))
+
+    return texts.mapInArrow(releasing(count), schema)
+
+
+def phrase_counts(texts: DataFrame, frequent: Sequence[np.ndarray], longest: int, at_least: int) -> DataFrame:
+    """``lang, phrase, n`` of frequent phrases of ``lang, text`` rows.
+
+    The first bit array in ``frequent`` knows words and pairs. With it alone, phrases of one to three words are counted,
+    up to ``longest``, and a row per language has null for its phrase and the number of all words. Each further array knows
+    phrases one word longer, and only those that extend the last ones are counted.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(tuple(frequent))
 
-    counts = texts.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    def counts_of(part: Part) -> Iterator[pa.RecordBatch]:
+        if len(shared.value) == 1:
+            yield from part.single_words(shared.value[0])
+        for bits in shared.value:
+            part.extend(bits)
+        if len(shared.value) == 1:
+            yield from part.own_phrases()
+        if part.length < longest:
+            yield from part.longer_phrases()
+
+    counts = counted_parts(texts, counts_of, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
     return counts.where(F.col("phrase").isNull() | (F.col("n") >= at_least))
 
 
-def frequent_bits(counts: DataFrame, length: int) -> np.ndarray:
-    """A bit array with the hashes of all phrases of ``length`` words; its size follows their number, up to FILTER_BITS."""
-    chosen = counts.select("lang", F.split("phrase", " ").alias("words")).where(F.size("words") == length)
-    size = min(FILTER_BITS, 2 ** max(16, (16 * chosen.count()).bit_length()))
-    place = phrase_hash(F.col("lang"), F.col("words")).bitwiseAND(F.lit(size - 1))
-    cells = chosen.select(place.alias("place")).groupBy(F.shiftright("place", 5).alias("cell")).agg(
+def bits_of(hashes: DataFrame) -> np.ndarray:
+    """An array with a bit for each ``hash``; its size follows their number, up to FILTER_BITS."""
+    size = min(FILTER_BITS, 2 ** max(16, (16 * hashes.count()).bit_length()))
+    places = hashes.select(F.col("hash").bitwiseAND(F.lit(size - 1)).alias("place"))
+    cells = places.groupBy(F.shiftright("place", 5).alias("cell")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(place & 31 as int))")).alias("bits")).toArrow()
     bits = np.zeros(size // 32, "<u4")
     bits[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
@@ -252,10 +279,13 @@ def mine_phrases(docs: DataFrame, lang: str = "lang", text: str = "text", longes
     language without frequent phrases has no rows.
     """
     texts = docs.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    counts, frequent = staged(phrase_counts(texts, [], at_least)), []
-    for length in range(2, longest):
-        frequent.append(frequent_bits(counts, length))
-        counts = counts.unionByName(staged(phrase_counts(texts, frequent, at_least)))
+    hashes = counted_parts(texts, Part.hashes, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+    frequent = [bits_of(staged(hashes.where(F.col("n") >= at_least)))]
+    counts = staged(phrase_counts(texts, frequent, longest, at_least))
+    for length in range(3, longest):
+        words = F.split("phrase", " ")
+        frequent.append(bits_of(counts.where(F.size(words) == length).select(phrase_hash(F.col("lang"), words).alias("hash"))))
+        counts = counts.unionByName(staged(phrase_counts(texts, frequent, longest, at_least)))
     found = weakest_cuts(counts)
     if longest > 2:
         absorbed = F.coalesce(100 * F.col("longer") >= most_absorbed * F.col("a"), F.lit(False))
