@@ -30,8 +30,8 @@ FOLDED = bytes(10 if b in PIECE_END else b + 32 if 65 <= b <= 90 else b for b in
 BREAK = b"\xff"
 NO_WORD = -1
 STRETCH_BYTES = 4_000_000  # a longer text is read in parts
-COUNTED_TOGETHER = 1_500_000  # words counted before their sums are handed over
-MOST_WORDS = 300_000  # distinct words that end such a part early
+COUNTED_TOGETHER = 800_000  # words counted before their sums are handed over
+MOST_WORDS = 200_000  # distinct words that end such a part early
 TILE = 1024  # words per side of a tile
 DENSE_SHARE = 8  # a tile is dense when it has a pair for every so many of its cells
 FILTER_BITS = 2**28  # of the array of frequent phrases, at most
