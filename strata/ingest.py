@@ -60,15 +60,21 @@ def read_ledger(spark: SparkSession, store: DropStore) -> DataFrame | None:
     return read_optional(spark, store.ledger, LEDGER_SCHEMA)
 
 
+def settled_files(ledger: DataFrame | None) -> DataFrame | None:
+    """Ledger rows of files that are never taken again; a failed one is."""
+    return None if ledger is None else ledger.where(F.col("status") != "failed")
+
+
 def ingest_batch(spark: SparkSession, files: DataFrame, lines: DataFrame, store: DropStore, batch_id: int,
                  run_ts: datetime, file_bound: int | None = None,
-                 partitions: tuple[str, ...] = ("ingest_date", "batch_id")) -> DataFrame:
+                 partitions: tuple[str, ...] = ("ingest_date", "batch_id"), failed: DataFrame | None = None) -> DataFrame:
     """Ingest the files of one batch; returns the batch's ledger rows (already written).
 
     Ledger rows of this batch or later ones are ignored, so replaying a batch
-    takes the same files again and overwrites its own partitions.
+    takes the same files again and overwrites its own partitions. ``failed`` files
+    (``file_name, drop_id, error``) could not be read; they are recorded only.
     """
-    ledger = read_ledger(spark, store)
+    ledger = settled_files(read_ledger(spark, store))
     if ledger is not None:
         ledger = ledger.where(F.col("batch_id") < batch_id)
     # The batch's file list is staged as its own table, so the ledger write at
@@ -92,8 +98,13 @@ def ingest_batch(spark: SparkSession, files: DataFrame, lines: DataFrame, store:
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(store.quarantine))
     # The ledger is written last: a batch is committed once its files are recorded.
-    (csv_drop.drop_ledger(checked, parsed, batch_id).coalesce(1)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    outcomes = csv_drop.drop_ledger(checked, parsed, batch_id)
+    if failed is not None:
+        none = F.lit(0).cast("bigint")
+        outcomes = outcomes.unionByName(failed.select(
+            "file_name", "drop_id", F.lit("failed").alias("status"), F.col("error").alias("reason"), none.alias("row_count"),
+            none.alias("quarantined"), F.lit(batch_id).cast("bigint").alias("batch_id")))
+    (outcomes.hint("rebalance").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(store.ledger))
     return read_ledger(spark, store).where(F.col("batch_id") == batch_id)
 
@@ -134,5 +145,6 @@ def ingested_rows(spark: SparkSession, store: DropStore) -> DataFrame:
     ledger = read_ledger(spark, store)
     if snap is None or ledger is None:
         return spark.createDataFrame([], csv_drop.SALES_SCHEMA)
-    committed = ledger.select("batch_id").distinct()
-    return snap.join(bounded_broadcast(committed), "batch_id", "left_semi").select(*csv_drop.SALES_NAMES)
+    # By file as well: a batch that was stopped and run again may have written a file that it could not read the second time.
+    committed = ledger.where(F.col("status") == "loaded").select("batch_id", F.col("file_name").alias("_filename"))
+    return snap.join(bounded_broadcast(committed), ["batch_id", "_filename"], "left_semi").select(*csv_drop.SALES_NAMES)
