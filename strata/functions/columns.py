@@ -6,7 +6,7 @@ code generation and never cross into Python.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # One CSV field after a separating comma: a quoted field (with "" for a quote) and what follows it, or a bare run.
@@ -119,8 +119,10 @@ def csv_values(line: str | Column) -> Column:
 def json_value(body: str | Column) -> Column:
     """The one JSON value that a text holds, as a variant; NULL for any other text.
 
-    Inside an array, text after the value is an error or one more element.
+    Inside an array, text after the value is an error or one more element. Objects may repeat a key, and the last value
+    counts; Spark refuses such objects unless the session allows them, so that this is set here.
     """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     elements = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), col(body), F.lit("]"))), "$", "array<variant>")
     return F.when(F.size(elements) == 1, F.get(elements, 0))
 

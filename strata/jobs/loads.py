@@ -10,11 +10,14 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Sequence
 from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.catch_up import BatchedTable, batch_report, catch_up
 from strata.constants import (
     INDICATOR_NOT_NULL,
     INDICATOR_RULES,
@@ -31,7 +34,7 @@ from strata.functions.columns import month_start, utc_date, utc_wall_clock
 from strata.ingest import DropStore, ingested_rows, read_ledger, run_drop_ingest
 from strata.merges import merge_indicator_runs, merge_stop_snapshots
 from strata.operators.joins import bounded_broadcast
-from strata.operators.quality import RowRule, UniqueRule, any_null, audit, outside
+from strata.operators.quality import RowRule, UniqueRule, any_null, audit, outside, profile
 from strata.plans import economy, sales, transit
 from strata.session import materialize, new_work_dir
 from strata.sources import csv_drop
@@ -44,6 +47,7 @@ from strata.tables import (
     load_all,
     month_partitions,
     publish,
+    publish_table,
     read_snapshots,
     replace_range,
     write_snapshot,
@@ -164,12 +168,39 @@ def bronze_stops_load(spark: SparkSession, source_dir: str, start: date = date(2
     table, staging = _target(spark, "bronze_stops", STOPS_BRONZE_SCHEMA, "fetch_month", folder=target)
     fetched = utc_wall_clock("fetched_at")
     lo, hi = _utc_bound(start), F.date_add(F.lit(end), 1).cast("timestamp_ntz")
-    rows = w.transit_stops.withColumn("_ingested_at", F.lit(w.run_ts).cast("timestamp"))
-    res = replace_range(spark, table, rows, (fetched >= lo) & (fetched < hi), month_start(utc_date("fetched_at")),
+    in_range = (fetched >= lo) & (fetched < hi)
+    # Only the archives of the period are unpacked.
+    rows = transit_src.stops_extract(w.tables.transit_feeds.where(in_range), w.feed_bound).withColumn(
+        "_ingested_at", F.lit(w.run_ts).cast("timestamp"))
+    res = replace_range(spark, table, rows, in_range, month_start(utc_date("fetched_at")),
                         month_partitions(start, end), [RowRule("not_null", any_null(STOP_NOT_NULL))], staging)
     return audit_frame(spark, res)
 
 
+def bronze_catch_up(spark: SparkSession, source_dir: str, moments: Sequence[date | None] = (date(2025, 1, 1), None),
+                    first: date = date(2023, 1, 1), last: date = date(2026, 12, 31), target: str | None = None) -> DataFrame:
+    """Fill the lasting bronze sales table week by week and the weather table day by day, one run per moment.
+
+    A run sees what had landed before its moment (00:00 UTC; None: everything) and tries the batches that end before it.
+    Returns the last try of each batch and the rows that its table has.
+    """
+    w = Workload(spark, source_dir)
+    root = target or new_work_dir(spark, "bronze_batches")
+    sales_table = BatchedTable(f"{root}/sales", csv_drop.SALES_SCHEMA, F.col("sale_date"), first, last, 7, tuple(_sales_rules()))
+    weather_table = BatchedTable(f"{root}/weather", WEATHER_BRONZE_SCHEMA, F.to_date("timestamp"), first, last, 1,
+                                 (RowRule("not_null", any_null(WEATHER_NOT_NULL)),))
+    for moment in moments:
+        sold, readings = w.sales_rows_with_lineage, w.weather_readings
+        if moment is not None:
+            seen = w.taken_drops.where(utc_wall_clock("dropped_at") < _utc_bound(moment)).select("drop_id")
+            sold = sold.join(bounded_broadcast(seen, w.file_bound), "drop_id", "left_semi")
+            readings = readings.where(utc_wall_clock("requested_at") < _utc_bound(moment))
+        catch_up(spark, sales_table, sold, moment)
+        catch_up(spark, weather_table, readings, moment)
+    reports = [batch_report(spark, t).select(F.lit(name).alias("dataset"), "*") for name, t in (("sales", sales_table), ("weather", weather_table))]
+    return reports[0].unionByName(reports[1])
+
+
 def indicator_ingest(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Decoded indicator rows of successful runs, written as dated snapshots and read back.
 
@@ -251,6 +282,21 @@ def raw_snapshot_publish(spark: SparkSession, source_dir: str, target: str | Non
     return out
 
 
+def raw_table_profile(spark: SparkSession, source_dir: str, schema: str = "raw", target: str | None = None) -> DataFrame:
+    """Publish the six decoded feeds as catalog tables for later sessions, and profile every column."""
+    w = Workload(spark, source_dir)
+    root = target or new_work_dir(spark, "raw_tables")
+    feeds = {
+        "csv_sales": w.sales_rows,
+        "worldbank": w.indicator_rows.select(*INDICATOR_ROW_COLUMNS),
+        "weather": w.weather_readings.select("city", "country", "timestamp", "temperature_c", "humidity_pct", "precipitation_mm", "wind_speed_kmh"),
+        "eurostat": w.stat_rows.select("dataset", "geo", "time", "value"),
+        "gtfs_stops": w.transit_stops.select("stop_id", "stop_name", "stop_lat", "stop_lon", "stop_code", "zone_id"),
+        "gtfs_routes": w.transit_routes.select("route_id", "route_short_name", "route_long_name", "route_type"),
+    }
+    return reduce(DataFrame.unionByName, [profile(publish_table(f"{schema}.{name}", df, f"{root}/{name}"), name) for name, df in feeds.items()])
+
+
 def indicator_value_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keyed indicator table after merging every successful run in order (newest run wins)."""
     w = Workload(spark, source_dir)

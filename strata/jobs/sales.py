@@ -10,6 +10,7 @@ from strata.session import materialize
 from strata.operators.quality import null_violations
 from strata.plans import forecast, sales
 from strata.plans.classify import fill_categories
+from strata.plans.repair import sales_repair as repaired_sales
 from strata.sources import csv_drop
 from strata.workload import Workload
 
@@ -105,3 +106,9 @@ def sales_price_inflation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Yearly price change per country in our own sales, beside the official inflation."""
     w = Workload(spark, source_dir)
     return sales.sales_price_inflation(w.silver_sales, w.silver_economic_indicators)
+
+
+def sales_repair(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales lines that convert once common writing errors in their fields are repaired."""
+    w = Workload(spark, source_dir)
+    return repaired_sales(csv_drop.bound_fields(w.header_check, w.tables.drop_lines, w.file_bound), w.run_ts)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.constants import SERVICE_AREA
+from strata.functions.columns import utc_date
 from strata.operators.aggregates import repeated_keys
 from strata.operators.graph import connected_components, fewest_rides
 from strata.session import materialize
@@ -26,11 +27,6 @@ def _member(w: Workload, feeds: DataFrame, member: str, columns) -> DataFrame:
     return transit_src.member_rows(feeds, member, columns, w.feed_bound)
 
 
-def archive_member_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Data records per successful archive and listed member (no writes)."""
-    return transit_src.member_counts(Workload(spark, source_dir).transit_records)
-
-
 def transit_stops_extract(spark: SparkSession, source_dir: str) -> DataFrame:
     return Workload(spark, source_dir).transit_stops.select(*STOP_COLUMNS)
 
@@ -135,3 +131,24 @@ def stop_reachability(spark: SparkSession, source_dir: str) -> DataFrame:
     timed = st.join(groups, "stop_id").select("trip_id", "stop_sequence", "grp")
     reached = fewest_rides(timed, groups, origin_grp)
     return groups.join(reached, "grp").select("stop_id", F.col("rides").cast("int"))
+
+
+def missing_transfer_links(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of stops of the current timetable within walking distance (500 m) for which it lists no transfer."""
+    w = Workload(spark, source_dir)
+    rec = _current(w)
+    stops = _member(w, rec, "stops", ["stop_id", "stop_lat", "stop_lon", "parent_station"]).withColumns(
+        {c: F.col(c).try_cast("double") for c in ("stop_lat", "stop_lon")})
+    return transit.missing_transfer_links(stops, _member(w, rec, "transfers", ["from_stop_id", "to_stop_id"]))
+
+
+def earliest_arrivals(spark: SparkSession, source_dir: str, origin: str | None = None) -> DataFrame:
+    """Earliest arrival at every stop of the current timetable on the last Monday up to its download, from one stop at 00:00."""
+    w = Workload(spark, source_dir)
+    rec = _current(w)
+    day = F.date_sub(F.next_day(utc_date("fetched_at"), "Mon"), 7)
+    services = transit.running_services(_member(w, rec, "calendar", ["service_id", "monday", "start_date", "end_date"]), day)
+    return transit.earliest_arrivals(
+        _member(w, rec, "stop_times", ["trip_id", "stop_id", "stop_sequence", "arrival_time", "departure_time"]),
+        _member(w, rec, "trips", ["trip_id", "service_id"]), services,
+        _member(w, rec, "transfers", ["from_stop_id", "to_stop_id", "min_transfer_time"]), origin)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.constants import INDEX_CITIES, INDICATOR_NAMES
-from strata.functions.columns import exact_avg, round_half_away, safe_div
+from strata.functions.columns import exact_avg, exact_sum, round_half_away, safe_div
 from strata.operators.aggregates import pivot_values
 from strata.operators.joins import dimension
 from strata.operators.windows import period_growth, scale_by_max
@@ -55,16 +55,15 @@ def gold_population_growth(econ: DataFrame) -> DataFrame:
 def population_trend_forecast(econ: DataFrame, min_years: int = 3, origin: int = 2000) -> DataFrame:
     """Least-squares line of population on year per country, projected one year past the last.
 
-    The fit needs five sums per country, taken exactly as decimals (so the
+    The fit needs five sums per country, taken exactly where decimals hold them (so the
     result does not depend on partitioning) in one partial aggregate; years are
     measured from ``origin`` to keep the closed form well conditioned.
     """
-    x = (F.col("year") - F.lit(origin)).cast("decimal(10,0)")
-    y = F.col("population").cast("decimal(28,6)")
+    x, y = (F.col("year") - F.lit(origin)).cast("double"), F.col("population").cast("double")
     pts = econ.where(F.col("population").isNotNull())
     s = pts.groupBy("country_code").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(x).cast("double").alias("sx"), F.sum(y).cast("double").alias("sy"),
-        F.sum(x * y).cast("double").alias("sxy"), F.sum(x * x).cast("double").alias("sxx"),
+        F.count(F.lit(1)).alias("n"), F.sum(x).alias("sx"), exact_sum(y, 6).alias("sy"),
+        exact_sum(x * y, 6).alias("sxy"), F.sum(x * x).alias("sxx"),
         F.max("year").alias("last_year"))
     s = s.where(F.col("n") >= min_years)
     n = F.col("n").cast("double")

@@ -8,6 +8,7 @@ the filter is applied before unpacking, so older archives are never opened.
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -17,6 +18,8 @@ from pyspark.sql.types import StringType
 from strata.constants import DEFAULT_REGION, REGION_BOXES, SERVICE_AREA
 from strata.functions.columns import exact_avg, round_half_away
 from strata.operators.aggregates import pick_per_group
+from strata.operators.nearby import nearby_pairs
+from strata.session import materialize
 
 STOP_ATTRS = ("stop_name", "stop_lat", "stop_lon", "zone_id")
 
@@ -35,10 +38,19 @@ def newest_feeds(feeds: DataFrame, n: int) -> DataFrame:
     return top.withColumn("age", F.row_number().over(w) - 1)
 
 
-def latest_stops_snapshot(stops: DataFrame) -> DataFrame:
-    """Stop rows of the single newest archive that has stop rows."""
-    newest = stops.select(F.max(F.struct("fetched_at", "feed_id")).alias("n")).select("n.feed_id").scalar()
-    return stops.where(F.col("feed_id") == newest)
+def latest_stops_snapshot(feeds: DataFrame, stops_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Stop rows of the newest archive that has any.
+
+    Archives are opened one at a time from the newest on, so that usually one is unpacked, and once.
+    """
+    age, older = F.struct("fetched_at", "feed_id"), F.lit(True)
+    while True:
+        newest = feeds.where((F.col("status") == 200) & older).agg(F.max(age).alias("n")).select("n.*").first()
+        # Without any archive, nothing is unpacked and the columns are the same.
+        stops = materialize(stops_of(feeds.where(F.col("feed_id").eqNullSafe(F.lit(newest.feed_id).cast("bigint")) & F.lit(newest.feed_id is not None))))
+        if newest.feed_id is None or not stops.isEmpty():
+            return stops
+        older = age < feeds.where(F.col("feed_id") == newest.feed_id).agg(F.max(age)).scalar()
 
 
 def in_box(lat: Column, lon: Column, box: tuple[float, float, float, float]) -> Column:
@@ -166,3 +178,55 @@ def similar_stop_names(stops: DataFrame) -> DataFrame:
 def nfkd(names: pd.Series) -> pd.Series:
     """Unicode NFKD decomposition (no built-in Spark function exists for it)."""
     return names.map(lambda s: unicodedata.normalize("NFKD", s) if isinstance(s, str) else s)
+
+
+def missing_transfer_links(stops: DataFrame, transfers: DataFrame, within: float = 500.0) -> DataFrame:
+    """Pairs of stops at most ``within`` metres apart that no transfer links and that share no parent station.
+
+    Takes the records of one archive; the first one of a stop counts.
+    """
+    first = pick_per_group(stops.where(F.col("stop_id").isNotNull()), ["stop_id"], ["record_no"], ["stop_lat", "stop_lon", "parent_station"], newest=False)
+    near = nearby_pairs(first, "stop_id", within, "stop_lat", "stop_lon")
+    pair = [F.least("from_stop_id", "to_stop_id").alias("a"), F.greatest("from_stop_id", "to_stop_id").alias("b")]
+    listed = transfers.where(F.col("from_stop_id").isNotNull() & F.col("to_stop_id").isNotNull()).select(*pair).distinct()
+    parents = first.select("stop_id", "parent_station")
+    for side in ("a", "b"):
+        near = near.join(parents.select(F.col("stop_id").alias(side), F.col("parent_station").alias(f"parent_{side}")), side)
+    apart = near.join(listed, ["a", "b"], "left_anti").where(~F.coalesce(F.col("parent_a") == F.col("parent_b"), F.lit(False)))
+    return apart.select(F.col("a").alias("stop_a"), F.col("b").alias("stop_b"), F.col("distance").alias("distance_m"))
+
+
+def running_services(calendar: DataFrame, day: Column) -> DataFrame:
+    """Services of ``calendar`` that run on ``day``, a Monday between their first and last date."""
+    first, last = (F.try_to_date(c, "yyyyMMdd") for c in ("start_date", "end_date"))
+    return calendar.where((F.trim("monday") == "1") & (first <= day) & (day <= last)).select("service_id").distinct()
+
+
+def earliest_arrivals(stop_times: DataFrame, trips: DataFrame, services: DataFrame, transfers: DataFrame, origin: str | None = None) -> DataFrame:
+    """``stop_id, arrival_s``: the earliest time each stop is reached on a day, leaving ``origin`` at its beginning.
+
+    A trip is boarded at the first of its stops that is reached in time, and left at any later one. In each round all trips
+    and transfers start from what the last round has improved; the rounds end when nothing gets earlier. Without ``origin``,
+    the smallest ``stop_id`` in ``stop_times`` is taken.
+    """
+    times = stop_times.where(F.col("stop_id").isNotNull() & F.col("trip_id").isNotNull())
+    running = trips.join(services, "service_id", "left_semi").select("trip_id").distinct()
+    calls = materialize(times.join(running, "trip_id", "left_semi").select(
+        "trip_id", "stop_id", F.col("stop_sequence").try_cast("int").alias("place"), time_seconds(F.col("arrival_time")).alias("arrives"),
+        time_seconds(F.col("departure_time")).alias("departs")))
+    seconds = F.coalesce(F.col("min_transfer_time").try_cast("int"), F.lit(0)).alias("seconds")
+    ways = [transfers.select(F.col(a).alias("stop_id"), F.col(b).alias("to"), seconds) for a, b in
+            (("from_stop_id", "to_stop_id"), ("to_stop_id", "from_stop_id"))]
+    walks = materialize(ways[0].union(ways[1]).where("stop_id is not null and to is not null").groupBy("stop_id", "to").agg(F.min("seconds").alias("seconds")))
+    start = F.lit(origin) if origin is not None else F.min("stop_id")
+    reached = materialize(times.agg(start.alias("stop_id")).where("stop_id is not null").select("stop_id", F.lit(0).alias("arrival_s"), F.lit(True).alias("new")))
+    while not reached.where("new").isEmpty():
+        fresh = reached.where("new").select("stop_id", "arrival_s")
+        boarded = calls.join(fresh, "stop_id").where("departs >= arrival_s").groupBy("trip_id").agg(F.min("place").alias("from"))
+        ridden = calls.join(boarded, "trip_id").where("place > from and arrives is not null").select("stop_id", F.col("arrives").alias("arrival_s"))
+        walked = fresh.join(walks, "stop_id").select(F.col("to").alias("stop_id"), (F.col("arrival_s") + F.col("seconds")).alias("arrival_s"))
+        found = ridden.union(walked).groupBy("stop_id").agg(F.min("arrival_s").alias("found"))
+        both = reached.drop("new").join(found, "stop_id", "full")
+        reached = materialize(both.select("stop_id", F.least("arrival_s", "found").alias("arrival_s"),
+                                          F.coalesce(F.col("found") < F.col("arrival_s"), F.col("arrival_s").isNull()).alias("new")))
+    return reached.select("stop_id", "arrival_s")

@@ -89,23 +89,21 @@ def check_headers(taken: DataFrame, drop_lines: DataFrame, file_bound: int | Non
     return out.withColumn("ok", (F.size("missing") == 0) & F.col("has_lines"))
 
 
-def parse_drop_lines(checked: DataFrame, drop_lines: DataFrame, run_ts: datetime,
-                     file_bound: int | None = None,
-                     required: Sequence[str] = REQUIRED_SALES_COLUMNS) -> DataFrame:
-    """Every data line of an accepted drop, parsed by its header.
-
-    Returns the sales columns plus ``drop_id``, ``line_no``, ``line`` and
-    ``reason`` (NULL for a loaded line, otherwise the first failed check:
-    ``field_count``, ``bad_date``, ``bad_quantity``, ``bad_price``).
-    """
+def bound_fields(checked: DataFrame, drop_lines: DataFrame, file_bound: int | None = None,
+                 required: Sequence[str] = REQUIRED_SALES_COLUMNS) -> DataFrame:
+    """Every data line of an accepted drop with its fields as text (``raw_<name>``), bound by the drop's header."""
     positions = [F.array_position("header", c).cast("int").alias(f"pos_{c}") for c in required]
     accepted = checked.where("ok").select("drop_id", "file_name", F.size("header").alias("n_fields"), *positions)
     data = drop_lines.where(F.col("line_no") > 1).select("drop_id", "line_no", "line")
     joined = data.join(bounded_broadcast(accepted, file_bound), "drop_id")
     tokens = with_computed_once(joined, "values", csv_values("line"))
-    staged = tokens.select("drop_id", "line_no", "line", "file_name",
-                           (F.size("values") != F.col("n_fields")).alias("bad_count"),
-                           *[field("values", f"pos_{c}").alias(f"raw_{c}") for c in required])
+    return tokens.select("drop_id", "line_no", "line", "file_name",
+                         (F.size("values") != F.col("n_fields")).alias("bad_count"),
+                         *[field("values", f"pos_{c}").alias(f"raw_{c}") for c in required])
+
+
+def converted_fields(bound: DataFrame, run_ts: datetime, *more: str) -> DataFrame:
+    """``bound_fields`` rows as typed sales columns, with ``reason`` and the columns in ``more``."""
     sd, qty, price = F.col("raw_sale_date"), F.col("raw_quantity"), F.col("raw_unit_price")
     quantity = qty.try_cast("int")
     bad_date = sd.isNotNull() & ~is_iso_date_text(sd)
@@ -115,7 +113,7 @@ def parse_drop_lines(checked: DataFrame, drop_lines: DataFrame, run_ts: datetime
               .when(bad_date, "bad_date")
               .when(bad_qty, "bad_quantity")
               .when(bad_price, "bad_price"))
-    return staged.select(
+    return bound.select(
         F.try_to_date(sd, "yyyy-MM-dd").alias("sale_date"),
         F.col("raw_country_code").alias("country_code"),
         F.col("raw_city").alias("city"),
@@ -127,8 +125,19 @@ def parse_drop_lines(checked: DataFrame, drop_lines: DataFrame, run_ts: datetime
         F.col("file_name").alias("_filename"),
         F.lit(run_ts).cast("timestamp").alias("_ingested_at"),
         "drop_id", "line_no", "line",
-        reason.alias("reason"),
-    )
+        reason.alias("reason"), *more)
+
+
+def parse_drop_lines(checked: DataFrame, drop_lines: DataFrame, run_ts: datetime,
+                     file_bound: int | None = None,
+                     required: Sequence[str] = REQUIRED_SALES_COLUMNS) -> DataFrame:
+    """Every data line of an accepted drop, parsed by its header.
+
+    Returns the sales columns plus ``drop_id``, ``line_no``, ``line`` and
+    ``reason`` (NULL for a loaded line, otherwise the first failed check:
+    ``field_count``, ``bad_date``, ``bad_quantity``, ``bad_price``).
+    """
+    return converted_fields(bound_fields(checked, drop_lines, file_bound, required), run_ts)
 
 
 def loaded_rows(parsed: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 import csv
 import io
 import zipfile
+import zlib
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -25,13 +26,31 @@ from strata.operators.joins import bounded_broadcast
 RECORD_SCHEMA = "feed_id bigint, member string, record_no bigint, fields array<string>"
 STOP_COLUMNS = ("feed_id", "fetched_at", "stop_id", "stop_name", "stop_lat", "stop_lon", "stop_code", "zone_id")
 ROUTE_COLUMNS = ("feed_id", "fetched_at", "route_id", "route_short_name", "route_long_name", "route_type")
+DAMAGED = -1  # record number in place of a member that can't be unpacked
+_DAMAGES = (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError, NotImplementedError, ValueError)
 _BATCH_ROWS = 20_000
 
 
+def _damage(opened: zipfile.ZipFile, name: str) -> str | None:
+    """Why a member can't be unpacked, found by unpacking it once without keeping anything."""
+    try:
+        with opened.open(name) as raw:
+            while raw.read(1 << 20):
+                pass
+    except _DAMAGES as e:
+        return f"{type(e).__name__}: {e}"[:500]
+    return None
+
+
 def _archive_records(feed_id: int, archive: bytes, members: Sequence[str]) -> Iterator[tuple]:
+    """Records of the listed members: number 0 is the header, empty for an empty member, and -1 says why a member can't be read.
+
+    Fields may have any length. Bytes that are not UTF-8 become U+FFFD.
+    """
+    csv.field_size_limit(2**31 - 1)
     try:
         opened = zipfile.ZipFile(io.BytesIO(archive))
-    except zipfile.BadZipFile:  # a damaged download has no members and leaves the others alone
+    except _DAMAGES:  # a damaged download has no members and leaves the others alone
         return
     with opened as zf:
         present = set(zf.namelist())
@@ -39,14 +58,20 @@ def _archive_records(feed_id: int, archive: bytes, members: Sequence[str]) -> It
             name = f"{member}.txt"
             if name not in present:
                 continue
+            damage = _damage(zf, name)
+            if damage:
+                yield (feed_id, member, DAMAGED, [damage])
+                continue
             with zf.open(name) as raw:
-                text = io.TextIOWrapper(raw, encoding="utf-8-sig", newline="")
+                text = io.TextIOWrapper(raw, encoding="utf-8-sig", errors="replace", newline="")
                 record_no = 0
                 for fields in csv.reader(text):
                     if not fields:
                         continue
                     yield (feed_id, member, record_no, fields)
                     record_no += 1
+                if record_no == 0:
+                    yield (feed_id, member, 0, [])
 
 
 def _unpacker(members: Sequence[str], batch_rows: int):
@@ -108,6 +133,8 @@ def member_rows(feeds: DataFrame, member: str, columns: Sequence[str], feed_boun
             for feed_id, archive in zip(pdf["feed_id"], pdf["archive"]):
                 rows, at = [], []
                 for _, _, record_no, fields in _archive_records(int(feed_id), archive, [member]):
+                    if record_no == DAMAGED:
+                        continue
                     if record_no == 0:
                         at = [fields.index(c) if c in fields else len(fields) + 2**31 for c in columns]
                         continue
@@ -144,6 +171,11 @@ def routes_extract(feeds: DataFrame, feed_bound: int | None = None) -> DataFrame
 
 
 def member_counts(records: DataFrame) -> DataFrame:
-    """Data records per archive and member (the header excluded)."""
+    """Data records per archive and member (the header excluded); 0 for a member that can't be read."""
     return (records.groupBy("feed_id", "fetched_at", "member")
             .agg(F.count_if(F.col("record_no") > 0).alias("row_count")))
+
+
+def damaged_members(records: DataFrame) -> DataFrame:
+    """``feed_id, fetched_at, member, error`` of members that could not be unpacked."""
+    return records.where(F.col("record_no") == DAMAGED).select("feed_id", "fetched_at", "member", F.col("fields")[0].alias("error"))

@@ -74,6 +74,24 @@ def publish(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
     return spark.table(name)
 
 
+def publish_table(name: str, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` and make it the catalog table ``schema.table`` for this and later sessions.
+
+    A table of that name is pointed to the new files; those it had before stay where they are.
+    """
+    spark, schema = df.sparkSession, name.partition(".")[0]
+    if not all(_NAME.match(part) for part in name.split(".")) or name.count(".") != 1:
+        raise ValueError(f"not a table name within a schema: {name!r}")
+    df.write.mode("overwrite").option("compression", "snappy").parquet(path)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+    location = path.replace("'", "\\'")
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION '{location}'")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
 @dataclass(frozen=True)
 class PartitionedTarget:
     """A partitioned Parquet table registered in the session catalog."""

@@ -117,7 +117,8 @@ class Workload:
 
     @cached_property
     def latest_stops(self) -> DataFrame:
-        return transit.latest_stops_snapshot(self.transit_stops)
+        return transit.latest_stops_snapshot(
+            self.tables.transit_feeds, lambda feeds: transit_src.stops_extract(feeds, self.feed_bound))
 
     @cached_property
     def newest_feed(self) -> DataFrame:
