@@ -78,3 +78,8 @@ def official_figures_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Population and inflation of the indicator service beside the downloaded statistics."""
     w = Workload(spark, source_dir)
     return economy.official_figures_check(w.silver_economic_indicators, latest_stat_values(w.stat_rows))
+
+
+def indicator_gap_fill(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Economic series without missing years; estimates are marked."""
+    return economy.indicator_gap_fill(Workload(spark, source_dir).silver_economic_indicators)

@@ -112,3 +112,16 @@ def sales_repair(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales lines that convert once common writing errors in their fields are repaired."""
     w = Workload(spark, source_dir)
     return repaired_sales(csv_drop.bound_fields(w.header_check, w.tables.drop_lines, w.file_bound), w.run_ts)
+
+
+def rain_sales_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each product category earns on rainy and on dry days of the same city and month."""
+    w = Workload(spark, source_dir)
+    cube = materialize(w.sales_cube)
+    return sales.rain_sales_effect(cube, sales.sales_weather_daily(cube, w.silver_weather_daily))
+
+
+def sales_line_accounting(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many landed lines end up as euro revenue, and where and why the others are lost."""
+    w = Workload(spark, source_dir)
+    return sales.sales_line_accounting(w.tables.drop_files, w.tables.drop_lines, w.header_check, w.parsed_lines, w.file_bound)

@@ -152,3 +152,21 @@ def earliest_arrivals(spark: SparkSession, source_dir: str, origin: str | None =
         _member(w, rec, "stop_times", ["trip_id", "stop_id", "stop_sequence", "arrival_time", "departure_time"]),
         _member(w, rec, "trips", ["trip_id", "service_id"]), services,
         _member(w, rec, "transfers", ["from_stop_id", "to_stop_id", "min_transfer_time"]), origin)
+
+
+def peak_vehicle_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Vehicles of each kind that the current timetable needs at once, on each day of the week up to its download."""
+    w = Workload(spark, source_dir)
+    rec = _current(w)
+    routes = _member(w, rec, "routes", ["route_id", "route_type"]).withColumn("route_type", F.col("route_type").try_cast("int"))
+    calendar = _member(w, rec, "calendar", ["service_id", "start_date", "end_date", *transit.WEEKDAYS])
+    return transit.peak_vehicle_demand(_member(w, rec, "trips", ["trip_id", "route_id", "service_id"]), routes, calendar,
+                                       _member(w, rec, "stop_times", ["trip_id", "arrival_time", "departure_time"]))
+
+
+def timetable_integrity_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """References, service and times of every successful archive, checked before use; each archive is unpacked once."""
+    w = Workload(spark, source_dir)
+    records = materialize(w.transit_records)
+    return transit.timetable_integrity_check(
+        w.tables.transit_feeds, lambda member, columns: transit_src.member_table(records, member, columns, w.feed_bound))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.constants import INDEX_CITIES, INDICATOR_NAMES
@@ -115,3 +115,22 @@ def official_figures_check(econ: DataFrame, statistics: DataFrame) -> DataFrame:
     return reported.where(F.col("indicator_value").isNotNull()).join(yearly, ["country_code", "year", "measure"], "full").select(
         "country_code", "year", "measure", "indicator_value", "statistics_value",
         (F.col("indicator_value") - F.col("statistics_value")).alias("difference"))
+
+
+def indicator_gap_fill(econ: DataFrame, measures: Sequence[str] = INDICATOR_NAMES) -> DataFrame:
+    """Every country's measures without gaps: ``country_code, measure, year, value, source``.
+
+    A series runs from its first reported year to the last year of any country. Between two reported years values lie on the straight
+    line (``interpolated``), after the last one it is repeated (``carried``).
+    """
+    long = econ.select("country_code", "year", F.inline(F.array(*(F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures))))
+    series = Window.partitionBy("country_code", "measure").orderBy("year")
+    following = F.lead(F.struct("year", "value")).over(series)
+    reported = long.where("value is not null").select("*", following["year"].alias("next_year"), following["value"].alias("next_value"))
+    last = econ.select(F.max("year")).scalar()
+    years = reported.select("*", F.explode(F.sequence("year", F.coalesce(F.col("next_year") - 1, last))).alias("at"))
+    step = (F.col("next_value") - F.col("value")) * (F.col("at") - F.col("year")) / (F.col("next_year") - F.col("year"))
+    is_reported, between = F.col("at") == F.col("year"), F.col("next_year").isNotNull()
+    return years.select("country_code", "measure", F.col("at").cast("int").alias("year"),
+                        F.when(is_reported | ~between, F.col("value")).otherwise(F.col("value") + step).alias("value"),
+                        F.when(is_reported, "reported").when(between, "interpolated").otherwise("carried").alias("source"))

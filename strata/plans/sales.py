@@ -20,7 +20,7 @@ from strata.functions.columns import exact_sum, month_start, round_half_away, sa
 from strata.operators.aggregates import pick_per_group
 from strata.operators.joins import bounded_broadcast, dimension
 from strata.operators.windows import period_growth, top_k_per_group
-from strata.sources.csv_drop import SALES_NAMES
+from strata.sources.csv_drop import SALES_NAMES, is_sales_file
 
 SILVER_SALES_COLUMNS = (
     "sale_date", "country_code", "city", "product_category", "product_name", "quantity",
@@ -233,3 +233,50 @@ def sales_price_inflation(silver: DataFrame, econ: DataFrame) -> DataFrame:
     index = matched.groupBy("country_code", "year").agg(
         F.count(F.lit(1)).alias("matched_prices"), (100 * F.exp(F.avg(F.ln("price") - F.ln("before")))).alias("price_index"))
     return index.join(econ.select("country_code", "year", "inflation_pct"), ["country_code", "year"], "left")
+
+
+def rain_sales_effect(cube: DataFrame, days: DataFrame) -> DataFrame:
+    """What each product category earns on rainy and on dry days: ``product_category, city_months, rainy_eur, dry_eur, factor``.
+
+    ``days`` has one row per city, country and sale date with its precipitation. Only city-months with both kinds of day count, each
+    as much as any other; a category without sales on a day earned 0 there.
+    """
+    month = ["city", "country_code", "month"]
+    known = days.where("total_precipitation_mm is not null").select(
+        "city", "country_code", "sale_date", F.trunc("sale_date", "month").alias("month"), (F.col("total_precipitation_mm") > 0).alias("rainy"))
+    months = known.groupBy(*month).agg(F.count_if("rainy").alias("rainy_days"), F.count_if(~F.col("rainy")).alias("dry_days")).where(
+        "rainy_days > 0 and dry_days > 0")
+    counted = known.join(months, month).select(
+        "city", "country_code", "sale_date", "rainy", F.when(F.col("rainy"), F.col("rainy_days")).otherwise(F.col("dry_days")).alias("alike"))
+    earned = cube.groupBy("city", "country_code", "sale_date", "product_category").agg(revenue_total().alias("eur"))
+    joined = earned.join(counted, ["city", "country_code", "sale_date"])
+    total = months.select(F.count(F.lit(1))).scalar()
+    part = F.col("eur") / F.col("alike")
+    sums = joined.groupBy("product_category").agg(F.coalesce(F.sum(F.when(F.col("rainy"), part)), F.lit(0.0)).alias("rainy"),
+                                                  F.coalesce(F.sum(F.when(~F.col("rainy"), part)), F.lit(0.0)).alias("dry"))
+    means = sums.select("product_category", total.alias("city_months"), (F.col("rainy") / total).alias("rainy_eur"), (F.col("dry") / total).alias("dry_eur"))
+    return means.withColumn("factor", F.try_divide("rainy_eur", "dry_eur"))
+
+
+def sales_line_accounting(drop_files: DataFrame, drop_lines: DataFrame, header_check: DataFrame, parsed: DataFrame,
+                          file_bound: int | None = None, rates: Sequence[tuple[str, float]] = EUR_RATES) -> DataFrame:
+    """What became of every landed line: ``landed_month, outcome, lines, files``.
+
+    Lines that never reach a parser are counted per file, without reading their text; the others by how parsing and the sales table
+    treat them. Every line has one outcome, so the counts add up to all lines.
+    """
+    earns = F.coalesce((F.col("quantity") > 0) & (F.col("unit_price") > 0), F.lit(False))
+    has_rate = F.coalesce(F.col("currency").isin([c for c, _ in rates]), F.lit(False))
+    fate = F.coalesce("reason", F.when(~earns, "not_positive").when(~has_rate, "no_rate").otherwise("counted"))
+    data = parsed.groupBy("drop_id", fate.alias("outcome")).agg(F.count(F.lit(1)).alias("lines"))
+    # Per file: all its lines, and those that are no data lines of an accepted file.
+    totals = drop_lines.groupBy("drop_id").agg(F.count(F.lit(1)).alias("lines"), F.count_if(F.col("line_no") < 2).alias("heads"))
+    files = drop_files.select("drop_id", "file_name", F.trunc(utc_date("dropped_at"), "month").alias("landed_month"))
+    taken = header_check.select("drop_id", "ok")
+    known = totals.join(bounded_broadcast(files, file_bound), "drop_id", "left").join(bounded_broadcast(taken, file_bound), "drop_id", "left")
+    why = (F.when(F.col("file_name").isNull(), "no_file").when(~is_sales_file(F.col("file_name")), "not_csv")
+           .when(F.col("ok").isNull(), "repeated_name").when(~F.col("ok"), "rejected_file").otherwise("header"))
+    rest = known.select("drop_id", why.alias("outcome"), F.when(F.col("ok"), F.col("heads")).otherwise(F.col("lines")).alias("lines")).where("lines > 0")
+    months = bounded_broadcast(files.select("drop_id", "landed_month"), file_bound)
+    return data.unionByName(rest).join(months, "drop_id", "left").groupBy("landed_month", "outcome").agg(
+        F.sum("lines").alias("lines"), F.count(F.lit(1)).alias("files"))

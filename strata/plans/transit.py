@@ -8,7 +8,8 @@ the filter is applied before unpacking, so older archives are never opened.
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from strata.constants import DEFAULT_REGION, REGION_BOXES, SERVICE_AREA
-from strata.functions.columns import exact_avg, round_half_away
+from strata.functions.columns import exact_avg, round_half_away, utc_date
 from strata.operators.aggregates import pick_per_group
 from strata.operators.nearby import nearby_pairs
 from strata.session import materialize
@@ -230,3 +231,83 @@ def earliest_arrivals(stop_times: DataFrame, trips: DataFrame, services: DataFra
         reached = materialize(both.select("stop_id", F.least("arrival_s", "found").alias("arrival_s"),
                                           F.coalesce(F.col("found") < F.col("arrival_s"), F.col("arrival_s").isNull()).alias("new")))
     return reached.select("stop_id", "arrival_s")
+
+
+WEEKDAYS = ("sunday", "monday", "tuesday", "wednesday", "thursday", "friday", "saturday")
+
+
+def peak_vehicle_demand(trips: DataFrame, routes: DataFrame, calendar: DataFrame, stop_times: DataFrame, days: int = 7) -> DataFrame:
+    """``route_type, date, vehicles, peak_at``: most trips under way at once on each of the last ``days`` days up to the download.
+
+    A trip is under way from its first departure to before its last arrival, which may fall on a later date than its service day.
+    Takes the records of one archive.
+    """
+    spans = stop_times.groupBy("trip_id").agg(F.min(time_seconds(F.col("departure_time"))).alias("leaves"),
+                                              F.max(time_seconds(F.col("arrival_time"))).alias("arrives")).where("leaves < arrives")
+    kinds = routes.where("route_id is not null").groupBy("route_id").agg(F.min_by("route_type", "record_no").alias("route_type"))
+    last = utc_date("fetched_at")
+    first = F.date_sub(last, days - 1)
+    listed = trips.where("trip_id is not null").select("trip_id", "route_id", "service_id", first.alias("first"), last.alias("last")).distinct()
+    timed = listed.join(kinds, "route_id", "left").join(spans, "trip_id")
+    # A trip of an earlier service day may still run on the first date.
+    late = F.floor((F.col("arrives") - 1) / 86400).cast("int")
+    served = timed.select("*", F.explode(F.sequence(F.date_sub("first", late), F.col("last"))).alias("day"))
+    begins, ends = (F.try_to_date(F.trim(c), "yyyyMMdd") for c in ("start_date", "end_date"))
+    runs = calendar.where("service_id is not null").select("service_id", begins.alias("begins"), ends.alias("ends"), F.array(*WEEKDAYS).alias("week")).distinct()
+    served = served.join(runs, "service_id").where(
+        F.col("day").between(F.col("begins"), F.col("ends")) & (F.trim(F.element_at("week", F.dayofweek("day"))) == "1")).select(
+        "trip_id", "route_type", "first", "last", "day", "leaves", "arrives").distinct()
+    # Each date that a trip touches has its own part of it, in seconds of that date.
+    touched = served.select("*", F.explode(F.sequence(F.floor(F.col("leaves") / 86400), late.cast("long"))).alias("later")).withColumn(
+        "date", F.date_add("day", F.col("later").cast("int"))).where("date between first and last")
+    offset = F.col("later") * 86400
+    changes = touched.select("route_type", "date", F.inline(F.array(
+        F.struct(F.greatest(F.col("leaves") - offset, F.lit(0)).alias("second"), F.lit(1).alias("change")),
+        F.struct(F.least(F.col("arrives") - offset, F.lit(86400)).alias("second"), F.lit(-1).alias("change")))))
+    moments = changes.groupBy("route_type", "date", "second").agg(F.sum("change").alias("change"))
+    under_way = F.sum("change").over(Window.partitionBy("route_type", "date").orderBy("second"))
+    peak = moments.withColumn("vehicles", under_way).groupBy("route_type", "date").agg(
+        F.max(F.struct("vehicles", (-F.col("second")).alias("earliest"))).alias("peak"))
+    at = F.col("date").cast("timestamp_ntz") + F.make_dt_interval(secs=-F.col("peak.earliest"))
+    return peak.select(F.col("route_type").cast("int"), "date", F.col("peak.vehicles").alias("vehicles"), at.alias("peak_at"))
+
+
+def timetable_violations(member: Callable[[str, Sequence[str]], DataFrame]) -> dict[str, DataFrame]:
+    """Per rule, a row with ``feed_id`` for each violation. ``member`` gives the named columns of a member of all archives."""
+    routes, services = member("routes", ["route_id"]), member("calendar", ["service_id"])
+    stops, transfers = member("stops", ["stop_id"]), member("transfers", ["from_stop_id", "to_stop_id"])
+    trips = member("trips", ["trip_id", "route_id", "service_id"])
+    times = member("stop_times", ["trip_id", "stop_id", "stop_sequence", "arrival_time", "departure_time"])
+
+    def unlisted(rows: DataFrame, column: str, known: DataFrame, name: str | None = None) -> DataFrame:
+        ids = known.select("feed_id", F.col(name or column).alias(column)).distinct()
+        return rows.join(ids, ["feed_id", column], "left_anti")
+
+    known = stops.where("stop_id is not null").select("feed_id", "stop_id").distinct()
+    ends = [known.select("feed_id", F.col("stop_id").alias(c), F.lit(True).alias(f"has_{c}")) for c in ("from_stop_id", "to_stop_id")]
+    linked = transfers.join(ends[0], ["feed_id", "from_stop_id"], "left").join(ends[1], ["feed_id", "to_stop_id"], "left")
+    place = F.col("stop_sequence").try_cast("int")
+    visits = times.where("trip_id is not null").groupBy("feed_id", "trip_id").agg(F.count_distinct(place).alias("places"))
+    named = trips.where("trip_id is not null").select("feed_id", "trip_id").distinct()
+    timed = times.select("feed_id", "trip_id", place.alias("place"), time_seconds(F.col("arrival_time")).alias("arrives"), time_seconds(F.col("departure_time")).alias("departs"))
+    before = F.max(F.when(F.col("place").isNotNull(), F.col("departs"))).over(
+        Window.partitionBy("feed_id", "trip_id").orderBy("place").rangeBetween(Window.unboundedPreceding, -1))
+    back = F.when(F.col("trip_id").isNotNull() & F.col("place").isNotNull(), F.col("arrives") < F.col("before"))
+    return {
+        "trip_route": unlisted(trips, "route_id", routes), "trip_service": unlisted(trips, "service_id", services),
+        "stop_time_trip": unlisted(times, "trip_id", trips), "stop_time_stop": unlisted(times, "stop_id", stops),
+        "transfer_stop": linked.where("has_from_stop_id is null or has_to_stop_id is null"),
+        "unserved_stop": unlisted(known, "stop_id", times),
+        "short_trip": named.join(visits, ["feed_id", "trip_id"], "left").where("coalesce(places, 0) < 2"),
+        "time_order": timed.withColumn("before", before).where(F.coalesce(F.col("arrives") > F.col("departs"), F.lit(False)) | F.coalesce(back, F.lit(False))),
+    }
+
+
+def timetable_integrity_check(feeds: DataFrame, member: Callable[[str, Sequence[str]], DataFrame]) -> DataFrame:
+    """``feed_id, rule, violations, passed`` for each successful archive and rule."""
+    found = timetable_violations(member)
+    counts = reduce(DataFrame.unionByName, [rows.select("feed_id", F.lit(rule).alias("rule")) for rule, rows in found.items()])
+    counts = counts.groupBy("feed_id", "rule").agg(F.count(F.lit(1)).alias("violations"))
+    asked = feeds.where("status = 200").select("feed_id", F.explode(F.array(*map(F.lit, found))).alias("rule"))
+    return asked.join(counts, ["feed_id", "rule"], "left").select(
+        "feed_id", "rule", F.coalesce("violations", F.lit(0)).alias("violations"), F.col("violations").isNull().alias("passed"))
