@@ -44,7 +44,8 @@ def propagate(linked: DataFrame, quotas: DataFrame, total: int) -> DataFrame:
     Moves go from fewer documents of a group to more, so that they come to an end.
     """
     while True:
-        taken = linked.groupBy("shard").agg(F.count("*").alias("taken"))
+        # Tables of shards, or of pairs of them, are small whatever the input: one task each, without further shuffles.
+        taken = linked.groupBy("shard").agg(F.count("*").alias("taken")).coalesce(1)
         room = quotas.join(taken, "shard", "left").select("shard", (F.col("quota") - F.coalesce("taken", F.lit(0))).alias("room"))
         votes = linked.groupBy("one", "two", "shard").agg(F.count("*").alias("votes"))
         # Most votes win among shards with room; on a tie the group's own order of shards decides.
@@ -53,7 +54,7 @@ def propagate(linked: DataFrame, quotas: DataFrame, total: int) -> DataFrame:
         best = votes.join(F.broadcast(room), "shard").groupBy("one", "two").agg(F.max(open_rank)["rank"].alias("best"))
         wanted = votes.join(best, ["one", "two"]).where(rank < F.col("best")).select(
             "one", "two", "shard", F.col("best.shard").alias("target"), "votes")
-        wishes = wanted.groupBy("shard", "target").agg(F.sum("votes").alias("wish"))
+        wishes = wanted.groupBy("shard", "target").agg(F.sum("votes").alias("wish")).coalesce(1)
         allowed = staged(moves_allowed(wishes, room).where("allowed > 0"))
         if allowed.isEmpty():
             return linked
@@ -77,7 +78,7 @@ def balanced_shards(docs: DataFrame, shards: int = 24, key: str = "doc_id", text
     total = rows.count()
     groups = rows.groupBy("one", "two").count().where("count > 1").select("one", "two")
     spark = docs.sparkSession
-    quotas = spark.range(shards).select(F.col("id").cast("int").alias("shard"), (
+    quotas = spark.range(shards).coalesce(1).select(F.col("id").cast("int").alias("shard"), (
         F.lit(total // shards) + (F.col("id") < total % shards).cast("long")).alias("quota"))
     linked = numbered(rows.select("id", "one", "two").join(groups, ["one", "two"], "left_semi"), [], total, "number")
     linked = staged(linked.select("id", "one", "two", (F.col("number") % shards).cast("int").alias("shard")))
