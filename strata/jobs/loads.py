@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timezone
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,12 +30,14 @@ from strata.constants import (
     TRANSIT_MEMBERS,
     WEATHER_NOT_NULL,
 )
+from strata.corrections import CorrectedSales, correction_report, merge_arrivals
 from strata.functions.columns import month_start, utc_date, utc_wall_clock
 from strata.ingest import DropStore, ingested_rows, read_ledger, run_drop_ingest
 from strata.merges import merge_indicator_runs, merge_stop_snapshots
 from strata.operators.joins import bounded_broadcast
 from strata.operators.quality import RowRule, UniqueRule, any_null, audit, outside, profile
 from strata.plans import economy, sales, transit
+from strata.refresh import RefreshedTables, refresh
 from strata.session import materialize, new_work_dir
 from strata.sources import csv_drop
 from strata.sources import transit as transit_src
@@ -201,6 +203,14 @@ def bronze_catch_up(spark: SparkSession, source_dir: str, moments: Sequence[date
     return reports[0].unionByName(reports[1])
 
 
+def sales_correction_merge(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Merge every arrival of each sales file into the lasting sales table; what later arrivals changed, per file name."""
+    w = Workload(spark, source_dir)
+    table = CorrectedSales(target or new_work_dir(spark, "corrected_sales"))
+    merge_arrivals(spark, table, w.tables.drop_files, w.tables.drop_lines, w.run_ts, w.file_bound)
+    return correction_report(spark, table)
+
+
 def indicator_ingest(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Decoded indicator rows of successful runs, written as dated snapshots and read back.
 
@@ -345,6 +355,19 @@ def layered_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return out
 
 
+def incremental_refresh(spark: SparkSession, source_dir: str, target: str | None = None, moments: Sequence[datetime | None] = (
+        datetime(2025, 1, 1, tzinfo=timezone.utc), datetime(2026, 1, 1, tzinfo=timezone.utc), None)) -> DataFrame:
+    """Refresh lasting silver and gold tables from newly landed data, one run per moment; what each run changed in each table.
+
+    A run sees what had landed before its moment (None: everything).
+    """
+    w = Workload(spark, source_dir)
+    tables = RefreshedTables(spark, target or new_work_dir(spark, "refreshed"))
+    for moment in moments:
+        refresh(tables, w.tables, w.run_ts, moment)
+    return tables.report()
+
+
 def dq_audit_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every audit and quality rule over the four bronze inputs: violations and pass or fail."""
     w = Workload(spark, source_dir)

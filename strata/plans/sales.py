@@ -55,8 +55,8 @@ def convert_currency(rows: DataFrame, rates: Sequence[tuple[str, float]] = EUR_R
 
 
 def silver_sales(rows: DataFrame, rates: Sequence[tuple[str, float]] = EUR_RATES,
-                 default_rate: float = UNKNOWN_RATE) -> DataFrame:
-    """Positive sales lines with local and euro revenue; NULL category becomes ``Unknown``."""
+                 default_rate: float = UNKNOWN_RATE, more: Sequence[str] = ()) -> DataFrame:
+    """Positive sales lines with local and euro revenue, and the columns in ``more``; NULL category becomes ``Unknown``."""
     positive = rows.where((F.col("quantity") > 0) & (F.col("unit_price") > 0))
     rated = convert_currency(positive, rates, default_rate)
     local = F.col("quantity").cast("double") * F.col("unit_price")
@@ -66,7 +66,7 @@ def silver_sales(rows: DataFrame, rates: Sequence[tuple[str, float]] = EUR_RATES
         local.alias("revenue_local"),
         (local * F.col("rate")).alias("revenue_eur"))
     out = out.drop("product_category").withColumnRenamed("_category", "product_category")
-    return out.select(*SILVER_SALES_COLUMNS)
+    return out.select(*SILVER_SALES_COLUMNS, *more)
 
 
 def sales_cube(silver: DataFrame) -> DataFrame:
