@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -196,18 +197,20 @@ def refresh(tables: RefreshedTables, landed: LandedTables, run_ts: datetime, bef
             fresh.add(name)
             for part, rows in feed.decode(landed, claimed, size, run_ts).items():
                 tables.write("decoded", part, run, rows)
-    report, built = [], {}
-    for d in DATASETS:
-        version, row_count = versions.get(d.name, (0, 0))
-        if d.feed not in fresh:
-            report.append((run, d.name, 0, 0, 0, row_count, version))
-            continue
+    built, marks = {}, []
+    for d in (d for d in DATASETS if d.feed in fresh):
         rows = d.build(built[d.source] if d.source else lambda part: tables.decoded(part, run))
         built[d.name] = tables.write("tables", d.name, run, rows)
+        version = versions.get(d.name, (0, 0))[0]
         changes = tables.write("changes", d.name, run, changed_rows(
             tables._written("tables", d.name, version) if version else None, built[d.name], d.keys))
-        counts = changes.agg(*[F.count_if(F.col("change") == c) for c in ("inserted", "updated", "deleted")]).first()
-        report.append((run, d.name, *counts, built[d.name].count(), run))
+        marks += [changes.select(F.lit(d.name).alias("dataset"), "change"), built[d.name].select(F.lit(d.name).alias("dataset"), F.lit("kept").alias("change"))]
+    counts = {}
+    if marks:  # all tables are counted in one job
+        sizes = [F.count_if(F.col("change") == c) for c in ("inserted", "updated", "deleted", "kept")]
+        counts = {name: tuple(found) for name, *found in reduce(DataFrame.unionByName, marks).groupBy("dataset").agg(*sizes).collect()}
+    report = [(run, d.name, *counts.get(d.name, (0, 0, 0, 0)), run) if d.name in built else (run, d.name, 0, 0, 0, *reversed(versions[d.name]))
+              for d in DATASETS]
     # One row per table, written as one file, so that a run counts as a whole or not at all.
     tables.spark.createDataFrame(report, REPORT_SCHEMA).drop("run").coalesce(1).write.mode("overwrite").parquet(f"{tables.root}/runs/run={run}")
     return run
