@@ -22,6 +22,7 @@ from strata.operators.joins import bounded_broadcast
 from strata.session import materialize
 
 PIECE_BYTES = 32_000_000  # of a file that one row of work reads
+OPENING_BYTES = 1_000_000  # what opening a file costs, as bytes read
 READ_ON = 1_000_000  # bytes read at a time to finish the last line of a piece
 ROWS_TOGETHER = 100_000
 FILE_SCHEMA = "drop_id bigint, file_name string, dropped_at timestamp, size_bytes bigint, path string"
@@ -92,8 +93,9 @@ def read_pieces(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     pieces = files.select("drop_id", "path", F.explode(starts).alias("start"), "size_bytes").select(
         "drop_id", "path", "start", F.least(F.col("start") + piece_bytes, "size_bytes").alias("end"), "size_bytes")
     tasks = files.sparkSession.sparkContext.defaultParallelism
-    total = files.agg(F.sum(F.ceil(F.col("size_bytes") / piece_bytes))).first()[0] or 0
-    return pieces.repartition(int(max(tasks, total)), "drop_id", "start").mapInArrow(_read_pieces, _PIECE_SCHEMA)
+    # A task reads many small files or a piece of a large one: one task and output file for each small file would cost more than reading it.
+    total = files.agg(F.sum(F.col("size_bytes") + OPENING_BYTES)).first()[0] or 0
+    return pieces.repartition(max(tasks, -(-total // PIECE_BYTES))).mapInArrow(_read_pieces, _PIECE_SCHEMA)
 
 
 def file_outcomes(pieces: DataFrame) -> DataFrame:

@@ -86,3 +86,11 @@ def test_a_file_that_fails_in_one_piece_has_no_lines(spark, tmp_path):
     assert sorted(r.line for r in numbered_lines(read_pieces(files, 5)).collect()) == ["a", "b"]
     with pytest.raises(OSError, match="bad.csv"):
         read_landing_dir(spark, str(tmp_path))
+
+
+def test_small_files_share_tasks(spark, tmp_path):
+    for i in range(60):
+        (tmp_path / f"{i}.csv").write_text(f"{i}\n")
+    pieces = read_pieces(list_files(spark, str(tmp_path)))
+    assert pieces.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert sorted(int(r.line) for r in numbered_lines(pieces).collect()) == list(range(60))
