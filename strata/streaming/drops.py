@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from strata.ingest import SNAPSHOT_SCHEMA, DropStore, ingest_batch, ingested_rows
+from strata.operators.joins import bounded_broadcast
 from strata.plans.sales import revenue_parts, silver_sales, summed_parts
 from strata.sources import csv_drop
 from strata.tables import read_optional
@@ -64,6 +65,10 @@ def fold_daily_revenue(spark: SparkSession, store: StreamStore, batch_id: int) -
     partial = rows.groupBy("city", "country_code", "sale_date").agg(
         *revenue_parts(F.col("revenue_eur")),
         F.count(F.lit(1)).alias("lines"))
+    # Staged, since both the state and its changes need it: the batch's rows are read once.
+    staged = f"{store.root}/_staging/revenue/batch_id={batch_id}"
+    partial.write.mode("overwrite").parquet(staged)
+    partial = spark.read.schema(partial.schema).parquet(staged)
     prev = _previous_state(spark, store, batch_id)
     keys = ["city", "country_code", "sale_date"]
     combined = partial if prev is None else prev.unionByName(partial)
@@ -80,8 +85,10 @@ def fold_daily_revenue(spark: SparkSession, store: StreamStore, batch_id: int) -
 
 def arriving_lines(drop_files: DataFrame, drop_lines: DataFrame) -> DataFrame:
     """One row per line with its file's name and time; a file without lines has one row without a line."""
-    return drop_files.select("drop_id", "file_name", "dropped_at").join(
-        drop_lines.select("drop_id", "line_no", "line"), "drop_id", "left")
+    files, lines = drop_files.select("drop_id", "file_name", "dropped_at"), drop_lines.select("drop_id", "line_no", "line")
+    # Not one outer join, which can't broadcast the files and would shuffle and sort all lines.
+    empty = files.join(lines.select("drop_id").distinct(), "drop_id", "left_anti")
+    return bounded_broadcast(files).join(lines, "drop_id").unionByName(empty, allowMissingColumns=True)
 
 
 def start_drop_stream(arrivals: DataFrame, store: StreamStore, daily_revenue: bool = True) -> StreamingQuery:

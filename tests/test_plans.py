@@ -3,6 +3,7 @@
 import pytest
 
 from strata.jobs import economy, sales
+from strata.streaming.drops import arriving_lines
 from strata.workload import Workload
 
 
@@ -52,3 +53,18 @@ def test_score_scale_is_a_scalar_subquery(spark, src):
 def test_top_products_limit_each_group_before_the_shuffle(spark, src):
     p = plan(sales.top_products(spark, src))
     assert "WindowGroupLimit" in p
+
+
+def test_arriving_lines_are_joined_with_broadcast_files(spark):
+    files = spark.createDataFrame([(1, "a.csv", None), (2, "empty.csv", None), (None, "b.csv", None)],
+                                  "drop_id long, file_name string, dropped_at timestamp")
+    lines = spark.createDataFrame([(1, 1, "x"), (1, 2, "y"), (1, 2, "y"), (3, 1, "z"), (None, 1, "z")], "drop_id long, line_no int, line string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        arrived = arriving_lines(files, lines)
+        assert "BroadcastHashJoin" in plan(arrived)
+        rows = sorted(arrived.select("file_name", "line_no", "line").collect(), key=str)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert [tuple(r) for r in rows] == [("a.csv", 1, "x"), ("a.csv", 2, "y"), ("a.csv", 2, "y"), ("b.csv", None, None), ("empty.csv", None, None)]
