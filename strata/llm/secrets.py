@@ -110,7 +110,8 @@ def mask_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", owner
     first = F.row_number().over(by_start) == 1
     pieces = secret_spans(docs, key, text, owner).select("id", "start", "end", reached.alias("reached"), first.alias("first")).select(
         "id", "end", F.struct("start", "end", "reached", (F.col("first") | (F.col("start") > F.col("reached"))).alias("new")).alias("piece"))
-    masks = pieces.groupBy("id").agg(F.sort_array(F.collect_list("piece")).alias("pieces"), F.max("end").alias("last"))
+    # Few documents hold secrets. Staged, the masks' size is known, and the join broadcasts them instead of shuffling all texts.
+    masks = staged(pieces.groupBy("id").agg(F.sort_array(F.collect_list("piece")).alias("pieces"), F.max("end").alias("last")))
     # The rows travel as one column each, so that their names can't clash with those of the masks.
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col(key).alias("id"), F.col(text).alias("text"))
     kept = F.transform("pieces", lambda p: F.when(p["new"], F.concat(

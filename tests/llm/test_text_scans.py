@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from strata.llm.bpe import decode_tokens, encode_texts
@@ -48,6 +49,13 @@ def test_secrets_with_offsets_in_characters(spark):
     assert mask_secrets(docs).columns == docs.columns and scan_secrets(docs.limit(0)).count() == 0
 
 
+def test_texts_are_joined_with_finished_masks(spark):
+    """Only then does Spark know how small the masks are, and leave the texts where they lie."""
+    docs = table(spark, ["token = abcdef01234567", "plain text"]).withColumn("source", F.lit("a"))  # a made-up credential
+    plan = mask_secrets(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Window" not in plan
+
+
 def test_copies_of_a_document_leave_its_credential_live(spark):
     # The tokens are made up for the test.
     rows = [(f"only {LIVE} here", "b"), (f"only {LIVE} here", "a"), (f"{LIVE} again", "b"), (f"{LIVE} again", "c"),
