@@ -6,7 +6,8 @@ their texts. The offsets of what was cut refer to the original text.
 
 Most windows occur once. To hash only those that may repeat, each is first known by its anchor, the least hash of the
 half as long word sequences in it. Equal windows have equal anchors, and neighbours mostly share theirs, so there are few to count.
-Where all neighbours that share one repeat together, they are cut as one stretch.
+Where all neighbours that share one repeat together, they are cut as one stretch. Their windows are only compared one by one
+if another text has part of the stretch.
 """
 
 from __future__ import annotations
@@ -132,13 +133,15 @@ def repeatable_windows(docs: DataFrame, size: int) -> DataFrame:
     """
     anchors = staged(window_anchors(docs, size))
     several = staged(anchors.groupBy("anchor").count().where("count > 1").select("anchor"))
-    # As one value, both hashes deal out the stretches of a very common anchor too.
-    runs = anchors.join(several, "anchor", "left_semi").withColumn("stretch", F.struct("anchor", "stretch")).drop("anchor")
+    runs = staged(anchors.join(several, "anchor", "left_semi"))
     place = F.struct("id", "first")
-    origins = staged(runs.groupBy("stretch").agg(F.min(place).alias("origin"), F.count("*").alias("n")).where("n > 1").drop("n"))
+    origins = staged(runs.groupBy("anchor", "stretch").agg(F.min(place).alias("origin"), F.count("*").alias("n")).where("n > 1").drop("n"))
     apart = (F.col("id") != F.col("origin.id")) | (F.col("first") >= F.col("origin.first") + F.col("windows") + size - 1)
-    runs = runs.join(origins, "stretch", "left").withColumn("whole", F.coalesce(apart, F.lit(False)))
-    runs = runs.groupBy("id").agg(F.collect_list(F.struct("first", "windows", "whole")).alias("runs"))
+    runs = staged(runs.join(origins, ["anchor", "stretch"], "left").select("id", "first", "windows", "anchor", F.coalesce(apart, F.lit(False)).alias("whole")))
+    # Where all other runs of an anchor repeat one as a whole, its windows have nothing left to be compared with.
+    others = runs.where("not whole")
+    compared = others.join(staged(others.groupBy("anchor").count().where("count > 1").select("anchor")), "anchor", "left_semi")
+    runs = runs.where("whole").unionByName(compared).groupBy("id").agg(F.collect_list(F.struct("first", "windows", "whole")).alias("runs"))
     return hashed_windows(docs.join(runs, "id"), size)
 
 
@@ -189,9 +192,10 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
     source = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     units = staged(hashed_lines(source, min_words).unionByName(repeatable_windows(source, passage_words)))
     place = F.struct("id", "start", "end")
-    first = staged(units.where("digest is not null").groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last").drop("last"))
+    first = staged(units.where("digest is not null").groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
     repeats = units.join(first, "digest").where((F.col("id") != F.col("first.id")) | (F.col("start") >= F.col("first.end")))
     repeats = repeats.select("id", "start", "end").unionByName(units.where("digest is null").select("id", "start", "end"))
-    removed = repeats.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed"))
+    # Written in between, so that the units' shuffle is over before that of the texts.
+    removed = staged(repeats.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed")))
     return cut_spans(source.join(removed, "id", "left")).select(
         F.col("id").alias(key), "text", F.size("removed").alias("n_removed"), "removed")

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from strata.llm.bpe import decode_tokens, encode_texts
 from strata.llm.decontaminate import find_benchmark_passages
-from strata.llm.repeats import remove_repeated_lines
+from strata.llm.repeats import remove_repeated_lines, repeatable_windows
 from strata.llm.secrets import mask_secrets, scan_secrets
 
 
@@ -146,6 +146,14 @@ def test_repeated_passages_inside_different_lines(spark):
     assert sum(map(len, cut.values())) > 2000
 
 
+def test_windows_are_compared_only_where_stretches_differ(spark):
+    copied, shared = (" ".join(f"{c}{i}" for i in range(200)) for c in "ab")
+    texts = [copied, f"{shared} end", copied, f"{shared[:700]} other words", copied]
+    found = repeatable_windows(table(spark, texts).select(F.col("doc_id").alias("id"), "text"), 50).collect()
+    assert {r["id"] for r in found if r["digest"] is None} == {2, 3, 4}
+    assert {r["id"] for r in found if r["digest"] is not None} == {1, 3}
+
+
 def test_white_space_around_removed_passages(spark):
     one, two = (" ".join(f"{c}{i}" for i in range(50)) for c in "ab")
     texts = [f"{one}\n{two}", f"start {one} end", f"begin {one}\nnext", f"top\n{two} {one}\nlast", f"from {one} {two}", f"x\n{one} stop"]
